@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarifstar.schema import CURRENCY_FEE_TYPE
 
@@ -86,7 +87,7 @@ def canonical_unit_text(text: str | None) -> str | None:
     return " ".join(bare.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_unit(s: pd.Series) -> pd.Series:
     """Vectorised :func:`canonical_unit_text`; apply it to distinct spellings only."""
     return s.map(canonical_unit_text, na_action="ignore")
