@@ -16,7 +16,8 @@ from tarifstar.functions.numbers import lenient_integer_sql
 from tarifstar.functions.requests import request_url, stage_label
 from tarifstar.operators import latest, tariffs
 from tarifstar.plans import sqlparts as S
-from tarifstar.sources import staging
+from tarifstar.plans import merges
+from tarifstar.sources import staging, tariff_replies
 from tarifstar.sources.storage import new_run_dir, read_table
 
 # Default list address of the tariff service used when no base is given.
@@ -289,4 +290,29 @@ SELECT odata_context, cnpj, value, fetched_at, DATE '2025-01-01' AS "DATE", TIME
 UNION ALL
 SELECT odata_context, cnpj, value, fetched_at, DATE '2025-01-02', TIMESTAMPTZ '2025-01-02 12:00:00+00' FROM tariff_envelopes"""
 
-_ = F
+
+
+def upsert_latest_tariffs(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the newly staged replies into the latest-tariff table built from the landed replies.
+
+    The table of newest items per (key, service) is first built from the
+    landed envelopes in a fresh run folder; the staged documents are then
+    landed and merged in place, rewriting only the key buckets they touch.
+    """
+    path = new_run_dir(spark, "latest") + "/latest_tariffs"
+    merges.store_latest_items(_env(spark, root), path)
+    batch = tariff_replies.envelopes_of(tariff_replies.land_replies(read_table(spark, root, "tariff_json_docs")))
+    merges.upsert_latest_items(spark, path, batch)
+    return merges.read_latest_items(spark, path)
+
+
+LATEST_ITEMS_BODY = (
+    "SELECT cnpj AS CNPJ, codigo_servico AS CODIGOSERVICO, fetched_at, "
+    + S.STRICT_DATE_SQL.format(x="data_vigencia")
+    + """ AS DATAVIGENCIA, periodicidade AS PERIODICIDADE, servico AS SERVICO, tipo_valor AS TIPOVALOR,
+       unidade AS UNIDADE, CAST(valor_maximo AS FLOAT) AS VALORMAXIMO
+FROM (SELECT *, row_number() OVER (PARTITION BY cnpj, codigo_servico ORDER BY fetched_at DESC) AS rn FROM all_items)
+WHERE rn = 1"""
+)
+
+STREAM_LATEST_TARIFFS_SQL = S.with_ctes(S.ITEMS_CTE, "all_items AS (SELECT * FROM items)", body=LATEST_ITEMS_BODY)

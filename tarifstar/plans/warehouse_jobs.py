@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from tarifstar.operators import cleaning, latest, modeling
 from tarifstar.plans import sqlparts as S
 from tarifstar.operators.joins import replicate_rows
-from tarifstar.plans.warehouse import fact_null_foreign_keys, refresh_warehouse, warehouse_from_root
-from tarifstar.schema import DIMENSION_TABLES
-from tarifstar.sources.storage import new_run_dir, read_table
+from tarifstar.plans import publishing
+from tarifstar.plans.warehouse import fact_null_foreign_keys, refresh_warehouse, row_counts, warehouse_from_root, write_warehouse
+from tarifstar.schema import DIMENSION_TABLES, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RAW_COMPLAINT_COLUMNS, RAW_COMPLAINT_SCHEMA
+from tarifstar.sources import catalog, relational
+from tarifstar.sources.storage import new_run_dir, read_table, table_path
+from tarifstar.streaming import landing
 
 
 def raw_complaints(spark: SparkSession, root: str) -> DataFrame:
@@ -230,3 +233,99 @@ UNION ALL SELECT 'DM_INSTITUICAO', count(*) FROM dm_instituicao
 UNION ALL SELECT 'FT_INDICE_RECLAMACAO', count(*) FROM fact""",
 )
 
+
+
+# --- publishing, catalog and the end-to-end refresh -------------------------------
+
+
+def _local_database(spark: SparkSession) -> relational.Connection:
+    """The relational copy used by the bundled queries: Derby embedded in the JVM (no server)."""
+    return relational.embedded_derby("tarifstar_" + new_run_dir(spark, "db").rsplit("-", 1)[-1])
+
+
+def publish_warehouse(spark: SparkSession, root: str, conn: relational.Connection | None = None) -> DataFrame:
+    """Write all seven tables to the columnar layer and the relational copy; confirm both."""
+    return publishing.publish(spark, root, new_run_dir(spark, "publish"), conn or _local_database(spark))
+
+
+PUBLISH_WAREHOUSE_SQL = (
+    "WITH counts AS ("
+    + REFRESH_WAREHOUSE_SQL
+    + ")\nSELECT table_name, sink, row_count, true AS same_rows FROM counts, (VALUES ('parquet'), ('jdbc')) AS s(sink)"
+)
+
+
+def register_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Write the warehouse, register its tables in databases trusted and refined, list their columns."""
+    layer_root = new_run_dir(spark, "catalog")
+    raw = raw_complaints(spark, root)
+    env = raw_envelopes(spark, root)
+    write_warehouse(cleaning.trusted_complaints(raw), cleaning.trusted_tariffs(env), layer_root)
+    return catalog.register_layers(spark, layer_root)
+
+
+def fact_from_relational_dimensions(spark: SparkSession, root: str, conn: relational.Connection | None = None) -> DataFrame:
+    """The fact built from columnar trusted tables and dimensions read back from the database."""
+    return publishing.fact_from_relational_dimensions(spark, root, new_run_dir(spark, "relational"), conn or _local_database(spark))
+
+
+FACT_FROM_RELATIONAL_DIMENSIONS_SQL = FACT_COMPLAINT_INDEX_SQL
+
+
+def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Land arriving ranking files and reply documents, rebuild the warehouse, report sizes."""
+    run = new_run_dir(spark, "refresh")
+    return refresh_with_arrivals(spark, root, run)
+
+
+def refresh_with_arrivals(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Land the arrivals of ``root`` under ``run`` (once, by checkpoint) and rebuild from raw plus arrivals."""
+    ranking = landing.land_ranking_stream(
+        spark, table_path(root, "ranking_csv_lines"), f"{run}/raw/arrived_complaints",
+        f"{run}/quarantine/ranking_lines", f"{run}/checkpoints/ranking_lines",
+    )
+    ranking.awaitTermination()
+    replies = landing.land_reply_stream(
+        spark, table_path(root, "tariff_json_docs"), f"{run}/raw/arrived_tariffs",
+        f"{run}/quarantine/tariff_docs", f"{run}/checkpoints/tariff_docs",
+    )
+    replies.awaitTermination()
+    arrived_c = landing.read_batches(spark, f"{run}/raw/arrived_complaints", RAW_COMPLAINT_SCHEMA).select(*RAW_COMPLAINT_COLUMNS)
+    arrived_t = landing.read_batches(spark, f"{run}/raw/arrived_tariffs", ENVELOPE_SCHEMA).select(*ENVELOPE_COLUMNS)
+    all_c = raw_complaints(spark, root).select(*RAW_COMPLAINT_COLUMNS).unionByName(arrived_c)
+    all_t = raw_envelopes(spark, root).select(*ENVELOPE_COLUMNS).unionByName(arrived_t)
+    stored = write_warehouse(cleaning.trusted_complaints(all_c), cleaning.trusted_tariffs(all_t), f"{run}/layers")
+    counts = row_counts(spark, stored)
+    raw_counts = spark.createDataFrame(
+        [("raw_complaints", all_c.count()), ("raw_tariffs", all_t.count())], "table_name string, row_count bigint"
+    )
+    return raw_counts.unionByName(counts)
+
+
+def _catalog_sql() -> str:
+    from tarifstar.schema import COUNT_COLUMNS, FACT_COLUMNS, TRUSTED_COMPLAINT_COLUMNS, TRUSTED_TARIFF_COLUMNS
+
+    types = {"ANO": "int", "DATAVIGENCIA": "date", "VALORMAXIMO": "float"}
+    types.update({c: "bigint" for c in COUNT_COLUMNS + ["ID_CAT", "ID_IP", "ID_IND", "ID_INST"]})
+    tables = {
+        ("trusted", "trusted_complaints"): TRUSTED_COMPLAINT_COLUMNS,
+        ("trusted", "trusted_tariffs"): TRUSTED_TARIFF_COLUMNS,
+        ("refined", "dm_categoria"): ["ID_CAT", "CATEGORIA"],
+        ("refined", "dm_tipo"): ["ID_IP", "TIPO"],
+        ("refined", "dm_indice"): ["ID_IND", "INDICE"],
+        ("refined", "dm_instituicao"): ["ID_INST", "INSTITUIO_FINANCEIRA", "CNPJ_IF"],
+        ("refined", "ft_indice_reclamacao"): FACT_COLUMNS,
+    }
+    rows = [
+        f"('{layer}', '{table}', {i + 1}, '{c}', '{types.get(c, 'string')}')"
+        for (layer, table), cols in tables.items()
+        for i, c in enumerate(cols)
+    ]
+    return (
+        "SELECT layer, table_name, CAST(ordinal AS INTEGER) AS ordinal, column_name, data_type FROM (VALUES "
+        + ", ".join(rows)
+        + ") AS t(layer, table_name, ordinal, column_name, data_type)"
+    )
+
+
+REGISTER_CATALOG_SQL = _catalog_sql()
