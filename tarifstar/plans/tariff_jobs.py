@@ -17,8 +17,8 @@ from tarifstar.functions.requests import request_url, stage_label
 from tarifstar.operators import latest, tariffs
 from tarifstar.plans import sqlparts as S
 from tarifstar.plans import merges
-from tarifstar.sources import staging, tariff_replies
-from tarifstar.sources.storage import new_run_dir, read_table
+from tarifstar.sources import staging, tariff_replies, tariff_service
+from tarifstar.sources.storage import materialize, new_run_dir, read_table
 
 # Default list address of the tariff service used when no base is given.
 DEFAULT_SERVICE_BASE = "https://tarifas.example.invalid/odata/v1/ListaTarifasPorInstituicao"
@@ -316,3 +316,22 @@ WHERE rn = 1"""
 )
 
 STREAM_LATEST_TARIFFS_SQL = S.with_ctes(S.ITEMS_CTE, "all_items AS (SELECT * FROM items)", body=LATEST_ITEMS_BODY)
+
+
+def fetch_and_land(
+    raw_complaints: DataFrame,
+    stage_path: str,
+    base: str = DEFAULT_SERVICE_BASE,
+    transport: tariff_service.Transport | None = None,
+    partitions: int = 8,
+) -> DataFrame:
+    """Fetch the tariff list of every key passing the 32-bit probe, stage the replies, land them.
+
+    The staging folder is replaced with this fetch's documents (one row per
+    reply, many per file); the returned envelopes are read from the staged
+    copy, so retried or repeated actions never repeat requests.
+    """
+    keys = latest.fetch_keys(raw_complaints)
+    replies = tariff_service.fetch_replies(keys, "CNPJ_IF", base, transport, partitions)
+    staged = materialize(tariff_service.as_staged_documents(replies), stage_path)
+    return tariff_replies.land_replies(staged)
