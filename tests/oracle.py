@@ -30,11 +30,9 @@ def norm(v):
             return (2, "nan")
         return (1, float(f"{v:.9g}"))
     if isinstance(v, dict):
-        return (1, tuple((k, norm(x)) for k, x in v.items()))
+        return (1, tuple(norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return (1, tuple(norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return norm(v.asDict(recursive=True))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
