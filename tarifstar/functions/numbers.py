@@ -35,13 +35,28 @@ def lenient_shape(c: Column | str) -> Column:
     return c.rlike(LENIENT_NUMBER_PATTERN) & ((F.length(digits) > 0) | (F.length(fraction) > 0))
 
 
+# Characters of a plain integer with outer ASCII white space.
+_PLAIN_INTEGER_CHARS = "0123456789+- \t\n\x0b\f\r"
+# A lenient number written with a '.': rewritten to sign, '0', integer digits.
+_DOTTED_PATTERN = "^" + _WS + r"([+-]?)(\d*)\.\d*" + _WS + "$"
+
+
 def lenient_integer(c: Column | str, bits: int = 64) -> Column:
-    """Integer part of a lenient number as int (bits=32) or bigint (bits=64); null if bad."""
+    """Integer part of a lenient number as int (bits=32) or bigint (bits=64); null if bad.
+
+    Plain integers (the common case) need no regex: when the text holds
+    only digits, signs and ASCII white space, Spark's own cast decides (it
+    accepts exactly white space, sign, digits, white space there).  Text
+    without a '.' is then settled, so only text with a '.' is rewritten by
+    one regex to sign, '0' and its integer digits; text the regex does not
+    match keeps its '.', which the cast rejects.  Each regex appears once,
+    so it runs only for the rows that reach it.
+    """
     c = _col(c)
-    sign = F.regexp_extract(c, LENIENT_NUMBER_PATTERN, 1)
-    digits = F.regexp_extract(c, LENIENT_NUMBER_PATTERN, 2)
-    integer_text = F.concat(sign, F.when(F.length(digits) > 0, digits).otherwise(F.lit("0")))
-    return F.when(lenient_shape(c), integer_text.try_cast(_TYPES[bits]))
+    typ = _TYPES[bits]
+    plain = F.when(F.translate(c, _PLAIN_INTEGER_CHARS, "") == "", c.try_cast(typ))
+    dotted = F.when(F.instr(c, ".") > 0, F.regexp_replace(c, _DOTTED_PATTERN, r"$1\0$2").try_cast(typ))
+    return F.coalesce(plain, dotted)
 
 
 def is_lenient_integer(c: Column | str, bits: int = 64) -> Column:

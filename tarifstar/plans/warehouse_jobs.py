@@ -19,7 +19,7 @@ from tarifstar.plans import publishing
 from tarifstar.plans.warehouse import fact_null_foreign_keys, refresh_warehouse, row_counts, warehouse_from_root, write_warehouse
 from tarifstar.schema import DIMENSION_TABLES, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RAW_COMPLAINT_COLUMNS, RAW_COMPLAINT_SCHEMA
 from tarifstar.sources import catalog, relational
-from tarifstar.sources.storage import new_run_dir, read_table, table_path
+from tarifstar.sources.storage import materialize, new_run_dir, read_table, table_path
 from tarifstar.streaming import landing
 
 
@@ -130,8 +130,9 @@ FACT_COMPLAINT_INDEX_SQL = S.with_ctes(
 
 
 def _fact_with_tariffs(spark: SparkSession, root: str, tariffs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    complaints = cleaning.trusted_complaints(raw_complaints(spark, root))
-    dims = modeling.build_dimensions(complaints, new_run_dir(spark, "fact"))
+    run = new_run_dir(spark, "fact")
+    complaints = materialize(cleaning.trusted_complaints(raw_complaints(spark, root)), table_path(run, "trusted_complaints"))
+    dims = modeling.build_dimensions(complaints, run)
     return modeling.fact_complaint_index(complaints, tariffs, dims, carry=carry)
 
 
