@@ -37,7 +37,7 @@ def stream_land_tariff_json(spark: SparkSession, root: str) -> DataFrame:
         spark, table_path(root, "tariff_json_docs"), f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint"
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/raw").drop("_batch")
+    return landing.read_batches(spark, f"{run}/raw", landing.LANDED_REPLY_SCHEMA)
 
 
 STREAM_LAND_TARIFF_JSON_SQL = _LAND_SQL

@@ -23,6 +23,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,19 @@ LINE_SCHEMA = T.StructType(
 )
 DOC_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), False), T.StructField("body", T.StringType(), False)])
 
+MALFORMED_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("n_fields", T.IntegerType()),
+        T.StructField("expected_fields", T.IntegerType()),
+    ]
+)
+LANDED_REPLY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())] + ENVELOPE_SCHEMA.fields)
+QUARANTINED_DOC_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("reason", T.StringType()), T.StructField("cnpj", T.StringType())]
+)
+
 _ROUTED = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -91,10 +105,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows written by a foreachBatch sink, without the batch column (empty if none yet)."""
+    """Rows written by a foreachBatch sink, in ``schema`` order (empty when nothing was written)."""
     try:
-        return spark.read.parquet(path).drop("_batch")
-    except Exception:
+        return spark.read.parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
