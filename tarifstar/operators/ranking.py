@@ -110,3 +110,29 @@ def approx_distinct_keys(complaints: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("CNPJ_IF", rsd).cast("double").alias("approx_keys"),
     )
+
+
+# Published complaint index: upheld regulated complaints per million customers, two decimals.
+INDEX_SCALE = 1_000_000.0
+INDEX_TOLERANCE = 0.005
+
+
+def complaint_index_check(complaints: DataFrame) -> DataFrame:
+    """Rows whose published index cannot be reproduced from their own counts.
+
+    The index is upheld complaints per million customers, published with
+    two decimals.  A row is reported with reason 'mismatch' when the
+    published value differs from the recomputed one by more than half a
+    cent, and 'no_customers' when it publishes an index but no customers.
+    """
+    published = decimal_comma_value("NDICE")
+    customers = F.col(CUSTOMERS)
+    recomputed = F.when(customers > 0, F.col(UPHELD) * F.lit(INDEX_SCALE) / customers)
+    rows = complaints.select(
+        "CNPJ_IF", "ANO", "TRIMESTRE", "NDICE", published.alias("index_value"), recomputed.alias("recomputed_index"),
+        F.col(UPHELD).alias("upheld"), customers.alias("customers"),
+    ).where(F.col("index_value").isNotNull())
+    reason = F.when(F.col("recomputed_index").isNull(), F.lit("no_customers")).when(
+        F.abs(F.col("index_value") - F.col("recomputed_index")) > INDEX_TOLERANCE + 1e-9, F.lit("mismatch")
+    )
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())

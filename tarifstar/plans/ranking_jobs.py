@@ -8,7 +8,6 @@ dialect over the raw tables, for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarifstar.functions.numbers import LENIENT_NUMBER_PATTERN, lenient_integer_sql
 from tarifstar.operators import cleaning, latest, profiling, ranking, tariffs
@@ -263,4 +262,27 @@ def institution_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity_clusters(_trusted(spark, root))
 
 
-_ = F
+
+def complaint_index_check(spark: SparkSession, root: str) -> DataFrame:
+    """Trusted rows whose published complaint index disagrees with upheld complaints per million customers."""
+    return ranking.complaint_index_check(_trusted(spark, root))
+
+
+COMPLAINT_INDEX_CHECK_SQL = S.with_ctes(
+    S.TRUSTED_COMPLAINTS_CTE,
+    r"""
+r AS (
+  SELECT CNPJ_IF, ANO, TRIMESTRE, NDICE, CAST(replace(trim(NDICE), ',', '.') AS DOUBLE) AS index_value,
+         CASE WHEN QUANTIDADE_TOTAL_DE_CLIENTES_CCS_E_SCR > 0
+              THEN QUANTIDADE_DE_RECLAMAES_REGULADAS_PROCEDENTES * 1000000.0 / QUANTIDADE_TOTAL_DE_CLIENTES_CCS_E_SCR END
+           AS recomputed_index,
+         QUANTIDADE_DE_RECLAMAES_REGULADAS_PROCEDENTES AS upheld, QUANTIDADE_TOTAL_DE_CLIENTES_CCS_E_SCR AS customers
+  FROM trusted_complaints WHERE regexp_matches(trim(NDICE), '^\d+,\d+$')
+),
+c AS (
+  SELECT *, CASE WHEN recomputed_index IS NULL THEN 'no_customers'
+                 WHEN abs(index_value - recomputed_index) > 0.005 + 1e-9 THEN 'mismatch' END AS reason
+  FROM r
+)""",
+    body="SELECT * FROM c WHERE reason IS NOT NULL",
+)

@@ -138,7 +138,8 @@ def test_fetch_retries_then_lands_one_reply_per_key(spark, tmp_path):
 
 
 def test_fetch_fails_the_job_on_final_error(spark, tmp_path):
-    raw = read_table(spark, data_dir("sf0.001"), "complaint_ranking_raw").limit(5)
+    # Made-up ranking keys: two fetchable, one not.
+    raw = spark.createDataFrame([("00000011",), ("11",), ("n/d",)], "CNPJ_IF string")
 
     def down(url, timeout):
         raise OSError("connection refused")
