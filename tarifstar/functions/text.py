@@ -91,3 +91,8 @@ def canonical_unit_text(text: str | None) -> str | None:
 def canonical_unit(s: pd.Series) -> pd.Series:
     """Vectorised :func:`canonical_unit_text`; apply it to distinct spellings only."""
     return s.map(canonical_unit_text, na_action="ignore")
+
+
+def fill_sentinel(c: Column | str, value: str = "-1") -> Column:
+    """Replace null text with a sentinel member (kept as text, so no cast can fail)."""
+    return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(value))

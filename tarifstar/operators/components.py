@@ -9,8 +9,9 @@ components of that graph are the clusters.
 Labels start as the vertex id and shrink by min-label propagation along
 edges plus pointer jumping (a vertex takes its label's label), which
 converges in a logarithmic number of rounds on chains.  Each round's
-labels are checkpointed to cut the lineage, and joins on labels split hot
-labels (one cluster may hold a large share of all vertices).
+labels are written to the shared folder to cut the lineage, and joins on
+labels split hot labels (one cluster may hold a large share of all
+vertices).
 """
 
 from __future__ import annotations
@@ -21,19 +22,24 @@ from pyspark.sql import functions as F
 from tarifstar.functions.numbers import lenient_integer
 from tarifstar.functions.text import trim_white
 from tarifstar.operators.joins import salted_join
-from tarifstar.sources.storage import shared_dir
+from tarifstar.sources.storage import materialize, new_run_dir
 
 MAX_ROUNDS = 64
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Least vertex id of each vertex's component, for an undirected edge list (src, dst)."""
+def component_labels(edges: DataFrame, work_dir: str | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Least vertex id of each vertex's component, for an undirected edge list (src, dst).
+
+    Each round's labels are written under ``work_dir`` (a fresh folder of
+    the shared folder by default) and read back, which cuts the lineage
+    without computing a round twice.
+    """
     spark = edges.sparkSession
-    shared_dir(spark)
+    work_dir = work_dir or new_run_dir(spark, "components")
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
+    both = materialize(both.distinct(), f"{work_dir}/edges")
+    labels = materialize(both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")), f"{work_dir}/labels_0")
+    for i in range(1, max_rounds + 1):
         lab = labels.select(F.col("v").alias("_v"), F.col("label").alias("_l"))
         via_edges = salted_join(both, lab, [F.col("dst")], [F.col("_v")]).groupBy(F.col("src").alias("v")).agg(F.min("_l").alias("label"))
         nearest = via_edges.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
@@ -41,7 +47,7 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         jumped = salted_join(nearest, hop, [F.col("label")], [F.col("_v")], "left").select(
             "v", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
         )
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped, f"{work_dir}/labels_{i}")
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
@@ -59,8 +65,9 @@ def identity_clusters(complaints: DataFrame) -> DataFrame:
     )
     key_vertex = F.concat(F.lit("k:"), F.col("_kv").cast("string"))
     name_vertex = F.concat(F.lit("n:"), F.col("name"))
-    nodes = nodes.select("CNPJ_IF", "name", "_kv", key_vertex.alias("src"), name_vertex.alias("dst")).checkpoint()
-    labels = component_labels(nodes)
+    work_dir = new_run_dir(complaints.sparkSession, "clusters")
+    nodes = materialize(nodes.select("CNPJ_IF", "name", "_kv", key_vertex.alias("src"), name_vertex.alias("dst")), f"{work_dir}/nodes")
+    labels = component_labels(nodes, work_dir)
     labelled = nodes.join(labels.withColumnRenamed("v", "src"), "src")
     clusters = labelled.groupBy("label").agg(F.min("_kv").alias("cluster_key"), F.count(F.lit(1)).alias("cluster_size"))
     return labelled.join(clusters, "label").select("CNPJ_IF", "name", "cluster_key", "cluster_size")

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 # Rows of one key on one side that a single task should handle before the key is split.
 DEFAULT_ROWS_PER_TASK = 2_000_000
-# Largest dimension, in rows, that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest dimension, in estimated bytes, that is broadcast to every executor.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Copies of one row generated together in replicate_rows.
 DEFAULT_COPY_CHUNK = 10_000
 
@@ -91,19 +91,19 @@ def salted_join(
 def lookup(
     df: DataFrame,
     dim: DataFrame,
-    dim_rows: int,
+    dim_bytes: int,
     left_keys: list[Column],
     right_keys: list[Column],
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Left-join a dimension whose keys are unique, keeping every row of ``df``.
 
-    ``dim_rows`` is the dimension's known row count: at or under
-    ``broadcast_rows`` the dimension is broadcast; above, a salted shuffle
+    ``dim_bytes`` is the dimension's measured size: at or under
+    ``broadcast_bytes`` the dimension is broadcast; above, a salted shuffle
     join is used.
     """
-    if dim_rows <= broadcast_rows:
+    if dim_bytes <= broadcast_bytes:
         cond = [a == b for a, b in zip(left_keys, right_keys)]
         return df.join(F.broadcast(dim), cond, "left")
     return salted_join(df, dim, left_keys, right_keys, "left", rows_per_task)

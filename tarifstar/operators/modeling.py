@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarifstar.functions.text import fold_case, is_currency_fee
-from tarifstar.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_ROWS_PER_TASK, lookup, salted_join
+from tarifstar.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_ROWS_PER_TASK, lookup, salted_join
 from tarifstar.operators.keys import dense_ids
 from tarifstar.schema import COUNT_COLUMNS, FACT_COLUMNS
 
@@ -59,14 +59,18 @@ DIMENSIONS = [
 ]
 DIMENSION_BY_TABLE = {d.table: d for d in DIMENSIONS}
 
+# Per-row overhead added to member text lengths when estimating a dimension's size.
+ROW_OVERHEAD_BYTES = 32
+
 
 @dataclass
 class Dimension:
-    """A built dimension and its row count (known, so joins can size it)."""
+    """A built dimension, its row count and estimated size in bytes (known, so joins can size it)."""
 
     spec: DimensionSpec
     df: DataFrame
     rows: int
+    bytes: int = 0
 
 
 def _member_rows(spec: DimensionSpec) -> Column:
@@ -95,14 +99,16 @@ def build_dimensions(
     path = f"{work_dir}/dimensions"
     ids.write.mode("overwrite").partitionBy("_dim").parquet(path)
     stored = complaints.sparkSession.read.parquet(path)
-    counts = dict(stored.groupBy("_dim").count().collect())
+    member_bytes = F.coalesce(F.length("_m1"), F.lit(0)) + F.coalesce(F.length("_m2"), F.lit(0)) + F.lit(ROW_OVERHEAD_BYTES)
+    sizes = {r[0]: (r[1], r[2]) for r in stored.groupBy("_dim").agg(F.count(F.lit(1)), F.sum(member_bytes)).collect()}
     out = {}
     for spec in specs:
         members = [F.col("_m1").alias(spec.member_cols[0])]
         if len(spec.member_cols) > 1:
             members.append(F.col("_m2").alias(spec.member_cols[1]))
         df = stored.where(F.col("_dim") == spec.table).select(F.col("_id").alias(spec.id_col), *members)
-        out[spec.table] = Dimension(spec, df, int(counts.get(spec.table, 0)))
+        rows, size = sizes.get(spec.table, (0, 0))
+        out[spec.table] = Dimension(spec, df, int(rows), int(size or 0))
     return out
 
 
@@ -114,7 +120,7 @@ def build_dimension(spec: DimensionSpec, complaints: DataFrame, work_dir: str) -
 def with_dimension_ids(
     complaints: DataFrame,
     dims: dict[str, Dimension],
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Complaint rows with the four foreign keys, before any tariff fan-out."""
@@ -123,7 +129,7 @@ def with_dimension_ids(
         dim = dims[spec.table]
         renamed = [f"_d{i}_{c}" for c in spec.member_cols]
         right = dim.df.select(F.col(spec.id_col), *[F.col(c).alias(r) for c, r in zip(spec.member_cols, renamed)])
-        df = lookup(df, right, dim.rows, spec.fact_keys(), [F.col(r) for r in renamed], broadcast_rows, rows_per_task)
+        df = lookup(df, right, dim.bytes, spec.fact_keys(), [F.col(r) for r in renamed], broadcast_bytes, rows_per_task)
         df = df.drop(*renamed)
     return df
 
@@ -137,7 +143,7 @@ def fact_complaint_index(
     complaints: DataFrame,
     tariffs: DataFrame,
     dims: dict[str, Dimension],
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -147,7 +153,7 @@ def fact_complaint_index(
     than after the fan-out); the fan-out join splits hot institution keys.
     ``carry`` names extra tariff columns kept after the fact columns.
     """
-    keyed = with_dimension_ids(complaints, dims, broadcast_rows, rows_per_task).select(
+    keyed = with_dimension_ids(complaints, dims, broadcast_bytes, rows_per_task).select(
         "ANO", "TRIMESTRE", "CNPJ_IF", "ID_CAT", "ID_IP", "ID_INST", "ID_IND", *COUNT_COLUMNS
     )
     fees = currency_tariffs(tariffs, carry)

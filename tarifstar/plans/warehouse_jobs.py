@@ -206,16 +206,36 @@ def dimension_integrity(spark: SparkSession, root: str) -> DataFrame:
             F.count_distinct(F.col(idc)).alias("n_ids"),
             F.min(idc).alias("min_id"),
             F.max(idc).alias("max_id"),
-        )
+        ).withColumn("dimension", F.lit(table))
         fk = fact.select(F.col(idc).alias("_id")).where(F.col("_id").isNotNull())
-        unresolved = fk.join(d.df.select(F.col(idc).alias("_id")), "_id", "left_anti").agg(F.count(F.lit(1)).alias("n_unresolved"))
-        parts.append(stats.crossJoin(unresolved).select(F.lit(table).alias("dimension"), "*"))
+        unresolved = (
+            fk.join(d.df.select(F.col(idc).alias("_id")), "_id", "left_anti")
+            .agg(F.count(F.lit(1)).alias("n_unresolved"))
+            .withColumn("dimension", F.lit(table))
+        )
+        parts.append(stats.join(unresolved, "dimension").select("dimension", "n_members", "n_ids", "min_id", "max_id", "n_unresolved"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+DIMENSION_INTEGRITY_SQL = S.with_ctes(
+    S.TRUSTED_COMPLAINTS_CTE, S.ITEMS_CTE, S.TRUSTED_TARIFFS_CTE, S.DIMENSIONS_CTE,
+    "fact AS (" + S.fact_select("trusted_tariffs") + ")",
+    body="""
+SELECT 'DM_CATEGORIA' AS dimension, count(*) AS n_members, count(DISTINCT ID_CAT) AS n_ids, min(ID_CAT) AS min_id,
+       max(ID_CAT) AS max_id, (SELECT count(*) FROM fact WHERE ID_CAT IS NOT NULL AND ID_CAT NOT IN (SELECT ID_CAT FROM dm_categoria)) AS n_unresolved
+FROM dm_categoria
+UNION ALL SELECT 'DM_TIPO', count(*), count(DISTINCT ID_IP), min(ID_IP), max(ID_IP),
+       (SELECT count(*) FROM fact WHERE ID_IP IS NOT NULL AND ID_IP NOT IN (SELECT ID_IP FROM dm_tipo)) FROM dm_tipo
+UNION ALL SELECT 'DM_INDICE', count(*), count(DISTINCT ID_IND), min(ID_IND), max(ID_IND),
+       (SELECT count(*) FROM fact WHERE ID_IND IS NOT NULL AND ID_IND NOT IN (SELECT ID_IND FROM dm_indice)) FROM dm_indice
+UNION ALL SELECT 'DM_INSTITUICAO', count(*), count(DISTINCT ID_INST), min(ID_INST), max(ID_INST),
+       (SELECT count(*) FROM fact WHERE ID_INST IS NOT NULL AND ID_INST NOT IN (SELECT ID_INST FROM dm_instituicao)) FROM dm_instituicao""",
+)
+
+
 def refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and write all seven trusted and refined tables; one row count per table."""
     return refresh_warehouse(spark, root, new_run_dir(spark, "layers"))

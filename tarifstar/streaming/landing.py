@@ -11,27 +11,25 @@ repeats input:
 * the latest-tariff upsert is idempotent, so replaying a batch is harmless.
 
 Ranking lines need a file's header before its rows may land (the header's
-field count decides which rows are quarantined).  Lines are grouped per
-file in a stateful operator (``applyInPandasWithState``) that remembers
-each file's header field count and holds back data lines that arrive
-before their header; field splitting itself runs JVM-side.
+field count decides which rows are quarantined).  The headers seen so far
+and the data lines still waiting for theirs are kept as tables beside the
+checkpoint, versioned per micro-batch, and matched with distributed joins,
+so a large file is never gathered into one task or one state entry.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarifstar.functions.delimited import field_value, split_fields, strip_cr
 from tarifstar.operators.cleaning import trusted_tariffs
+from tarifstar.operators.joins import salted_join
 from tarifstar.plans import merges
 from tarifstar.schema import ENVELOPE_SCHEMA
 from tarifstar.sources import tariff_replies
@@ -59,25 +57,6 @@ QUARANTINED_DOC_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("reason", T.StringType()), T.StructField("cnpj", T.StringType())]
 )
 
-_ROUTED = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("n_fields", T.IntegerType()),
-        T.StructField("expected_fields", T.IntegerType()),
-    ]
-)
-_FILE_STATE = T.StructType(
-    [
-        T.StructField("expected_fields", T.IntegerType()),
-        T.StructField("pending_line_no", T.ArrayType(T.IntegerType())),
-        T.StructField("pending_text", T.ArrayType(T.StringType())),
-        T.StructField("pending_fields", T.ArrayType(T.IntegerType())),
-    ]
-)
-
-
 def source_path(path: str) -> str:
     """A stream source: folders and glob patterns as given; a single file as a glob matching only it."""
     if os.path.isfile(path):
@@ -115,57 +94,73 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 # --- ranking files ------------------------------------------------------------------------
 
 
-def _route_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a file's data lines once its header field count is known; hold back the rest."""
-    (file_name,) = key
-    if state.exists:
-        expected, p_no, p_text, p_fields = state.get
-        pending = list(zip(p_no or [], p_text or [], p_fields or []))
-    else:
-        expected, pending = None, []
-    out = []
-    for pdf in batches:
-        for line_no, text, n_fields in zip(pdf["line_no"], pdf["text"], pdf["n_fields"]):
-            if line_no == 1:
-                expected = int(n_fields)
-            else:
-                pending.append((int(line_no), text, int(n_fields)))
-    if expected is not None:
-        out = [(file_name, n, t, f, expected) for n, t, f in pending]
-        pending = []
-    state.update((expected, [p[0] for p in pending], [p[1] for p in pending], [p[2] for p in pending]))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in _ROUTED.fields])
-
-
-def route_ranking_lines(lines: DataFrame) -> DataFrame:
-    """Stream of data lines with their field count and their file's header count."""
+def _read_partition(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """One batch partition of a state table (empty when that batch wrote none)."""
+    return read_batches(spark, path, T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])).where(
+        F.col("_batch") == batch_id
+    ).select(*schema.fieldNames())
+
+
+_HEADER_STATE = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("expected_fields", T.IntegerType())])
+_LINE_STATE = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("n_fields", T.IntegerType()),
+    ]
+)
+
+
+def route_ranking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """Data lines of one micro-batch whose file header is known, with both field counts.
+
+    State lives in tables under ``state``: every batch's headers
+    (``headers/_batch=<id>``) and a snapshot of the data lines still waiting
+    for their header (``pending/_batch=<id>``).  Lines are matched to headers
+    with a join that splits a file holding a large share of lines, so no
+    file is gathered into one task.  A replayed batch rewrites only its own
+    partitions from the previous snapshot, which makes it idempotent.
+    """
     text = strip_cr("line")
-    prepared = lines.select("file_name", "line_no", text.alias("text")).where((F.col("line_no") == 1) | (F.col("text") != ""))
-    prepared = prepared.withColumn("n_fields", F.size(split_fields(F.col("text"))))
-    return prepared.groupBy("file_name").applyInPandasWithState(
-        _route_lines, _ROUTED, _FILE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    lines = batch.select("file_name", "line_no", text.alias("text")).where((F.col("line_no") == 1) | (F.col("text") != ""))
+    lines = lines.withColumn("n_fields", F.size(split_fields(F.col("text"))))
+    _write_batch(lines.where(F.col("line_no") == 1).select("file_name", F.col("n_fields").alias("expected_fields")), f"{state}/headers", batch_id)
+    headers = read_batches(spark, f"{state}/headers", T.StructType(_HEADER_STATE.fields + [T.StructField("_batch", T.LongType())]))
+    headers = headers.where(F.col("_batch") <= batch_id).select(F.col("file_name").alias("_hf"), "expected_fields")
+    waiting = _read_partition(spark, f"{state}/pending", batch_id - 1, _LINE_STATE)
+    data = lines.where(F.col("line_no") > 1).unionByName(waiting)
+    matched = salted_join(data, headers, [F.col("file_name")], [F.col("_hf")], "inner").drop("_hf")
+    still_waiting = data.join(headers.select(F.col("_hf").alias("file_name")).distinct(), "file_name", "left_anti")
+    _write_batch(still_waiting, f"{state}/pending", batch_id)
+    return matched
 
 
 def land_ranking_stream(
     spark: SparkSession, source: str, raw_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
-    """Start landing arriving ranking lines into the raw table (append) and quarantine malformed lines."""
+    """Start landing arriving ranking lines into the raw table (append) and quarantine malformed lines.
+
+    A file's rows land only once its header has arrived; header and
+    waiting-line state is kept in tables beside the checkpoint.
+    """
     names = raw_column_names()
-    routed = route_ranking_lines(file_stream(spark, source, LINE_SCHEMA, max_files))
+    lines = file_stream(spark, source, LINE_SCHEMA, max_files)
+    state = checkpoint.rstrip("/") + "_state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows = batch.select(split_fields(F.col("text")).alias("_f")).select(
+        ready = route_ranking_batch(batch.sparkSession, batch, batch_id, state).persist()
+        rows = ready.select(split_fields(F.col("text")).alias("_f")).select(
             *[field_value(F.col("_f"), i).alias(n) for i, n in enumerate(names)]
         )
         _write_batch(rows, raw_path, batch_id)
-        bad = batch.where(F.col("n_fields") != F.col("expected_fields")).select("file_name", "line_no", "n_fields", "expected_fields")
+        bad = ready.where(F.col("n_fields") != F.col("expected_fields")).select("file_name", "line_no", "n_fields", "expected_fields")
         _write_batch(bad, quarantine_path, batch_id)
+        ready.unpersist()
         batch.unpersist()
 
-    return routed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 # --- tariff reply documents --------------------------------------------------------------

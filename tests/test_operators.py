@@ -46,9 +46,9 @@ def test_salted_left_join_equals_plain_join(spark):
 def test_lookup_paths_agree(spark):
     left, right = _skewed(spark)
     dim = right.dropDuplicates(["rk"])
-    n = dim.count()
-    by_broadcast = lookup(left, dim, n, [F.col("k")], [F.col("rk")], broadcast_rows=n)
-    by_shuffle = lookup(left, dim, n, [F.col("k")], [F.col("rk")], broadcast_rows=0, rows_per_task=4)
+    size = 1000
+    by_broadcast = lookup(left, dim, size, [F.col("k")], [F.col("rk")], broadcast_bytes=size)
+    by_shuffle = lookup(left, dim, size, [F.col("k")], [F.col("rk")], broadcast_bytes=0, rows_per_task=4)
     assert _rows(by_broadcast) == _rows(by_shuffle)
     assert by_shuffle.count() == left.count()
 
@@ -118,3 +118,20 @@ def test_identity_clusters_link_keys_and_names(spark):
         ("22", "BANCO 1"): (22, 4),
         ("33", "OUTRO"): (33, 1),
     }
+
+
+def test_fact_is_the_same_with_forced_shuffles_and_salts(spark, tmp_path):
+    from tarifstar.operators import cleaning, modeling
+    from tarifstar.sources.storage import read_table
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.001")
+    complaints = cleaning.trusted_complaints(read_table(spark, root, "complaint_ranking_raw"))
+    tariffs = cleaning.trusted_tariffs(read_table(spark, root, "tariff_envelopes"))
+    dims = modeling.build_dimensions(complaints, str(tmp_path))
+    default = modeling.fact_complaint_index(complaints, tariffs, dims)
+    # Every lookup takes the shuffle path and every key with over 20 rows is split.
+    forced = modeling.fact_complaint_index(complaints, tariffs, dims, broadcast_bytes=0, rows_per_task=20)
+    assert "BroadcastExchange" in forced._jdf.queryExecution().executedPlan().toString()
+    assert _rows(forced) == _rows(default)

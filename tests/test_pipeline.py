@@ -212,3 +212,26 @@ def test_dashboard_scan_reads_only_needed_columns(spark):
 def test_staged_document_names_follow_the_fetch_second(spark):
     env = tariff_replies.land_replies(read_table(spark, data_dir("sf0.001"), "tariff_json_docs"))
     assert env.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_end_to_end_refresh_lands_arrivals_once(spark, tmp_path):
+    root = data_dir("sf0.001")
+    run = str(tmp_path / "run")
+    first = dict(warehouse_jobs.refresh_with_arrivals(spark, root, run).collect())
+    # Running again with the same checkpoints lands nothing twice.
+    again = dict(warehouse_jobs.refresh_with_arrivals(spark, root, run).collect())
+    assert again == first
+    raw = read_table(spark, root, "complaint_ranking_raw").unionByName(
+        ranking_files.land_lines(read_table(spark, root, "ranking_csv_lines"))
+    )
+    env = read_table(spark, root, "tariff_envelopes").unionByName(
+        tariff_replies.envelopes_of(tariff_replies.land_replies(read_table(spark, root, "tariff_json_docs")))
+    )
+    complaints = cleaning.trusted_complaints(raw)
+    dims = modeling.build_dimensions(complaints, str(tmp_path / "dims"))
+    fact = modeling.fact_complaint_index(complaints, cleaning.trusted_tariffs(env), dims)
+    assert first["raw_complaints"] == raw.count()
+    assert first["raw_tariffs"] == env.count()
+    assert first["trusted_complaints"] == complaints.count()
+    assert first["DM_INSTITUICAO"] == dims["DM_INSTITUICAO"].rows
+    assert first["FT_INDICE_RECLAMACAO"] == fact.count()

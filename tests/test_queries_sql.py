@@ -20,6 +20,7 @@ PAIRS = {
     "fact_latest": (warehouse_jobs.fact_complaint_index_latest_tariffs, warehouse_jobs.FACT_COMPLAINT_INDEX_LATEST_TARIFFS_SQL),
     "fact_null_foreign_keys": (warehouse_jobs.fact_null_foreign_key_counts, warehouse_jobs.FACT_NULL_FOREIGN_KEYS_SQL),
     "preview_dimensions": (warehouse_jobs.preview_dimensions, warehouse_jobs.PREVIEW_DIMENSIONS_SQL),
+    "dimension_integrity": (warehouse_jobs.dimension_integrity, warehouse_jobs.DIMENSION_INTEGRITY_SQL),
     "refresh_warehouse": (warehouse_jobs.refresh, warehouse_jobs.REFRESH_WAREHOUSE_SQL),
     "register_catalog": (warehouse_jobs.register_catalog, warehouse_jobs.REGISTER_CATALOG_SQL),
     "quarterly_by_category": (ranking_jobs.quarterly_complaints_by_category, ranking_jobs.QUARTERLY_COMPLAINTS_BY_CATEGORY_SQL),
