@@ -27,14 +27,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_shape(c: Column | str) -> Column:
-    """True when the text has the shape of a lenient number (range not checked)."""
-    c = _col(c)
-    digits = F.regexp_extract(c, LENIENT_NUMBER_PATTERN, 2)
-    fraction = F.regexp_extract(c, LENIENT_NUMBER_PATTERN, 3)
-    return c.rlike(LENIENT_NUMBER_PATTERN) & ((F.length(digits) > 0) | (F.length(fraction) > 0))
-
-
 # Characters of a plain integer with outer ASCII white space.
 _PLAIN_INTEGER_CHARS = "0123456789+- \t\n\x0b\f\r"
 # A lenient number written with a '.': rewritten to sign, '0', integer digits.

@@ -6,8 +6,6 @@ distinct comes first), so they stay cheap next to the warehouse build.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +74,3 @@ def orphan_tariff_keys(envelopes: DataFrame, complaints: DataFrame) -> DataFrame
     )
     known = complaints.select(F.col("CNPJ_IF").alias("cnpj")).distinct()
     return per_key.join(known, "cnpj", "left_anti")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -16,7 +16,14 @@ from tarifstar.operators import cleaning, latest, modeling
 from tarifstar.plans import sqlparts as S
 from tarifstar.operators.joins import replicate_rows
 from tarifstar.plans import publishing
-from tarifstar.plans.warehouse import fact_null_foreign_keys, refresh_warehouse, row_counts, warehouse_from_root, write_warehouse
+from tarifstar.plans.warehouse import (
+    fact_null_foreign_keys,
+    quarantine_rejects,
+    refresh_warehouse,
+    row_counts,
+    warehouse_from_root,
+    write_warehouse,
+)
 from tarifstar.schema import DIMENSION_TABLES, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RAW_COMPLAINT_COLUMNS, RAW_COMPLAINT_SCHEMA
 from tarifstar.sources import catalog, relational
 from tarifstar.sources.storage import materialize, new_run_dir, read_table, table_path
@@ -315,6 +322,7 @@ def refresh_with_arrivals(spark: SparkSession, root: str, run: str) -> DataFrame
     arrived_t = landing.read_batches(spark, f"{run}/raw/arrived_tariffs", ENVELOPE_SCHEMA).select(*ENVELOPE_COLUMNS)
     all_c = raw_complaints(spark, root).select(*RAW_COMPLAINT_COLUMNS).unionByName(arrived_c)
     all_t = raw_envelopes(spark, root).select(*ENVELOPE_COLUMNS).unionByName(arrived_t)
+    quarantine_rejects(all_c, f"{run}/layers")
     stored = write_warehouse(cleaning.trusted_complaints(all_c), cleaning.trusted_tariffs(all_t), f"{run}/layers")
     counts = row_counts(spark, stored)
     raw_counts = spark.createDataFrame(

@@ -52,7 +52,6 @@ RAW_COMPLAINT_COLUMNS = [
 # The seven complaint and customer counts, in source order.
 COUNT_COLUMNS = RAW_COMPLAINT_COLUMNS[7:14]
 UPHELD, REGULATED_OTHER, UNREGULATED, TOTAL, CUSTOMERS = COUNT_COLUMNS[:5]
-TEXT_COLUMNS = ["TRIMESTRE", "CATEGORIA", "TIPO", "CNPJ_IF", "INSTITUIO_FINANCEIRA", "NDICE"]
 EMPTY_COLUMN = "C14"
 
 RAW_COMPLAINT_SCHEMA = T.StructType(

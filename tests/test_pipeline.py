@@ -235,3 +235,31 @@ def test_end_to_end_refresh_lands_arrivals_once(spark, tmp_path):
     assert first["trusted_complaints"] == complaints.count()
     assert first["DM_INSTITUICAO"] == dims["DM_INSTITUICAO"].rows
     assert first["FT_INDICE_RECLAMACAO"] == fact.count()
+
+
+def test_second_refresh_gives_the_same_tables(spark, tmp_path):
+    from tarifstar.plans.warehouse import refresh_warehouse
+    from tarifstar.schema import WAREHOUSE_TABLES
+
+    root = data_dir("odd")
+    first = dict(refresh_warehouse(spark, root, str(tmp_path / "a")).collect())
+    second = dict(refresh_warehouse(spark, root, str(tmp_path / "a")).collect())
+    other = dict(refresh_warehouse(spark, root, str(tmp_path / "b")).collect())
+    assert first == second == other
+    for table in WAREHOUSE_TABLES:
+        a = spark.read.parquet(str(tmp_path / "a" / f"{table}.parquet"))
+        b = spark.read.parquet(str(tmp_path / "b" / f"{table}.parquet"))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+    rejects = spark.read.parquet(str(tmp_path / "a" / "quarantine" / "complaint_rejects.parquet"))
+    raw = read_table(spark, root, "complaint_ranking_raw")
+    assert rejects.count() + first["trusted_complaints"] == raw.count()
+
+
+def test_fingerprint_separates_null_positions_and_counts_copies(spark):
+    a = spark.createDataFrame([(None, "a"), ("x", "y"), ("x", "y")], "p string, q string")
+    b = spark.createDataFrame([("a", None), ("x", "y"), ("x", "y")], "p string, q string")
+    c = spark.createDataFrame([(None, "a"), ("x", "y")], "p string, q string")
+    d = spark.createDataFrame([("x", "y"), (None, "a"), ("x", "y")], "p string, q string")
+    assert not publishing.same_rows(a, b)
+    assert not publishing.same_rows(a, c)
+    assert publishing.same_rows(a, d)
