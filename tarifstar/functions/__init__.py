@@ -1,0 +1 @@
+"""Column expressions: lenient casts, the header rule, dates, stamps, field splitting, addresses."""

@@ -1,0 +1 @@
+"""DataFrame transforms: trusted layer, dense ids, skew-safe joins, star schema, analytics."""

@@ -136,3 +136,28 @@ def complaint_index_check(complaints: DataFrame) -> DataFrame:
         F.abs(F.col("index_value") - F.col("recomputed_index")) > INDEX_TOLERANCE + 1e-9, F.lit("mismatch")
     )
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def name_history(complaints: DataFrame) -> DataFrame:
+    """Per key and exact name spelling: first and last quarter of use, quarters and rows.
+
+    The basis of a slowly changing institution dimension: which spelling a
+    key used when.  Rows without a year, a quarter or a name are left out.
+    """
+    period = F.col("ANO").cast("bigint") * 4 + F.col("quarter") - 1
+    rows = with_quarter(complaints).where(F.col("INSTITUIO_FINANCEIRA").isNotNull()).withColumn("_p", period)
+    spans = rows.groupBy("CNPJ_IF", F.col("INSTITUIO_FINANCEIRA").alias("name")).agg(
+        F.min("_p").alias("_first"), F.max("_p").alias("_last"),
+        F.count_distinct("_p").alias("n_quarters"), F.count(F.lit(1)).alias("n_rows"),
+    )
+
+    def year(p: str) -> Column:
+        return F.floor(F.col(p) / 4).cast("int")
+
+    def quarter(p: str) -> Column:
+        return (F.pmod(F.col(p), F.lit(4)) + 1).cast("int")
+
+    return spans.select(
+        "CNPJ_IF", "name", year("_first").alias("first_year"), quarter("_first").alias("first_quarter"),
+        year("_last").alias("last_year"), quarter("_last").alias("last_quarter"), "n_quarters", "n_rows",
+    )

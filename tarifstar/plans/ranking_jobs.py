@@ -286,3 +286,28 @@ c AS (
 )""",
     body="SELECT * FROM c WHERE reason IS NOT NULL",
 )
+
+
+def institution_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per institution key and name spelling, the quarters in which that spelling was used."""
+    return ranking.name_history(_trusted(spark, root))
+
+
+INSTITUTION_NAME_HISTORY_SQL = S.with_ctes(
+    S.TRUSTED_COMPLAINTS_CTE,
+    """
+p AS (
+  SELECT CNPJ_IF, INSTITUIO_FINANCEIRA AS name,
+         CAST(ANO AS BIGINT) * 4 + CAST(substr(trim(TRIMESTRE), 1, 1) AS INTEGER) - 1 AS period
+  FROM trusted_complaints
+  WHERE ANO IS NOT NULL AND regexp_matches(trim(TRIMESTRE), '^[1-4]') AND INSTITUIO_FINANCEIRA IS NOT NULL
+),
+s AS (
+  SELECT CNPJ_IF, name, min(period) AS f, max(period) AS l, count(DISTINCT period) AS n_quarters, count(*) AS n_rows
+  FROM p GROUP BY 1, 2
+)""",
+    body="""
+SELECT CNPJ_IF, name, CAST(floor(f / 4) AS INTEGER) AS first_year, CAST(f % 4 + 1 AS INTEGER) AS first_quarter,
+       CAST(floor(l / 4) AS INTEGER) AS last_year, CAST(l % 4 + 1 AS INTEGER) AS last_quarter, n_quarters, n_rows
+FROM s""",
+)

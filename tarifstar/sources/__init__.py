@@ -1,0 +1 @@
+"""Storage and I/O: layer tables, arriving files and replies, staging, JDBC, catalog, tariff service."""

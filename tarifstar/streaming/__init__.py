@@ -1,0 +1 @@
+"""Structured Streaming landers and the continuously upserted latest-tariff table."""

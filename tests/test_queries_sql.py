@@ -38,6 +38,7 @@ PAIRS = {
     "orphan_tariff_keys": (ranking_jobs.orphan_tariff_keys, ranking_jobs.ORPHAN_TARIFF_KEYS_SQL),
     "fee_vs_complaints": (ranking_jobs.fee_vs_complaints, ranking_jobs.FEE_VS_COMPLAINTS_SQL),
     "complaint_index_check": (ranking_jobs.complaint_index_check, ranking_jobs.COMPLAINT_INDEX_CHECK_SQL),
+    "institution_name_history": (ranking_jobs.institution_name_history, ranking_jobs.INSTITUTION_NAME_HISTORY_SQL),
     "latest_envelope_per_key": (tariff_jobs.latest_envelope_per_key, tariff_jobs.LATEST_ENVELOPE_PER_KEY_SQL),
     "trusted_tariffs_latest": (tariff_jobs.trusted_tariffs_latest, tariff_jobs.TRUSTED_TARIFFS_LATEST_SQL),
     "max_fee_by_service": (tariff_jobs.max_fee_by_service, tariff_jobs.MAX_FEE_BY_SERVICE_SQL),
