@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifstar.functions.numbers import is_lenient_integer
+from tarifstar.functions.text import is_currency_fee
+from tarifstar.functions.times import strict_date
 from tarifstar.operators.cleaning import ITEM_COLUMNS, tariff_items, typed_tariff_columns
 from tarifstar.schema import LATEST_TARIFF_COLUMNS, TRUSTED_TARIFF_COLUMNS
 
@@ -62,3 +64,16 @@ def typed_latest_items(items: DataFrame) -> DataFrame:
     """Latest items as typed tariff rows plus the chosen envelope's fetch time."""
     typed = items.select(*typed_tariff_columns(), F.col("fetched_at"))
     return typed.select(*LATEST_TARIFF_COLUMNS)
+
+
+def currency_tariff_versions(envelopes: DataFrame) -> DataFrame:
+    """Every currency-priced tariff item with a real effective date, with its fetch time."""
+    items = tariff_items(envelopes, "cnpj", "fetched_at").where(is_currency_fee("tipo_valor"))
+    typed = items.select(
+        F.col("cnpj").alias("CNPJ"),
+        F.col("codigo_servico").alias("CODIGOSERVICO"),
+        strict_date("data_vigencia").alias("DATAVIGENCIA"),
+        F.col("valor_maximo").cast("float").alias("VALORMAXIMO"),
+        "fetched_at",
+    )
+    return typed.where(F.col("DATAVIGENCIA").isNotNull() & F.col("CODIGOSERVICO").isNotNull())

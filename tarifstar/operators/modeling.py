@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tarifstar.functions.text import fold_case, is_currency_fee
 from tarifstar.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_ROWS_PER_TASK, lookup, salted_join
 from tarifstar.operators.keys import dense_ids
+from tarifstar.operators.ranking import quarter_number
 from tarifstar.schema import COUNT_COLUMNS, FACT_COLUMNS
 
 
@@ -162,3 +163,56 @@ def fact_complaint_index(
         keyed, fees, [F.col("CNPJ_IF")], [F.col("CNPJ")], "inner", rows_per_task, left_count_source=complaints
     )
     return joined.select(*FACT_COLUMNS, *carry)
+
+
+def quarter_end(year: Column, quarter: Column) -> Column:
+    """Last calendar day of a year's quarter; null outside years 1 to 9999 or without a quarter."""
+    valid = year.between(1, 9999) & quarter.between(1, 4)
+    return F.when(valid, F.last_day(F.make_date(year, quarter * 3, F.lit(1))))
+
+
+def tariffs_in_force(periods: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per (key, quarter end, service) the currency tariff version in force on that day.
+
+    ``periods`` holds distinct (CNPJ_IF, _end); ``versions`` holds
+    (CNPJ, CODIGOSERVICO, DATAVIGENCIA, VALORMAXIMO, fetched_at).  This is an
+    as-of join: an equi-join on the key with the effective date on or before
+    the quarter end, reduced to the latest effective date per service (ties
+    to the latest fetch).  Both inputs are bounded per key (quarters, and
+    distinct versions), so the inequality never fans out a hot key.
+    """
+    distinct_versions = versions.groupBy("CNPJ", "CODIGOSERVICO", "DATAVIGENCIA", "VALORMAXIMO").agg(
+        F.max("fetched_at").alias("fetched_at")
+    )
+    candidates = periods.join(
+        distinct_versions, (periods["CNPJ_IF"] == distinct_versions["CNPJ"]) & (distinct_versions["DATAVIGENCIA"] <= periods["_end"])
+    )
+    best = candidates.groupBy("CNPJ_IF", "_end", "CODIGOSERVICO").agg(
+        F.max_by(F.struct("VALORMAXIMO", "DATAVIGENCIA"), F.struct("DATAVIGENCIA", "fetched_at")).alias("_v")
+    )
+    return best.select(F.col("CNPJ_IF").alias("CNPJ"), "_end", "CODIGOSERVICO", "_v.VALORMAXIMO", "_v.DATAVIGENCIA")
+
+
+def fact_tariffs_in_force(
+    complaints: DataFrame,
+    versions: DataFrame,
+    dims: dict[str, Dimension],
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """Complaint rows beside the currency tariffs of their key in force at the quarter's end.
+
+    Rows without a year or quarter number are left out; the service code is
+    kept, so a row is identified by the complaint row and the service.
+    """
+    keyed = with_dimension_ids(complaints, dims, broadcast_bytes, rows_per_task)
+    keyed = keyed.withColumn("_end", quarter_end(F.col("ANO"), quarter_number())).where(F.col("_end").isNotNull())
+    periods = keyed.select("CNPJ_IF", "_end").distinct()
+    in_force = tariffs_in_force(periods, versions).withColumnRenamed("_end", "_tend")
+    left = keyed.select("ANO", "TRIMESTRE", "CNPJ_IF", "_end", "ID_CAT", "ID_IP", "ID_INST", "ID_IND", *COUNT_COLUMNS)
+    joined = salted_join(
+        left, in_force, [F.col("CNPJ_IF"), F.col("_end")], [F.col("CNPJ"), F.col("_tend")], "inner", rows_per_task,
+        left_count_source=complaints.withColumn("_end", quarter_end(F.col("ANO"), quarter_number())).where(F.col("_end").isNotNull()),
+    )
+    cols = FACT_COLUMNS[:13] + ["CODIGOSERVICO", "VALORMAXIMO", "DATAVIGENCIA"]
+    return joined.select(*cols)

@@ -358,3 +358,49 @@ def _catalog_sql() -> str:
 
 
 REGISTER_CATALOG_SQL = _catalog_sql()
+
+
+def fact_tariffs_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint rows beside the currency tariffs of their key in force at the quarter's end, per service."""
+    run = new_run_dir(spark, "in-force")
+    complaints = materialize(cleaning.trusted_complaints(raw_complaints(spark, root)), table_path(run, "trusted_complaints"))
+    dims = modeling.build_dimensions(complaints, run)
+    versions = latest.currency_tariff_versions(raw_envelopes(spark, root))
+    return modeling.fact_tariffs_in_force(complaints, versions, dims)
+
+
+FACT_TARIFFS_IN_FORCE_SQL = S.with_ctes(
+    S.TRUSTED_COMPLAINTS_CTE,
+    S.ITEMS_CTE,
+    S.DIMENSIONS_CTE,
+    """
+versions AS (
+  SELECT cnpj AS CNPJ, codigo_servico AS CODIGOSERVICO, """
+    + S.STRICT_DATE_SQL.format(x="data_vigencia")
+    + """ AS DATAVIGENCIA,
+         CAST(valor_maximo AS FLOAT) AS VALORMAXIMO, fetched_at
+  FROM items WHERE trim(upper(tipo_valor)) = 'REAL'
+),
+v AS (SELECT * FROM versions WHERE DATAVIGENCIA IS NOT NULL AND CODIGOSERVICO IS NOT NULL),
+q AS (
+  SELECT *, CAST(substr(trim(TRIMESTRE), 1, 1) AS INTEGER) AS quarter FROM trusted_complaints
+  WHERE ANO IS NOT NULL AND regexp_matches(trim(TRIMESTRE), '^[1-4]')
+),
+c AS (SELECT *, CASE WHEN ANO BETWEEN 1 AND 9999 THEN last_day(make_date(ANO, quarter * 3, 1)) END AS qend FROM q),
+periods AS (SELECT DISTINCT CNPJ_IF, qend FROM c WHERE qend IS NOT NULL),
+cand AS (
+  SELECT p.CNPJ_IF, p.qend, v.CODIGOSERVICO, v.VALORMAXIMO, v.DATAVIGENCIA,
+         row_number() OVER (PARTITION BY p.CNPJ_IF, p.qend, v.CODIGOSERVICO ORDER BY v.DATAVIGENCIA DESC, v.fetched_at DESC) AS rn
+  FROM periods p JOIN v ON v.CNPJ = p.CNPJ_IF AND v.DATAVIGENCIA <= p.qend
+)""",
+    body="""
+SELECT c.ANO, c.TRIMESTRE, dc.ID_CAT, dt.ID_IP, di.ID_INST, dx.ID_IND,
+       c.QUANTIDADE_DE_RECLAMAES_REGULADAS_PROCEDENTES, c.QUANTIDADE_DE_RECLAMAES_REGULADAS_OUTRAS,
+       c.QUANTIDADE_DE_RECLAMAES_NO_REGULADAS, c.QUANTIDADE_TOTAL_DE_RECLAMAES, c.QUANTIDADE_TOTAL_DE_CLIENTES_CCS_E_SCR,
+       c.QUANTIDADE_DE_CLIENTES_CCS, c.QUANTIDADE_DE_CLIENTES_SCR, f.CODIGOSERVICO, f.VALORMAXIMO, f.DATAVIGENCIA
+FROM c JOIN (SELECT * FROM cand WHERE rn = 1) f ON f.CNPJ_IF = c.CNPJ_IF AND f.qend = c.qend
+LEFT JOIN dm_categoria dc ON upper(c.CATEGORIA) = dc.CATEGORIA
+LEFT JOIN dm_tipo dt ON upper(c.TIPO) = dt.TIPO
+LEFT JOIN dm_indice dx ON upper(c.NDICE) = dx.INDICE
+LEFT JOIN dm_instituicao di ON upper(c.INSTITUIO_FINANCEIRA) = di.INSTITUIO_FINANCEIRA AND c.CNPJ_IF = di.CNPJ_IF""",
+)
