@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifstar.operators import cleaning, latest, modeling
-from tarifstar.plans import sqlparts as S
 from tarifstar.operators.joins import replicate_rows
 from tarifstar.plans import publishing
+from tarifstar.plans import sqlparts as S
 from tarifstar.plans.warehouse import (
     fact_null_foreign_keys,
     quarantine_rejects,
@@ -24,7 +24,17 @@ from tarifstar.plans.warehouse import (
     warehouse_from_root,
     write_warehouse,
 )
-from tarifstar.schema import DIMENSION_TABLES, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RAW_COMPLAINT_COLUMNS, RAW_COMPLAINT_SCHEMA
+from tarifstar.schema import (
+    COUNT_COLUMNS,
+    DIMENSION_TABLES,
+    ENVELOPE_COLUMNS,
+    ENVELOPE_SCHEMA,
+    FACT_COLUMNS,
+    RAW_COMPLAINT_COLUMNS,
+    RAW_COMPLAINT_SCHEMA,
+    TRUSTED_COMPLAINT_COLUMNS,
+    TRUSTED_TARIFF_COLUMNS,
+)
 from tarifstar.sources import catalog, relational
 from tarifstar.sources.storage import materialize, new_run_dir, read_table, table_path
 from tarifstar.streaming import landing
@@ -332,8 +342,6 @@ def refresh_with_arrivals(spark: SparkSession, root: str, run: str) -> DataFrame
 
 
 def _catalog_sql() -> str:
-    from tarifstar.schema import COUNT_COLUMNS, FACT_COLUMNS, TRUSTED_COMPLAINT_COLUMNS, TRUSTED_TARIFF_COLUMNS
-
     types = {"ANO": "int", "DATAVIGENCIA": "date", "VALORMAXIMO": "float"}
     types.update({c: "bigint" for c in COUNT_COLUMNS + ["ID_CAT", "ID_IP", "ID_IND", "ID_INST"]})
     tables = {
