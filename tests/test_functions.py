@@ -129,3 +129,31 @@ def test_canonical_unit_text():
     assert canonical_unit_text("Por Operação") == "por operacao"
     assert canonical_unit_text("  POR   OPERACAO ") == "por operacao"
     assert canonical_unit_text(None) is None
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.lists(
+        st.lists(
+            st.tuples(st.text(alphabet="ab ;çÉ12.,-", max_size=6), st.booleans()),
+            min_size=1,
+            max_size=16,
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_split_fields_round_trips_generated_lines(spark, lines):
+    """Fields joined with ';' (quoted when asked or when holding ';') split back to themselves."""
+    rows = []
+    for fields in lines:
+        texts = [f'"{t}"' if (quoted or ";" in t) else t for t, quoted in fields]
+        rows.append((";".join(texts) + "\r",))
+    df = spark.createDataFrame(rows, "line string")
+    split = df.select(split_fields(strip_cr("line")).alias("f"))
+    width = max(len(f) for f in lines)
+    got = split.select(F.size("f"), *[field_value(F.col("f"), i) for i in range(width)]).collect()
+    for fields, row in zip(lines, got):
+        assert row[0] == len(fields)
+        want = [t if t != "" else None for t, _ in fields] + [None] * (width - len(fields))
+        assert list(row[1:]) == want

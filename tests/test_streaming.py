@@ -6,6 +6,7 @@ import os
 import random
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -36,8 +37,9 @@ def _write_parts(table: pa.Table, folder: str, parts: int, seed: int, first: int
     return paths
 
 
-def test_ranking_stream_lands_each_row_once_after_restart(spark, tmp_path):
-    table = pq.read_table(os.path.join(data_dir("sf0.001"), "ranking_csv_lines.parquet"))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_ranking_stream_lands_each_row_once_after_restart(spark, tmp_path, scale):
+    table = pq.read_table(os.path.join(data_dir(scale), "ranking_csv_lines.parquet"))
     source, out = str(tmp_path / "arriving"), str(tmp_path / "out")
     order = list(range(table.num_rows))
     random.Random(5).shuffle(order)
@@ -54,7 +56,7 @@ def test_ranking_stream_lands_each_row_once_after_restart(spark, tmp_path):
     _write_parts(second, source, 4, seed=2, first=10)
     q = landing.land_ranking_stream(spark, source, f"{out}/raw", f"{out}/bad", f"{out}/ck", max_files=2)
     q.awaitTermination()
-    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "ranking_csv_lines.parquet"))
+    lines = spark.read.parquet(os.path.join(data_dir(scale), "ranking_csv_lines.parquet"))
     landed = landing.read_batches(spark, f"{out}/raw", RAW_COMPLAINT_SCHEMA).select(*RAW_COMPLAINT_COLUMNS)
     assert _multiset(landed) == _multiset(ranking_files.land_lines(lines))
     bad = landing.read_batches(spark, f"{out}/bad", landing.MALFORMED_LINE_SCHEMA)
