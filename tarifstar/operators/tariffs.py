@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifstar.functions.text import canonical_unit, fee_type, is_currency_fee
-from tarifstar.functions.times import strict_date
+from tarifstar.functions.times import strict_date, utc_date
 from tarifstar.operators.cleaning import tariff_items
 
 
@@ -192,3 +192,23 @@ def fee_changes(envelopes: DataFrame) -> DataFrame:
         "old_date",
         F.col("data_vigencia").alias("new_date"),
     )
+
+
+def fee_change_summary(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per service code and quarter of the newer fetch (UTC): fee rises, falls and their median.
+
+    Over fee changes whose old and new fees are both present and differ:
+    n_keys counts distinct keys, n_raised and n_lowered the changes up and
+    down, and median_change approximates the median of new minus old fee
+    (``percentile_approx``, merged map-side, so a busy service needs no
+    single-task sort).
+    """
+    moved = changes.where(F.col("old_fee").isNotNull() & F.col("new_fee").isNotNull() & (F.col("old_fee") != F.col("new_fee")))
+    day = utc_date("fetched_at")
+    delta = F.col("new_fee") - F.col("old_fee")
+    return moved.groupBy("codigo_servico", F.year(day).alias("year"), F.quarter(day).alias("quarter")).agg(
+        F.count_distinct("cnpj").alias("n_keys"),
+        _count_if(delta > 0).alias("n_raised"),
+        _count_if(delta < 0).alias("n_lowered"),
+        F.percentile_approx(delta, 0.5, accuracy).alias("median_change"),
+    )

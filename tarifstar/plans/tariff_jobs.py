@@ -212,6 +212,11 @@ def duplicate_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return tariffs.duplicate_envelopes(_env(spark, root))
 
 
+def fee_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and quarter: keys whose fee changed between fetches, rises, falls and the median change."""
+    return tariffs.fee_change_summary(tariffs.fee_changes(_env(spark, root)))
+
+
 DUPLICATE_ENVELOPES_SQL = """
 SELECT cnpj, count(*) AS n_envelopes, count(*) FILTER (WHERE value IS NULL) AS n_errors,
        count(DISTINCT list_sort(value)) AS n_contents, min(fetched_at) AS first_fetched_at,

@@ -263,3 +263,26 @@ def test_fingerprint_separates_null_positions_and_counts_copies(spark):
     assert not publishing.same_rows(a, b)
     assert not publishing.same_rows(a, c)
     assert publishing.same_rows(a, d)
+
+
+def test_fee_change_summary_matches_brute_force(spark):
+    env = read_table(spark, data_dir("sf0.01"), "tariff_envelopes")
+    changes = tariffs.fee_changes(env)
+    got = {(r.codigo_servico, r.year, r.quarter): r for r in tariffs.fee_change_summary(changes).collect()}
+    groups = {}
+    for r in changes.collect():
+        if r.old_fee is None or r.new_fee is None or r.old_fee == r.new_fee:
+            continue
+        at = r.fetched_at.replace(tzinfo=dt.timezone.utc) if r.fetched_at.tzinfo is None else r.fetched_at
+        key = (r.codigo_servico, at.year, (at.month - 1) // 3 + 1)
+        groups.setdefault(key, []).append((r.cnpj, r.new_fee - r.old_fee))
+    assert groups and set(got) == set(groups)
+    for key, rows in groups.items():
+        deltas = sorted(d for _, d in rows)
+        row = got[key]
+        assert row.n_keys == len({c for c, _ in rows})
+        assert row.n_raised == sum(d > 0 for d in deltas) and row.n_lowered == sum(d < 0 for d in deltas)
+        lo = deltas[max(0, math.ceil(0.49 * len(deltas)) - 1)]
+        hi = deltas[min(len(deltas) - 1, max(0, math.ceil(0.51 * len(deltas)) - 1))]
+        assert any(abs(row.median_change - d) < 1e-9 for d in deltas)
+        assert lo - 1e-9 <= row.median_change <= hi + 1e-9
