@@ -1,17 +1,21 @@
-"""Connected components of institution identities, as iterative Spark joins.
-
-Nodes are the distinct (key text, trimmed upper-cased name) pairs of the
-trusted complaints with a name.  Two nodes are linked when their keys have
-the same numeric value or their names are equal, so the graph is bipartite:
-each node is an edge between a key-value vertex and a name vertex, and the
-components of that graph are the clusters.
-
-Labels start as the vertex id and shrink by min-label propagation along
-edges plus pointer jumping (a vertex takes its label's label), which
-converges in a logarithmic number of rounds on chains.  Each round's
-labels are written to the shared folder to cut the lineage, and joins on
-labels split hot labels (one cluster may hold a large share of all
-vertices).
+"""Connected components as iterative Spark joins, and the identity clusters built on them.
+
+``component_labels`` alternates large-star and small-star steps over the
+edge list.  A large-star step links every neighbour greater than a vertex to
+the least vertex of its neighbourhood; a small-star step does the same for
+the lesser neighbours.  Both keep the components, never add edges, and reach
+one star per component after a number of rounds logarithmic in the number of
+vertices, however the vertices are numbered.  The loop ends when a round
+changes no edge, so there is no limit on rounds.
+
+Each round's edges are written to the shared folder to cut the lineage.
+Minima are pre-aggregated before the shuffle, and the joins that spread them
+are plain equi-joins whose hot keys adaptive execution splits.
+
+Identity clusters: nodes are the distinct (key text, trimmed upper-cased
+name) pairs of the trusted complaints with a name.  Two nodes are linked when
+their keys have the same numeric value or their names are equal, so each node
+is an edge between a key-value vertex and a name vertex.
 """
 
 from __future__ import annotations
@@ -21,38 +25,50 @@ from pyspark.sql import functions as F
 
 from tarifstar.functions.numbers import lenient_integer
 from tarifstar.functions.text import trim_white
-from tarifstar.operators.joins import salted_join
 from tarifstar.sources.storage import materialize, new_run_dir
 
-MAX_ROUNDS = 64
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Order-free summary of an edge list, to see whether a round changed it."""
+    h = F.xxhash64("src", "dst")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)")), F.bit_xor(h)).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each vertex's greater neighbours to the least vertex of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_m")).select("src", F.least("src", "_m").alias("_m"))
+    return both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each vertex and its lesser neighbours to the least of them; ``src`` is the greater end."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_m"))
+    moved = edges.join(least, "src").where(F.col("dst") != F.col("_m")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    return moved.unionByName(least.select("src", F.col("_m").alias("dst"))).distinct()
 
 
-def component_labels(edges: DataFrame, work_dir: str | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Least vertex id of each vertex's component, for an undirected edge list (src, dst).
+def component_labels(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Least vertex of each vertex's component, for an undirected edge list (src, dst).
 
-    Each round's labels are written under ``work_dir`` (a fresh folder of
-    the shared folder by default) and read back, which cuts the lineage
-    without computing a round twice.
+    Returns (v, label) for every vertex of the list; a vertex that occurs
+    only in an edge to itself is its own component.  Edges with a null end
+    are ignored.  Rounds are written under ``work_dir`` (by default a fresh
+    folder of the shared folder).
     """
-    spark = edges.sparkSession
-    work_dir = work_dir or new_run_dir(spark, "components")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct(), f"{work_dir}/edges")
-    labels = materialize(both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")), f"{work_dir}/labels_0")
-    for i in range(1, max_rounds + 1):
-        lab = labels.select(F.col("v").alias("_v"), F.col("label").alias("_l"))
-        via_edges = salted_join(both, lab, [F.col("dst")], [F.col("_v")]).groupBy(F.col("src").alias("v")).agg(F.min("_l").alias("label"))
-        nearest = via_edges.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-        hop = nearest.select(F.col("v").alias("_v"), F.col("label").alias("_l"))
-        jumped = salted_join(nearest, hop, [F.col("label")], [F.col("_v")], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        )
-        jumped = materialize(jumped, f"{work_dir}/labels_{i}")
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    work_dir = work_dir or new_run_dir(edges.sparkSession, "components")
+    given = materialize(edges.select("src", "dst").where("src is not null and dst is not null").distinct(), f"{work_dir}/edges")
+    ordered = given.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    stars, seen, i = ordered, None, 0
+    while True:
+        stars = materialize(_small_star(_large_star(stars)), f"{work_dir}/stars_{i}")
+        now = _fingerprint(stars)
+        if now == seen:
+            break
+        seen, i = now, i + 1
+    vertices = given.select(F.col("src").alias("v")).unionByName(given.select(F.col("dst").alias("v"))).distinct()
+    labels = stars.select(F.col("src").alias("v"), F.col("dst").alias("_label"))
+    return vertices.join(labels, "v", "left").select("v", F.coalesce("_label", "v").alias("label"))
 
 
 def identity_clusters(complaints: DataFrame) -> DataFrame:

@@ -103,6 +103,14 @@ def test_component_labels_match_union_find(spark):
         assert lab == min(u for u in labels if find(u) == find(v))
 
 
+def test_component_labels_of_a_long_chain_in_random_order(spark):
+    names = [f"n{i:05d}" for i in range(4000)]
+    random.Random(9).shuffle(names)
+    edges = list(zip(names, names[1:])) + [("solo", "solo"), (None, "n00001")]
+    labels = dict(_rows(component_labels(spark.createDataFrame(edges, "src string, dst string"))))
+    assert labels == {**dict.fromkeys(names, "n00000"), "solo": "solo"}
+
+
 def test_identity_clusters_link_keys_and_names(spark):
     # Made-up institutions: two spellings of one key, a shared name, and a loner.
     rows = [
