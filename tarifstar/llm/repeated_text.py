@@ -20,7 +20,8 @@ only starts that can have a match are sorted:
    the ends of a shared passage.  Their strings are put in suffix order, and the
    previous and next smaller positions there give the LPF of each start.
 
-The sorted segments stream through their tasks.  An anchor with many
+Segments that repeat within a batch of documents are settled there and then,
+and the others, sorted, stream through their tasks.  An anchor with many
 surroundings is split by a hash of each string, so equal strings still meet.
 Texts travel compressed.
 """
@@ -48,6 +49,7 @@ SEGMENTS_PER_GROUP = 4096
 #: Strings put in suffix order at a time, give or take one group.
 _SORTED_AT_ONCE = 200_000
 _LAST = (1 << 63) - 1
+_SPREAD = np.int64(0x1E3779B97F4A7C15)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -111,14 +113,29 @@ def longest_previous_factors(positions: list[int], lcp: list[int]) -> list[int]:
     return longest
 
 
+def _repeats_here(anchor: np.ndarray, content: np.ndarray, *position: np.ndarray) -> np.ndarray:
+    """Which segments have an equal one at an earlier position among those given."""
+    order = np.lexsort((*position[::-1], anchor, content))
+    new = np.ones(len(order), bool)
+    new[1:] = (content[order[1:]] != content[order[:-1]]) | (anchor[order[1:]] != anchor[order[:-1]])
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    repeat = np.zeros(len(order), bool)
+    repeat[order] = np.any([p[order] != p[first] for p in position], axis=0)
+    return repeat
+
+
 def _cut(min_bytes: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             found = [segments((t or "").encode("utf-8", "surrogatepass"), min_bytes) for t in batch.column("text").to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             anchor, content, start, count = (np.concatenate([f[i] for f in found]) for i in range(4))
-            columns = [pa.array(anchor), pa.array(content), *(batch.column(c).take(pa.array(rows)) for c in ("doc", "text_key"))]
-            yield pa.record_batch([*columns, pa.array(start, pa.int64()), pa.array(count, pa.int32())], names=["anchor", "content", "doc", "text_key", "start", "n"])
+            doc, key = (batch.column(c).to_numpy()[rows] for c in ("doc", "text_key"))
+            repeat = _repeats_here(anchor, content, doc, key, start)
+            # Repeats need no comparison; any anchor will do, and many of one are spread over all tasks.
+            anchor = np.where(repeat, content * (2 * start + 1) ^ doc * _SPREAD, anchor)
+            columns = (anchor, content, doc, key, start, count, repeat)
+            yield pa.record_batch([pa.array(c) for c in columns], names=["anchor", "content", "doc", "text_key", "start", "n", "repeat"])
 
     return run
 
@@ -129,7 +146,7 @@ def _sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Only the row before, the first position of its run of equal segments and
     one row that waits for its successor are remembered.
     """
-    names = ["anchor", "content", "doc", "text_key", "start", "n"]
+    names = ["anchor", "content", "doc", "text_key", "start", "n", "repeat"]
     held = before = first = None
     for batch in batches:
         if not batch.num_rows:
@@ -159,14 +176,14 @@ def _judge(rows: np.ndarray, before: np.ndarray | None, next_anchor: int | None,
     if not rows.shape[1]:
         return
     anchor = rows[0]
-    repeat = (_run_starts(rows, before, first) != rows[2:5]).any(axis=0)
+    repeat = (_run_starts(rows, before, first) != rows[2:5]).any(axis=0) | (rows[6] == 1)
     again = np.zeros(len(anchor), bool)
     again[1:] |= anchor[1:] == anchor[:-1]
     again[:-1] |= anchor[1:] == anchor[:-1]
     again[0] |= before is not None and before[0] == anchor[0]
     again[-1] |= next_anchor is not None and next_anchor == anchor[-1]
     keep = again | repeat
-    columns = [pa.array(c) for c in rows[:, keep]]
+    columns = [pa.array(c) for c in rows[:6, keep]]
     yield pa.record_batch([columns[0], *columns[2:], pa.array(repeat[keep])], names=["anchor", "doc", "text_key", "start", "n", "repeat"])
 
 
@@ -286,7 +303,7 @@ def remove_repeated_text(docs: DataFrame, min_bytes: int = MIN_BYTES, segments_p
     """
     work = new_run_dir(docs.sparkSession, "repeated-text")
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"), "text")
-    cut = texts.mapInArrow(_cut(min_bytes), "anchor bigint, content bigint, doc bigint, text_key bigint, start bigint, n int")
+    cut = texts.mapInArrow(_cut(min_bytes), "anchor bigint, content bigint, doc bigint, text_key bigint, start bigint, n bigint, repeat boolean")
     in_order = cut.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "text_key", "start")
     sorted_out = in_order.mapInArrow(_sort_out, "anchor bigint, doc bigint, text_key bigint, start bigint, n bigint, repeat boolean")
     sorted_out = materialize(sorted_out, f"{work}/segments")
