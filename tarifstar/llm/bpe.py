@@ -15,11 +15,12 @@ the joined ids are those of the whole text.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,8 +31,8 @@ from tarifstar.sources.storage import materialize, new_run_dir
 #: Texts with more characters than this are encoded in pieces of at most this size.
 PIECE_CHARS = 32_768
 #: Words that a task remembers, and the longest word that it does.
-_REMEMBERED, _WORD_CHARS = 150_000, 40
-_WORDS = regex.compile(r"[^\x20\x09-\x0D]+")
+_REMEMBERED, _WORD_CHARS = 200_000, 40
+_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 _FIRST_WINDOW = 64
 #: Successive tokens that must agree on each side of a join.
 _AGREED = 2
@@ -53,7 +54,8 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 def _encoded(tokenizer: Tokenizer, text: str, at: int = 0) -> Tokens:
     found = tokenizer.encode(text, add_special_tokens=False)
-    return found.ids, [a + at for a, _ in found.offsets], [b + at for _, b in found.offsets]
+    offsets = found.offsets
+    return found.ids, [a + at for a, _ in offsets], [b + at for _, b in offsets]
 
 
 def join_tokens(text: str, at: int, left: Tokens, right: Tokens, tokenizer: Tokenizer) -> Tokens:
@@ -107,33 +109,40 @@ def join_pieces(pieces: list[str], tokens: list[Tokens], tokenizer: Tokenizer) -
 
 
 class _Words:
-    """Ids of words, remembered up to a limit."""
+    """Ids of words. When many are known, only those that are seen again stay."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, offsets: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = load_tokenizer(path)
-        self.known: dict[str, tuple[list[int], list[tuple[int, int]]]] = {}
+        self.offsets, self.known, self.older = offsets, {}, {}
 
-    def learn(self, words: Iterable[str], offsets: bool) -> dict:
-        """A dictionary that holds all the given words."""
-        new = list(set(words) - self.known.keys())
+    def learn(self, words: set[str]) -> dict[str, tuple[list[int], list[tuple[int, int]]]]:
+        """Ids and offsets by word, for all the given words at least."""
         if len(self.known) > _REMEMBERED:
-            self.known = {}
-            new = list(set(words))
-        encode = self.tokenizer.encode_batch if offsets else self.tokenizer.encode_batch_fast
-        found = {w: (e.ids, e.offsets if offsets else None) for w, e in zip(new, encode(new, add_special_tokens=False))}
-        if offsets:
-            return found
-        self.known.update((w, e) for w, e in found.items() if len(w) <= _WORD_CHARS)
-        return self.known | found if any(len(w) > _WORD_CHARS for w in new) else self.known
+            self.known, self.older = {}, self.known
+        new = [w for w in words if w not in self.known]
+        if self.older:
+            self.known |= {w: self.older[w] for w in new if w in self.older}
+            new = [w for w in new if w not in self.known]
+        # One call for all of them, as each call costs as much as many words.
+        ids, starts, ends = _encoded(self.tokenizer, " ".join(new))
+        begins = [0, *accumulate(len(w) + 1 for w in new)]
+        cuts = np.searchsorted(starts, begins).tolist()
+        found = {}
+        for word, begin, a, b in zip(new, begins, cuts, cuts[1:]):
+            offsets = [(x - begin, y - begin) for x, y in zip(starts[a:b], ends[a:b])] if self.offsets else None
+            found[word] = (ids[a:b], offsets)
+        self.known |= {w: e for w, e in found.items() if len(w) <= _WORD_CHARS}
+        # Long words are seldom seen again and aren't remembered.
+        return self.known if all(w in self.known for w in new) else self.known | found
 
 
 def _encode_texts(path: str, decode: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(path)
+        words = _Words(path, offsets=False)
         for batch in in_slices(batches, 64):
             split = [_WORDS.findall(t or "") for t in batch.column("text").to_pylist()]
-            known = words.learn(set(chain.from_iterable(split)), False)
+            known = words.learn(set(chain.from_iterable(split)))
             ids = [list(chain.from_iterable(known[w][0] for w in s)) for s in split]
             yield _with_ids(batch, ids, words.tokenizer if decode else None)
 
@@ -149,12 +158,12 @@ def _with_ids(batch: pa.RecordBatch, ids: list[list[int]], decoder: Tokenizer |
 
 def _encode_pieces(path: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(path)
+        words = _Words(path, offsets=True)
         for batch in in_slices(batches, 16):
             out: list[Tokens] = []
             for piece in batch.column("text").to_pylist():
                 places = [(m[0], m.start()) for m in _WORDS.finditer(piece)]
-                known = words.learn({w for w, _ in places}, True)
+                known = words.learn({w for w, _ in places})
                 ids, starts, ends = [], [], []
                 for word, at in places:
                     found, offsets = known[word]
