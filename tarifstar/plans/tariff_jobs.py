@@ -329,14 +329,24 @@ def fetch_and_land(
     base: str = DEFAULT_SERVICE_BASE,
     transport: tariff_service.Transport | None = None,
     partitions: int = 8,
+    failed_path: str | None = None,
+    backoff: float = 0.5,
 ) -> DataFrame:
     """Fetch the tariff list of every key passing the 32-bit probe, stage the replies, land them.
 
     The staging folder is replaced with this fetch's documents (one row per
     reply, many per file); the returned envelopes are read from the staged
-    copy, so retried or repeated actions never repeat requests.
+    copy, so retried or repeated actions never repeat requests.  A request that
+    fails for good stops the job.  With ``failed_path``, such keys are stored
+    there with their status and address instead, and the others are landed.
     """
     keys = latest.fetch_keys(raw_complaints)
-    replies = tariff_service.fetch_replies(keys, "CNPJ_IF", base, transport, partitions)
+    replies = tariff_service.fetch_replies(
+        keys, "CNPJ_IF", base, transport, partitions, backoff=backoff, report_failures=failed_path is not None
+    )
+    if failed_path is not None:
+        replies = materialize(replies, f"{failed_path}_replies")
+        materialize(replies.where("body is null").select("cnpj", "url", "status", "fetched_at"), failed_path)
+        replies = replies.where("body is not null")
     staged = materialize(tariff_service.as_staged_documents(replies), stage_path)
     return tariff_replies.land_replies(staged)

@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
         if configured is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
             configured = tempfile.mkdtemp(prefix="tarifstar-")
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()

@@ -175,7 +175,8 @@ def land_reply_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         _write_batch(tariff_replies.land_replies(batch), raw_path, batch_id)
-        _write_batch(tariff_replies.quarantine_replies(batch), quarantine_path, batch_id)
+        invalid = tariff_replies.quarantine_replies(batch).where(F.col("reason") == "invalid_json")
+        _write_batch(invalid, quarantine_path, batch_id)
         batch.unpersist()
 
     return docs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -157,3 +157,19 @@ def test_split_fields_round_trips_generated_lines(spark, lines):
         assert row[0] == len(fields)
         want = [t if t != "" else None for t, _ in fields] + [None] * (width - len(fields))
         assert list(row[1:]) == want
+
+
+def test_unclosed_quote_reaches_to_the_end_of_the_line(spark):
+    # Deliberately corrupted lines.
+    df = spark.createDataFrame([('a;"b;c;d',), (';;"x;y";',), ("",)], "line string")
+    got = [r.f for r in df.select(split_fields(strip_cr("line")).alias("f")).collect()]
+    assert got == [["a", '"b;c;d'], ["", "", '"x;y"', ""], [""]]
+
+
+def test_only_one_complete_json_object_is_a_reply(spark):
+    from tarifstar.sources.tariff_replies import is_single_object
+
+    # Deliberately corrupted replies after the first two.
+    bodies = ['{"value": []}', ' {"a": {"b": "\'"}} ', "{...}", '{"value": []}] junk', '{"value": []}} junk', "{'value': []}", '{"value": []} {}', '{"value": [', "[]", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(is_single_object(df.body)).collect()] == [True, True] + [False] * 8

@@ -13,7 +13,7 @@ from tarifstar.operators import cleaning, latest, modeling, ranking, tariffs
 from tarifstar.plans import merges, publishing, warehouse_jobs
 from tarifstar.plans.tariff_jobs import fetch_and_land
 from tarifstar.schema import ENVELOPE_SCHEMA, RAW_COMPLAINT_COLUMNS
-from tarifstar.sources import ranking_files, relational, staging, tariff_replies
+from tarifstar.sources import ranking_files, relational, staging, tariff_replies, versions
 from tarifstar.sources.storage import read_table
 from tarifstar.sources.tariff_service import FetchError
 
@@ -27,6 +27,49 @@ def _multiset(df):
 # --- merges ------------------------------------------------------------------------------
 
 
+def _ranking_rows(spark, rows, source):
+    """Made-up raw ranking rows of (key, year, quarter, total), from one file."""
+    named = [dict(zip(["CNPJ_IF", "ANO", "TRIMESTRE", "QUANTIDADE_TOTAL_DE_RECLAMAES"], r)) | {"_source": source} for r in rows]
+    schema = ", ".join(f"`{c}` string" for c in [*RAW_COMPLAINT_COLUMNS, "_source"])
+    return spark.createDataFrame([tuple(r.get(c) for c in [*RAW_COMPLAINT_COLUMNS, "_source"]) for r in named], schema)
+
+
+def _totals(spark, path):
+    return sorted(r.QUANTIDADE_TOTAL_DE_RECLAMAES for r in merges.read_ranking_table(spark, path).collect())
+
+
+def test_files_of_the_same_name_replace_only_what_they_hold(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    merges.land_ranking_table(_ranking_rows(spark, [("9", "2020", "1", "landed"), (None, "2020", "1", "landed, no key")], ""), path)
+    merges.merge_ranking_rows(spark, path, _ranking_rows(spark, [("1", "2021", "1", "a"), ("2", "2021", "1", "b"), (None, "2021", "1", "c")], "a.csv"))
+    merges.merge_ranking_rows(spark, path, _ranking_rows(spark, [("1", "2021", "1", "a2")], "a.csv"))
+    assert _totals(spark, path) == ["a2", "b", "landed", "landed, no key"]
+
+
+def test_merge_that_stops_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "raw")
+    merges.land_ranking_table(_ranking_rows(spark, [("1", "2020", "1", "old"), ("1", "2021", "1", "kept")], ""), path)
+    arriving = _ranking_rows(spark, [("1", "2020", "1", "new")], "b.csv")
+    with monkeypatch.context() as m:
+        m.setattr(versions, "add_record", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merges.merge_ranking_rows(spark, path, arriving)
+    assert _totals(spark, path) == ["kept", "old"]
+    merges.merge_ranking_rows(spark, path, arriving)
+    assert _totals(spark, path) == ["kept", "new"]
+
+
+def test_additions_to_latest_tariffs_are_merged_in_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_ADDITIONS", 2)
+    env = read_table(spark, data_dir("sf0.001"), "tariff_envelopes")
+    path = str(tmp_path / "latest")
+    for month in range(4):
+        merges.upsert_latest_items(spark, path, env.where(F.month("fetched_at") % 4 == month))
+    assert len(merges.versions_in_force(spark, path)[1]) <= 2
+    merges.store_latest_items(env.where("fetched_at is not null"), str(tmp_path / "whole"))
+    assert _multiset(merges.read_latest_items(spark, path)) == _multiset(merges.read_latest_items(spark, str(tmp_path / "whole")))
+
+
 def test_ranking_merge_replaces_corrected_quarters_and_is_idempotent(spark, tmp_path):
     root = data_dir("odd")
     raw = read_table(spark, root, "complaint_ranking_raw")
@@ -137,6 +180,33 @@ def test_fetch_retries_then_lands_one_reply_per_key(spark, tmp_path):
     assert landed.select(F.col("value")[0]["valor_maximo"]).distinct().collect()[0][0] == 5.0
 
 
+def test_fetch_takes_all_pages_and_reports_refusals(spark, tmp_path):
+    # Made-up service: 250 tariffs for key 11, one refusal before key 22 is answered, none at all for key 33.
+    class Paged:
+        def __init__(self):
+            self.busy = True
+
+        def __call__(self, url, timeout):
+            key = url.split("@CNPJ='", 1)[1].split("'&", 1)[0]
+            if key == "33":
+                return 404, "unknown"
+            if key == "22" and self.busy:
+                self.busy = False
+                return 429, ""
+            skip = int(url.partition("&$skip=")[2] or 0)
+            codes = range(skip, min(skip + 100, 250 if key == "11" else 1))
+            return 200, '{"value": [' + ", ".join(f'{{"CodigoServico": "{c:04d}"}}' for c in codes) + "]}"
+
+    raw = spark.createDataFrame([("11",), ("22",), ("33",)], "CNPJ_IF string")
+    failed = str(tmp_path / "failed")
+    landed = fetch_and_land(raw, str(tmp_path / "stage"), transport=Paged(), partitions=1, failed_path=failed, backoff=0)
+    found = {r.cnpj: [i.codigo_servico for i in r.value] for r in landed.collect()}
+    assert found == {"11": [f"{c:04d}" for c in range(250)], "22": ["0000"]}
+    assert [(r.cnpj, r.status) for r in spark.read.parquet(failed).collect()] == [("33", 404)]
+    with pytest.raises(Exception, match="404"):
+        fetch_and_land(raw, str(tmp_path / "again"), transport=Paged(), partitions=1, backoff=0).count()
+
+
 def test_fetch_fails_the_job_on_final_error(spark, tmp_path):
     # Made-up ranking keys: two fetchable, one not.
     raw = spark.createDataFrame([("00000011",), ("11",), ("n/d",)], "CNPJ_IF string")
@@ -146,7 +216,7 @@ def test_fetch_fails_the_job_on_final_error(spark, tmp_path):
 
     with pytest.raises(Exception) as err:
         fetch_and_land(raw, str(tmp_path / "stage"), transport=down, partitions=2).count()
-    assert FetchError.__name__ in str(err.value) or "failed after" in str(err.value)
+    assert FetchError.__name__ in str(err.value) or "failed with" in str(err.value)
 
 
 # --- approximations -----------------------------------------------------------------------

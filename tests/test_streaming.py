@@ -75,7 +75,7 @@ def test_reply_stream_matches_batch_landing(spark, tmp_path):
     landed = landing.read_batches(spark, f"{out}/raw", landing.LANDED_REPLY_SCHEMA)
     assert _multiset(landed) == _multiset(tariff_replies.land_replies(docs))
     bad = landing.read_batches(spark, f"{out}/bad", landing.QUARANTINED_DOC_SCHEMA)
-    assert _multiset(bad) == _multiset(tariff_replies.quarantine_replies(docs))
+    assert _multiset(bad) == _multiset(tariff_replies.quarantine_replies(docs).where("reason = 'invalid_json'"))
 
 
 def test_trusted_and_latest_streams_with_late_older_replies(spark, tmp_path):
