@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -30,7 +32,7 @@ from tarifstar.sources.storage import materialize, new_run_dir
 
 #: Texts with more characters than this are encoded in pieces of at most this size.
 PIECE_CHARS = 32_768
-#: Words that a task remembers, and the longest word that it does.
+#: Words that a worker remembers before it forgets rare ones, and the longest word that it does.
 _REMEMBERED, _WORD_CHARS = 200_000, 40
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 _FIRST_WINDOW = 64
@@ -64,8 +66,10 @@ def join_tokens(text: str, at: int, left: Tokens, right: Tokens, tokenizer: Toke
     margin = max((len(t.content) for t in tokenizer.get_added_tokens_decoder().values()), default=0)
     window = _FIRST_WINDOW + margin
     while True:
-        low = max((i for i in range(len(left[0])) if left[1][i] <= at - window), default=None) if window < at else None
-        high = next((i for i in range(len(right[0])) if right[2][i] >= at + window), None) if window < len(text) - at else None
+        low = bisect_right(left[1], at - window) - 1
+        low = low if low >= 0 else None
+        high = bisect_left(right[2], at + window)
+        high = high if high < len(right[2]) else None
         start = 0 if low is None else left[1][low]
         stop = len(text) if high is None else right[2][high]
         middle = _encoded(tokenizer, text[start:stop], start)
@@ -137,9 +141,15 @@ class _Words:
         return self.known if all(w in self.known for w in new) else self.known | found
 
 
+@cache
+def _words_of_worker(path: str, offsets: bool) -> _Words:
+    """The words known to this Python worker, which runs many tasks in turn."""
+    return _Words(path, offsets)
+
+
 def _encode_texts(path: str, decode: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(path, offsets=False)
+        words = _words_of_worker(path, False)
         for batch in in_slices(batches, 64):
             split = [_WORDS.findall(t or "") for t in batch.column("text").to_pylist()]
             known = words.learn(set(chain.from_iterable(split)))
@@ -158,7 +168,7 @@ def _with_ids(batch: pa.RecordBatch, ids: list[list[int]], decoder: Tokenizer |
 
 def _encode_pieces(path: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(path, offsets=True)
+        words = _words_of_worker(path, True)
         for batch in in_slices(batches, 16):
             out: list[Tokens] = []
             for piece in batch.column("text").to_pylist():
