@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole texts with a given tokenizer file.
 
 Most texts are encoded word by word.  The tokenizer drops white space, so the
-ids of a text are those of its words in turn, and frequent words are encoded
-once per task.
+ids of a text are those of its words in turn, and a word that many texts of a
+task hold is encoded once.
 
 A long text is cut in half, and the halves again, wherever the cuts fall.  The
 pieces are rows of their own, encoded in parallel, and then joined in a tree.
@@ -19,21 +19,22 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarifstar.llm.batches import in_slices
+from tarifstar.llm.batches import in_slices_of_bytes
 from tarifstar.sources.storage import materialize, new_run_dir
 
 #: Texts with more characters than this are encoded in pieces of at most this size.
 PIECE_CHARS = 32_768
-#: Words that a worker remembers before it forgets rare ones, and the longest word that it does.
-_REMEMBERED, _WORD_CHARS = 200_000, 40
+#: UTF-8 bytes of text that a task encodes together; words that occur in it again cost nothing.
+_BYTES_AT_A_TIME = 24_000_000
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 _FIRST_WINDOW = 64
 #: Successive tokens that must agree on each side of a join.
@@ -112,90 +113,83 @@ def join_pieces(pieces: list[str], tokens: list[Tokens], tokenizer: Tokenizer) -
     return tokens[0]
 
 
-class _Words:
-    """Ids of words. When many are known, only those that are seen again stay."""
-
-    def __init__(self, path: str, offsets: bool):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
-        self.tokenizer = load_tokenizer(path)
-        self.offsets, self.known, self.older = offsets, {}, {}
-
-    def learn(self, words: set[str]) -> dict[str, tuple[list[int], list[tuple[int, int]]]]:
-        """Ids and offsets by word, for all the given words at least."""
-        if len(self.known) > _REMEMBERED:
-            self.known, self.older = {}, self.known
-        new = [w for w in words if w not in self.known]
-        if self.older:
-            self.known |= {w: self.older[w] for w in new if w in self.older}
-            new = [w for w in new if w not in self.known]
-        # One call for all of them, as each call costs as much as many words.
-        ids, starts, ends = _encoded(self.tokenizer, " ".join(new))
-        begins = [0, *accumulate(len(w) + 1 for w in new)]
-        cuts = np.searchsorted(starts, begins).tolist()
-        found = {}
-        for word, begin, a, b in zip(new, begins, cuts, cuts[1:]):
-            offsets = [(x - begin, y - begin) for x, y in zip(starts[a:b], ends[a:b])] if self.offsets else None
-            found[word] = (ids[a:b], offsets)
-        self.known |= {w: e for w, e in found.items() if len(w) <= _WORD_CHARS}
-        # Long words are seldom seen again and aren't remembered.
-        return self.known if all(w in self.known for w in new) else self.known | found
+@cache
+def _tokenizer_of_worker(path: str) -> Tokenizer:
+    """Loaded once by each Python worker, which runs many tasks in turn."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
+    return load_tokenizer(path)
 
 
 @cache
-def _words_of_worker(path: str, offsets: bool) -> _Words:
-    """The words known to this Python worker, which runs many tasks in turn."""
-    return _Words(path, offsets)
+def _token_texts(path: str) -> pa.Array:
+    tokenizer = _tokenizer_of_worker(path)
+    return pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
+
+
+def _decoded(path: str, ids: pa.ListArray) -> pa.Array:
+    """The text of each list of ids; without a decoder, that is its tokens with a space between them."""
+    tokenizer = _tokenizer_of_worker(path)
+    if tokenizer.decoder is not None:
+        return pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, _token_texts(path).take(ids.values)), " ")
+
+
+def encode_by_words(texts: pa.Array, tokenizer: Tokenizer, offsets: bool = False) -> list[pa.ListArray]:
+    """Ids of each text, and with ``offsets`` their first characters and ends; each distinct word is encoded once."""
+    texts = pc.fill_null(texts, "")
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.to_pylist()
+    # One call for all words, as each call costs as much as many words.
+    ids, starts, ends = _encoded(tokenizer, " ".join(words))
+    begins = np.array([0, *accumulate(len(w) + 1 for w in words)])
+    cuts = np.searchsorted(starts, begins).astype(np.int32)
+    # For each word of the texts, the places of its tokens among those of the distinct words.
+    tokens = pa.ListArray.from_arrays(cuts, np.arange(len(ids), dtype=np.int32)).take(coded.indices)
+    places = tokens.values.to_numpy()
+    columns = [np.array(ids, np.int32)[places]]
+    if offsets:
+        at = np.zeros(len(tokens), np.int64)
+        at[pc.not_equal(split.flatten(), "").to_numpy(zero_copy_only=False)] = [m.start() for t in texts.to_pylist() for m in _WORDS.finditer(t)]
+        moved = np.repeat(at - begins[coded.indices.to_numpy()], np.diff(tokens.offsets.to_numpy()))
+        columns += [(np.array(x, np.int64)[places] + moved).astype(np.int32) for x in (starts, ends)]
+    # A text's tokens begin where those of its first word do.
+    bounds = tokens.offsets.take(split.offsets)
+    return [pa.ListArray.from_arrays(bounds, c) for c in columns]
 
 
 def _encode_texts(path: str, decode: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words_of_worker(path, False)
-        for batch in in_slices(batches, 64):
-            split = [_WORDS.findall(t or "") for t in batch.column("text").to_pylist()]
-            known = words.learn(set(chain.from_iterable(split)))
-            ids = [list(chain.from_iterable(known[w][0] for w in s)) for s in split]
-            yield _with_ids(batch, ids, words.tokenizer if decode else None)
+        for batch in in_slices_of_bytes(batches, "text", _BYTES_AT_A_TIME):
+            (ids,) = encode_by_words(batch.column("text"), _tokenizer_of_worker(path))
+            yield _with_ids(batch, ids, path, decode)
 
     return run
 
 
-def _with_ids(batch: pa.RecordBatch, ids: list[list[int]], decoder: Tokenizer | None) -> pa.RecordBatch:
-    columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))}
-    if decoder:
-        columns["decoded"] = pa.array(decoder.decode_batch(ids, skip_special_tokens=False), pa.string())
+def _with_ids(batch: pa.RecordBatch, ids: pa.ListArray, path: str, decode: bool) -> pa.RecordBatch:
+    columns = {"doc_id": batch.column("doc_id"), "ids": ids}
+    if decode:
+        columns["decoded"] = _decoded(path, ids)
     return pa.record_batch(columns)
 
 
 def _encode_pieces(path: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words_of_worker(path, True)
-        for batch in in_slices(batches, 16):
-            out: list[Tokens] = []
-            for piece in batch.column("text").to_pylist():
-                places = [(m[0], m.start()) for m in _WORDS.finditer(piece)]
-                known = words.learn({w for w, _ in places})
-                ids, starts, ends = [], [], []
-                for word, at in places:
-                    found, offsets = known[word]
-                    ids += found
-                    starts += [at + a for a, _ in offsets]
-                    ends += [at + b for _, b in offsets]
-                out.append((ids, starts, ends))
-            columns = [pa.array(c, pa.list_(pa.int32())) for c in zip(*out)]
+        for batch in in_slices_of_bytes(batches, "text", _BYTES_AT_A_TIME):
+            columns = encode_by_words(batch.column("text"), _tokenizer_of_worker(path), offsets=True)
             yield pa.record_batch([*batch.columns, *columns], names=[*batch.schema.names, "ids", "starts", "ends"])
 
     return run
 
 
 def _join_text(path: str, decode: bool):
-    loaded: list[Tokenizer] = []
-
     def run(group: pa.Table) -> pa.Table:
-        tokenizer = loaded[0] if loaded else load_tokenizer(path)
-        loaded[:] = [tokenizer]
         rows = group.sort_by("piece").to_pylist()
-        ids = join_pieces([r["text"] for r in rows], [(r["ids"], r["starts"], r["ends"]) for r in rows], tokenizer)[0]
-        return pa.Table.from_batches([_with_ids(group.slice(0, 1).combine_chunks().to_batches()[0], [ids], tokenizer if decode else None)])
+        tokens = [(r["ids"], r["starts"], r["ends"]) for r in rows]
+        ids = join_pieces([r["text"] for r in rows], tokens, _tokenizer_of_worker(path))[0]
+        first = group.slice(0, 1).combine_chunks().to_batches()[0]
+        return pa.Table.from_batches([_with_ids(first, pa.array([ids], pa.list_(pa.int32())), path, decode)])
 
     return run
 
