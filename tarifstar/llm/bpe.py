@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarifstar.llm.batches import in_slices_of_bytes
+from tarifstar.llm.batches import in_slices, in_slices_of_bytes
 from tarifstar.sources.storage import materialize, new_run_dir
 
 #: Texts with more characters than this are encoded in pieces of at most this size.
 PIECE_CHARS = 32_768
 #: UTF-8 bytes of text that a task encodes together; words that occur in it again cost nothing.
-_BYTES_AT_A_TIME = 24_000_000
+_BYTES_AT_A_TIME = 16_000_000
+#: Words in one call of the tokenizer. A call costs as much as many words, and its result is large.
+_WORDS_PER_CALL = 10_000
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 _FIRST_WINDOW = 64
 #: Successive tokens that must agree on each side of a join.
@@ -131,7 +133,21 @@ def _decoded(path: str, ids: pa.ListArray) -> pa.Array:
     tokenizer = _tokenizer_of_worker(path)
     if tokenizer.decoder is not None:
         return pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
-    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, _token_texts(path).take(ids.values)), " ")
+    bounds = pc.subtract(ids.offsets, ids.offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, _token_texts(path).take(ids.flatten())), " ")
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, first characters and ends of all words' tokens as three rows, and the number of each word's tokens."""
+    tokens, numbers = [np.empty((3, 0), np.int32)], [np.empty(0, np.int64)]
+    for i in range(0, len(words), _WORDS_PER_CALL):
+        part = words[i : i + _WORDS_PER_CALL]
+        found = np.array(_encoded(tokenizer, " ".join(part)), np.int32)
+        begins = np.array([0, *accumulate(len(w) + 1 for w in part)])
+        numbers.append(np.diff(np.searchsorted(found[1], begins)))
+        found[1:] -= np.repeat(begins[:-1], numbers[-1]).astype(np.int32)
+        tokens.append(found)
+    return np.concatenate(tokens, axis=1), np.concatenate(numbers)
 
 
 def encode_by_words(texts: pa.Array, tokenizer: Tokenizer, offsets: bool = False) -> list[pa.ListArray]:
@@ -139,20 +155,17 @@ def encode_by_words(texts: pa.Array, tokenizer: Tokenizer, offsets: bool = False
     texts = pc.fill_null(texts, "")
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    words = coded.dictionary.to_pylist()
-    # One call for all words, as each call costs as much as many words.
-    ids, starts, ends = _encoded(tokenizer, " ".join(words))
-    begins = np.array([0, *accumulate(len(w) + 1 for w in words)])
-    cuts = np.searchsorted(starts, begins).astype(np.int32)
+    found, numbers = _encode_words(tokenizer, coded.dictionary.to_pylist())
     # For each word of the texts, the places of its tokens among those of the distinct words.
-    tokens = pa.ListArray.from_arrays(cuts, np.arange(len(ids), dtype=np.int32)).take(coded.indices)
+    cuts = np.concatenate([[0], np.cumsum(numbers)]).astype(np.int32)
+    tokens = pa.ListArray.from_arrays(cuts, np.arange(cuts[-1], dtype=np.int32)).take(coded.indices)
     places = tokens.values.to_numpy()
-    columns = [np.array(ids, np.int32)[places]]
+    columns = [found[0][places]]
     if offsets:
-        at = np.zeros(len(tokens), np.int64)
+        at = np.zeros(len(tokens), np.int32)
         at[pc.not_equal(split.flatten(), "").to_numpy(zero_copy_only=False)] = [m.start() for t in texts.to_pylist() for m in _WORDS.finditer(t)]
-        moved = np.repeat(at - begins[coded.indices.to_numpy()], np.diff(tokens.offsets.to_numpy()))
-        columns += [(np.array(x, np.int64)[places] + moved).astype(np.int32) for x in (starts, ends)]
+        moved = np.repeat(at, np.diff(tokens.offsets.to_numpy()))
+        columns += [found[k][places] + moved for k in (1, 2)]
     # A text's tokens begin where those of its first word do.
     bounds = tokens.offsets.take(split.offsets)
     return [pa.ListArray.from_arrays(bounds, c) for c in columns]
@@ -162,16 +175,15 @@ def _encode_texts(path: str, decode: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices_of_bytes(batches, "text", _BYTES_AT_A_TIME):
             (ids,) = encode_by_words(batch.column("text"), _tokenizer_of_worker(path))
-            yield _with_ids(batch, ids, path, decode)
+            yield from _with_ids(batch.column("doc_id"), ids, path, decode)
 
     return run
 
 
-def _with_ids(batch: pa.RecordBatch, ids: pa.ListArray, path: str, decode: bool) -> pa.RecordBatch:
-    columns = {"doc_id": batch.column("doc_id"), "ids": ids}
-    if decode:
-        columns["decoded"] = _decoded(path, ids)
-    return pa.record_batch(columns)
+def _with_ids(doc_ids: pa.Array, ids: pa.ListArray, path: str, decode: bool) -> Iterator[pa.RecordBatch]:
+    """The result's rows in short batches, as ids and decoded texts are larger than the texts."""
+    for part in in_slices([pa.record_batch({"doc_id": doc_ids, "ids": ids})]):
+        yield part.append_column("decoded", _decoded(path, part.column("ids"))) if decode else part
 
 
 def _encode_pieces(path: str):
@@ -188,8 +200,8 @@ def _join_text(path: str, decode: bool):
         rows = group.sort_by("piece").to_pylist()
         tokens = [(r["ids"], r["starts"], r["ends"]) for r in rows]
         ids = join_pieces([r["text"] for r in rows], tokens, _tokenizer_of_worker(path))[0]
-        first = group.slice(0, 1).combine_chunks().to_batches()[0]
-        return pa.Table.from_batches([_with_ids(first, pa.array([ids], pa.list_(pa.int32())), path, decode)])
+        doc_id = group.column("doc_id").slice(0, 1).combine_chunks()
+        return pa.Table.from_batches(_with_ids(doc_id, pa.array([ids], pa.list_(pa.int32())), path, decode))
 
     return run
 
