@@ -3,15 +3,14 @@
 * :func:`lookup` joins a dimension: broadcast when its (known) row count is
   under a limit, otherwise a shuffle join that splits hot keys.
 * :func:`salted_join` is a shuffle equi-join that spreads hot keys over a
-  grid of tasks.  Per-key row counts are pre-aggregated on both sides; a
-  key with ``L`` left and ``R`` right rows gets ``A = ceil(L / rows_per_task)``
-  left salts and ``B = ceil(R / rows_per_task)`` right salts.  A left row is
-  placed in grid row ``a = hash(row) mod A`` and copied to every column
-  ``b``; a right row is placed in column ``b = hash(row) mod B`` and copied
-  to every grid row ``a``.  Each left row meets each matching right row in
-  exactly one cell, so the result equals the plain join, while one cell
-  holds only ``L/A x R/B`` pairs.  The row hash covers the whole row, so
-  retried tasks place rows identically.
+  grid of tasks.  The grid of a key grows with its pairs, so that no cell has
+  many more than ``pairs_per_task``.  A left row is placed in grid row
+  ``a = hash(row) mod A`` and copied to every column ``b``; a right row is
+  placed in column ``b = hash(row) mod B`` and copied to every grid row ``a``.
+  Each left row meets each matching right row in exactly one cell, so the
+  result equals the plain join.  Equal rows would share a cell: they are
+  joined as one row with a count, and repeated afterwards.  The hash covers
+  the whole row, so retried tasks place rows identically.
 * :func:`replicate_rows` repeats each row ``n`` times without building an
   ``n``-element array in one task or leaving the copies in one partition.
 """
@@ -23,22 +22,44 @@ from pyspark.sql import functions as F
 
 # Rows of one key on one side that a single task should handle before the key is split.
 DEFAULT_ROWS_PER_TASK = 2_000_000
+# Result rows of one key that a single task should make before the key is split.
+DEFAULT_PAIRS_PER_TASK = 20_000_000
+# Equal rows that are joined as one; their number on both sides multiplies.
+MAX_COPIES = 1_000
+# Places over which rows with a null key are spread in a left join.
+NULL_KEY_SALTS = 1 << 20
 # Largest dimension, in estimated bytes, that is broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Copies of one row generated together in replicate_rows.
 DEFAULT_COPY_CHUNK = 10_000
 
 
-def hot_keys(df: DataFrame, keys: list[Column], names: list[str], rows_per_task: int, salts: str) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows and their salt count.
+def _rows_per_key(df: DataFrame, keys: list[Column], names: list[str], count: str) -> DataFrame:
+    return df.groupBy(*[k.alias(n) for k, n in zip(keys, names)]).agg(F.count(F.lit(1)).alias(count))
 
-    The result has at most ``rows(df) / rows_per_task`` rows, which bounds
-    what is broadcast.
+
+def key_grid(left_rows: DataFrame, right_rows: DataFrame, names: list[str], rows_per_task: int, pairs_per_task: int) -> DataFrame:
+    """Keys to split, with ``_a`` grid rows and ``_b`` grid columns, from the rows per key of both sides.
+
+    With at most sqrt(pairs_per_task) rows on one side, only the other is
+    split.  Every key listed has over ``rows_per_task`` rows on a side or over
+    ``pairs_per_task`` pairs, which bounds what is broadcast.
     """
-    counts = df.groupBy(*[k.alias(n) for k, n in zip(keys, names)]).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > rows_per_task).select(
-        *names, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias(salts)
-    )
+    side = pairs_per_task**0.5
+
+    def salts(own: str, other: str) -> Column:
+        by_pairs = F.col(own) * F.least(F.col(other).cast("double"), F.lit(side)) / pairs_per_task
+        return F.ceil(F.greatest(by_pairs, F.col(own) / rows_per_task, F.lit(1.0))).cast("int")
+
+    both = left_rows.join(right_rows, names)
+    return both.select(*names, salts("_lrows", "_rrows").alias("_a"), salts("_rrows", "_lrows").alias("_b")).where("_a > 1 or _b > 1")
+
+
+def _collapse(df: DataFrame, copies: str, part: str) -> DataFrame:
+    """Equal rows as one row with their number; more than MAX_COPIES of them as several such rows."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    parts = counted.withColumn(part, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / MAX_COPIES))))
+    return parts.withColumn(copies, F.least(F.lit(MAX_COPIES).cast("long"), F.col("_n") - F.col(part) * MAX_COPIES)).drop("_n")
 
 
 def salted_join(
@@ -49,43 +70,45 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     left_count_source: DataFrame | None = None,
+    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
 ) -> DataFrame:
     """Equi-join ``left`` and ``right`` on the paired keys, splitting hot keys on both sides.
 
-    Null keys never match, as in SQL equality.  For a left join only the
-    left side is split (right rows of one key must meet a left row once), so
-    it suits many-to-one lookups.  The output has the columns of both sides.
-    ``left_count_source`` is a cheaper frame with the same rows per key as
-    ``left`` (for instance ``left`` before unique-key lookups) to count on.
+    Null keys never match, as in SQL equality; a left join spreads their rows
+    over all tasks.  A left join splits only the left side (right rows of one
+    key must meet a left row once), so it suits many-to-one lookups.  The
+    output has the columns of both sides, which must be of types that can be
+    grouped.  ``left_count_source`` is a cheaper frame with the same rows per
+    key as ``left`` (for instance ``left`` before unique-key lookups) to count on.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     names = [f"_k{i}" for i in range(len(left_keys))]
-    grid = hot_keys(left if left_count_source is None else left_count_source, left_keys, names, rows_per_task, "_a")
-    if how == "inner":
-        grid = grid.join(hot_keys(right, right_keys, names, rows_per_task, "_b"), names, "full")
-    else:
-        grid = grid.withColumn("_b", F.lit(None).cast("int"))
-    # At most rows(left)/rows_per_task + rows(right)/rows_per_task keys: safe to broadcast.
-    grid = F.broadcast(grid.select(*names, F.coalesce("_a", F.lit(1)).alias("_a"), F.coalesce("_b", F.lit(1)).alias("_b")))
+    left_rows = _rows_per_key(left if left_count_source is None else left_count_source, left_keys, names, "_lrows")
+    grid = key_grid(left_rows, _rows_per_key(right, right_keys, names, "_rrows"), names, rows_per_task, pairs_per_task)
+    if how == "left":
+        grid = grid.withColumn("_b", F.lit(1))
+    grid = F.broadcast(grid)
 
     def place(df: DataFrame, keys: list[Column], own: str, other: str, prefix: str) -> DataFrame:
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-        keyed = df.select("*", *[k.alias(n) for k, n in zip(keys, names)]).join(grid, names, "left")
+        rows = _collapse(df.select("*", *[k.alias(prefix + n) for k, n in zip(keys, names)]), prefix + "_n", prefix + "_part")
+        keyed = rows.join(grid, [F.col(prefix + n) == grid[n] for n in names], "left").drop(*names)
+        no_key = F.greatest(*[F.col(prefix + n).isNull() for n in names], F.lit(False))
+        salts = F.when(no_key, NULL_KEY_SALTS).otherwise(F.coalesce(F.col(own), F.lit(1)))
+        row_hash = F.xxhash64(*df.columns, prefix + "_part")
         return keyed.select(
             *df.columns,
-            *[F.col(n).alias(prefix + n) for n in names],
-            F.pmod(row_hash, F.coalesce(F.col(own), F.lit(1)).cast("long")).cast("int").alias(prefix + own),
+            *[prefix + n for n in names],
+            prefix + "_n",
+            F.pmod(row_hash, salts.cast("long")).cast("int").alias(prefix + own),
             F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)).alias(prefix + other),
         )
 
     lk = place(left, left_keys, "_a", "_b", "_l")
     rk = place(right, right_keys, "_b", "_a", "_r")
-    cond = [F.col("_l" + n) == F.col("_r" + n) for n in names]
-    cond += [F.col("_l_a") == F.col("_r_a"), F.col("_l_b") == F.col("_r_b")]
-    joined = lk.join(rk, cond, how)
-    helpers = [p + n for p in ("_l", "_r") for n in names + ["_a", "_b"]]
-    return joined.drop(*helpers)
+    cond = [F.col("_l" + n) == F.col("_r" + n) for n in [*names, "_a", "_b"]]
+    copies = F.col("_l_n") * F.coalesce(F.col("_r_n"), F.lit(1))
+    return lk.join(rk, cond, how).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))).select(*left.columns, *right.columns)
 
 
 def lookup(

@@ -43,6 +43,28 @@ def test_salted_left_join_equals_plain_join(spark):
     assert _rows(salted) == _rows(plain)
 
 
+def test_equal_rows_many_pairs_and_null_keys_are_spread(spark, monkeypatch):
+    from tarifstar.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_COPIES", 10)
+    # 300 x 200 pairs of one key, under the limit of rows; most rows are equal to others.
+    left = spark.createDataFrame([("hot", i % 3) for i in range(300)] + [(None, i) for i in range(500)], "k string, a int")
+    right = spark.createDataFrame([("hot", i % 2) for i in range(200)] + [(None, 1)], "rk string, b int")
+    plain = left.join(right, left["k"] == right["rk"])
+    salted = salted_join(left, right, [F.col("k")], [F.col("rk")], "inner", 1000, pairs_per_task=1000)
+    assert _rows(salted.groupBy(*salted.columns).count()) == _rows(plain.groupBy(*plain.columns).count())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = salted.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 4 and max(r["count"] for r in tasks) < 60_000 / 2
+        one = right.dropDuplicates(["rk"])
+        looked_up = salted_join(left, one.hint("merge"), [F.col("k")], [F.col("rk")], "left", 1000)
+        nulls = looked_up.where("k is null").groupBy(F.spark_partition_id()).count().collect()
+        assert len(nulls) > 4 and sum(r["count"] for r in nulls) == 500
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_lookup_paths_agree(spark):
     left, right = _skewed(spark)
     dim = right.dropDuplicates(["rk"])
