@@ -150,7 +150,9 @@ def _fact_with_tariffs(spark: SparkSession, root: str, tariffs: DataFrame, carry
     run = new_run_dir(spark, "fact")
     complaints = materialize(cleaning.trusted_complaints(raw_complaints(spark, root)), table_path(run, "trusted_complaints"))
     dims = modeling.build_dimensions(complaints, run)
-    return modeling.fact_complaint_index(complaints, tariffs, dims, carry=carry)
+    # Stored once, as the join reads them for its counts and for its rows.
+    needed = tariffs.select("CNPJ", "TIPOVALOR", "VALORMAXIMO", "DATAVIGENCIA", *carry)
+    return modeling.fact_complaint_index(complaints, materialize(needed, table_path(run, "tariffs")), dims, carry=carry)
 
 
 def fact_complaint_index_latest_tariffs(spark: SparkSession, root: str) -> DataFrame:
@@ -212,8 +214,11 @@ SELECT count(*) AS n_rows, count(*) - count(ID_CAT) AS n_null_cat, count(*) - co
 
 def dimension_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Dense, unique ids per dimension and unresolved fact foreign keys (expected 0)."""
-    wh = warehouse_from_root(spark, root)
-    fact = wh.fact
+    run = new_run_dir(spark, "integrity")
+    wh = warehouse_from_root(spark, root, run)
+    # The fact is joined once; its rows are counted per combination of foreign keys.
+    ids = [wh.dimensions[t].spec.id_col for t in DIMENSION_TABLES]
+    used = materialize(wh.fact.groupBy(*ids).agg(F.count(F.lit(1)).alias("_rows")), table_path(run, "foreign_keys"))
     parts = []
     for table in DIMENSION_TABLES:
         d = wh.dimensions[table]
@@ -224,10 +229,10 @@ def dimension_integrity(spark: SparkSession, root: str) -> DataFrame:
             F.min(idc).alias("min_id"),
             F.max(idc).alias("max_id"),
         ).withColumn("dimension", F.lit(table))
-        fk = fact.select(F.col(idc).alias("_id")).where(F.col("_id").isNotNull())
+        fk = used.select(F.col(idc).alias("_id"), "_rows").where(F.col("_id").isNotNull())
         unresolved = (
             fk.join(d.df.select(F.col(idc).alias("_id")), "_id", "left_anti")
-            .agg(F.count(F.lit(1)).alias("n_unresolved"))
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0).cast("bigint")).alias("n_unresolved"))
             .withColumn("dimension", F.lit(table))
         )
         parts.append(stats.join(unresolved, "dimension").select("dimension", "n_members", "n_ids", "min_id", "max_id", "n_unresolved"))
