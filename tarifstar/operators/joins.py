@@ -78,7 +78,7 @@ def salted_join(
     over all tasks.  A left join splits only the left side (right rows of one
     key must meet a left row once), so it suits many-to-one lookups.  The
     output has the columns of both sides, which must be of types that can be
-    grouped.  ``left_count_source`` is a cheaper frame with the same rows per
+    grouped; as in any grouping, -0.0 becomes 0.0.  ``left_count_source`` is a cheaper frame with the same rows per
     key as ``left`` (for instance ``left`` before unique-key lookups) to count on.
     """
     if how not in ("inner", "left"):
