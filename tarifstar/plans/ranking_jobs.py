@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarifstar.functions.numbers import LENIENT_NUMBER_PATTERN, lenient_integer_sql
-from tarifstar.operators import cleaning, latest, profiling, ranking, tariffs
+from tarifstar.operators import cleaning, latest, profiling, ranking, recovery, tariffs
 from tarifstar.operators.components import identity_clusters
 from tarifstar.plans import sqlparts as S
 from tarifstar.schema import COUNT_COLUMNS
@@ -311,3 +311,47 @@ SELECT CNPJ_IF, name, CAST(floor(f / 4) AS INTEGER) AS first_year, CAST(f % 4 +
        CAST(floor(l / 4) AS INTEGER) AS last_year, CAST(l % 4 + 1 AS INTEGER) AS last_quarter, n_quarters, n_rows
 FROM s""",
 )
+
+
+def recover_institution_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Registry root of each distinct (key, name) of the raw ranking, from the key or else from the name."""
+    return recovery.recover_keys(_raw(spark, root))
+
+
+_WHITE = "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '"
+
+RECOVER_INSTITUTION_KEYS_SQL = f"""
+WITH k AS (
+  SELECT CNPJ_IF, INSTITUIO_FINANCEIRA, translate(CNPJ_IF, {_WHITE} || './-', '') AS t,
+         nullif(trim(upper(INSTITUIO_FINANCEIRA), {_WHITE}), '') AS name
+  FROM complaint_ranking_raw
+),
+r AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{{1,8}}') THEN lpad(t, 8, '0')
+                 WHEN regexp_full_match(t, '[0-9]{{14}}') THEN substr(t, 1, 8) END AS own FROM k
+),
+n AS (SELECT name, min(own) AS by_name FROM r WHERE own IS NOT NULL AND name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT own) = 1)
+SELECT CNPJ_IF, INSTITUIO_FINANCEIRA, coalesce(own, by_name) AS root,
+       CASE WHEN own IS NOT NULL THEN 'key' WHEN by_name IS NOT NULL THEN 'name' END AS method, count(*) AS n_rows
+FROM r LEFT JOIN n ON r.name = n.name GROUP BY ALL"""
+
+
+def restore_misread_names(spark: SparkSession, root: str) -> DataFrame:
+    """Institution names that lost characters to a wrong encoding, with the intact name that fits."""
+    return recovery.restore_names(_raw(spark, root))
+
+
+RESTORE_MISREAD_NAMES_SQL = """
+WITH names AS (
+  SELECT upper(INSTITUIO_FINANCEIRA) AS name, count(*) AS n_rows FROM complaint_ranking_raw
+  WHERE INSTITUIO_FINANCEIRA IS NOT NULL GROUP BY 1
+),
+d AS (SELECT * FROM names WHERE contains(name, chr(65533))),
+places AS (SELECT d.name AS damaged, u.name AS fit, unnest(range(1, length(d.name) + 1)) AS i
+           FROM d JOIN names u ON length(u.name) = length(d.name) AND NOT contains(u.name, chr(65533))),
+fits AS (
+  SELECT damaged, fit FROM places GROUP BY 1, 2
+  HAVING bool_and(CASE WHEN substr(damaged, i, 1) = chr(65533) THEN unicode(substr(fit, i, 1)) > 127 ELSE substr(damaged, i, 1) = substr(fit, i, 1) END)
+)
+SELECT d.name AS damaged, CASE WHEN count(fit) = 1 THEN min(fit) END AS restored, count(fit) AS n_candidates, any_value(d.n_rows) AS n_rows
+FROM d LEFT JOIN fits ON fits.damaged = d.name GROUP BY 1"""

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarifstar.plans import merges
+from tarifstar.plans import sqlparts as S
 from tarifstar.plans.landing_jobs import LAND_TARIFF_JSON_SQL as _LAND_SQL
 from tarifstar.plans.tariff_jobs import STREAM_LATEST_TARIFFS_SQL as _LATEST_SQL
 from tarifstar.plans.warehouse_jobs import TRUSTED_TARIFFS_SQL as _TRUSTED_SQL
-from tarifstar.schema import RAW_COMPLAINT_COLUMNS, RAW_COMPLAINT_SCHEMA
+from tarifstar.schema import COUNT_COLUMNS, RAW_COMPLAINT_COLUMNS, RAW_COMPLAINT_SCHEMA
 from tarifstar.sources.storage import new_run_dir, table_path
-from tarifstar.streaming import landing
+from tarifstar.streaming import fact, landing
 
 
 def stream_land_ranking_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -63,3 +64,22 @@ def stream_latest_tariffs(spark: SparkSession, root: str) -> DataFrame:
 
 
 STREAM_LATEST_TARIFFS_SQL = _LATEST_SQL
+
+
+def stream_fact_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """The complaint fact with member texts, kept current by a stream over raw complaints and replies."""
+    run = new_run_dir(spark, "stream-fact")
+    q = fact.complaint_fact_stream(
+        spark, table_path(root, "complaint_ranking_raw"), table_path(root, "tariff_envelopes"), run, f"{run}/checkpoint"
+    )
+    q.awaitTermination()
+    return landing.read_batches(spark, f"{run}/fact", fact.MEMBER_FACT_SCHEMA)
+
+
+STREAM_FACT_COMPLAINTS_SQL = S.with_ctes(
+    S.TRUSTED_COMPLAINTS_CTE, S.ITEMS_CTE, S.TRUSTED_TARIFFS_CTE,
+    body=f"""
+SELECT ANO, TRIMESTRE, upper(CATEGORIA) AS CATEGORIA, upper(TIPO) AS TIPO, upper(INSTITUIO_FINANCEIRA) AS INSTITUIO_FINANCEIRA,
+       CNPJ_IF, upper(NDICE) AS INDICE, {", ".join(COUNT_COLUMNS)}, VALORMAXIMO, DATAVIGENCIA
+FROM trusted_complaints JOIN trusted_tariffs ON CNPJ_IF = CNPJ WHERE trim(upper(TIPOVALOR)) = 'REAL'""",
+)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tarifstar.functions.numbers import lenient_integer_sql
 from tarifstar.functions.requests import request_url, stage_label
-from tarifstar.operators import latest, tariffs
+from tarifstar.operators import history, latest, tariffs
 from tarifstar.plans import merges
 from tarifstar.plans import sqlparts as S
+from tarifstar.schema import TRUSTED_TARIFF_COLUMNS
 from tarifstar.sources import staging, tariff_replies, tariff_service
 from tarifstar.sources.storage import materialize, new_run_dir, read_table
 
@@ -207,6 +208,31 @@ WHERE c.valor_maximo IS DISTINCT FROM o.valor_maximo OR c.data_vigencia IS DISTI
 )
 
 
+def tariff_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity periods of every tariff: since when and until when the fetches showed it unchanged."""
+    return history.price_history(_env(spark, root))
+
+
+TARIFF_PRICE_HISTORY_SQL = S.with_ctes(
+    S.ITEMS_CTE,
+    """
+fetches AS (
+  SELECT cnpj, fetched_at, row_number() OVER w AS seq, lead(fetched_at) OVER w AS following
+  FROM (SELECT DISTINCT cnpj, fetched_at FROM tariff_envelopes WHERE value IS NOT NULL) WINDOW w AS (PARTITION BY cnpj ORDER BY fetched_at)
+)""",
+    f"seen AS (SELECT DISTINCT * FROM ({S.TRUSTED_TARIFF_SELECT}, fetched_at FROM items))",
+    f"""
+runs AS (
+  SELECT s.*, f.following, f.seq - row_number() OVER (PARTITION BY {", ".join(f"s.{c}" for c in TRUSTED_TARIFF_COLUMNS)} ORDER BY f.seq) AS run
+  FROM seen s JOIN fetches f ON s.CNPJ = f.cnpj AND s.fetched_at = f.fetched_at
+)""",
+    body=f"""
+SELECT {", ".join(TRUSTED_TARIFF_COLUMNS)}, min(fetched_at) AS valid_from,
+       CASE WHEN count(following) = count(*) THEN max(following) END AS valid_to, count(*) AS n_fetches
+FROM runs GROUP BY {", ".join(TRUSTED_TARIFF_COLUMNS)}, run""",
+)
+
+
 def duplicate_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Repeated fetches per key and how many distinct contents they returned."""
     return tariffs.duplicate_envelopes(_env(spark, root))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarifstar.operators import cleaning, latest, modeling
 from tarifstar.operators.joins import replicate_rows
-from tarifstar.plans import publishing
+from tarifstar.plans import incremental, publishing
 from tarifstar.plans import sqlparts as S
 from tarifstar.plans.warehouse import (
     fact_null_foreign_keys,
@@ -30,13 +30,14 @@ from tarifstar.schema import (
     ENVELOPE_COLUMNS,
     ENVELOPE_SCHEMA,
     FACT_COLUMNS,
+    FACT_TABLE,
     RAW_COMPLAINT_COLUMNS,
     RAW_COMPLAINT_SCHEMA,
     TRUSTED_COMPLAINT_COLUMNS,
     TRUSTED_TARIFF_COLUMNS,
 )
 from tarifstar.sources import catalog, relational
-from tarifstar.sources.storage import materialize, new_run_dir, read_table, table_path
+from tarifstar.sources.storage import materialize, new_run_dir, read_table, sql_over_views, table_path
 from tarifstar.streaming import landing
 
 
@@ -417,3 +418,36 @@ LEFT JOIN dm_tipo dt ON upper(c.TIPO) = dt.TIPO
 LEFT JOIN dm_indice dx ON upper(c.NDICE) = dx.INDICE
 LEFT JOIN dm_instituicao di ON upper(c.INSTITUIO_FINANCEIRA) = di.INSTITUIO_FINANCEIRA AND c.CNPJ_IF = di.CNPJ_IF""",
 )
+
+
+# --- reports and additions over a stored warehouse ---------------------------------
+
+
+#: The dashboard's overview of fees by year, category and institution type.
+FEES_OVERVIEW = """
+SELECT f.ANO, c.CATEGORIA, t.TIPO, count(DISTINCT f.ID_INST) AS n_institutions,
+       min(f.VALORMAXIMO) AS min_fee, max(f.VALORMAXIMO) AS max_fee, max(f.DATAVIGENCIA) AS newest_tariff
+FROM FT_INDICE_RECLAMACAO f
+LEFT JOIN DM_CATEGORIA c ON f.ID_CAT = c.ID_CAT
+LEFT JOIN DM_TIPO t ON f.ID_IP = t.ID_IP
+GROUP BY f.ANO, c.CATEGORIA, t.TIPO"""
+
+
+def warehouse_sql_report(spark: SparkSession, root: str, statement: str = FEES_OVERVIEW) -> DataFrame:
+    """Result of an SQL statement that may name all seven warehouse tables."""
+    complaints, tariffs = trusted_complaints(spark, root), trusted_tariffs(spark, root)
+    return sql_over_views(spark, statement, **write_warehouse(complaints, tariffs, new_run_dir(spark, "report")))
+
+
+WAREHOUSE_SQL_REPORT_SQL = S.with_ctes(
+    S.TRUSTED_COMPLAINTS_CTE, S.ITEMS_CTE, S.TRUSTED_TARIFFS_CTE, S.DIMENSIONS_CTE,
+    "FT_INDICE_RECLAMACAO AS (" + S.fact_select("trusted_tariffs") + ")", body=FEES_OVERVIEW,
+)
+
+
+def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after arriving files were added to an existing warehouse, whose ids stay as they are."""
+    path = new_run_dir(spark, "incremental")
+    incremental.start_warehouse(trusted_complaints(spark, root), trusted_tariffs(spark, root), path)
+    incremental.apply_arrivals(spark, path, read_table(spark, root, "ranking_csv_lines"), read_table(spark, root, "tariff_json_docs"))
+    return incremental.read_warehouse_table(spark, path, FACT_TABLE).select(*FACT_COLUMNS)

@@ -73,7 +73,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(source_path(path))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("_batch", F.lit(batch_id))
         .write.mode("overwrite")
@@ -125,14 +125,14 @@ def route_ranking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st
     text = strip_cr("line")
     lines = batch.select("file_name", "line_no", text.alias("text")).where((F.col("line_no") == 1) | (F.col("text") != ""))
     lines = lines.withColumn("n_fields", F.size(split_fields(F.col("text"))))
-    _write_batch(lines.where(F.col("line_no") == 1).select("file_name", F.col("n_fields").alias("expected_fields")), f"{state}/headers", batch_id)
+    write_batch(lines.where(F.col("line_no") == 1).select("file_name", F.col("n_fields").alias("expected_fields")), f"{state}/headers", batch_id)
     headers = read_batches(spark, f"{state}/headers", T.StructType(_HEADER_STATE.fields + [T.StructField("_batch", T.LongType())]))
     headers = headers.where(F.col("_batch") <= batch_id).select(F.col("file_name").alias("_hf"), "expected_fields")
     waiting = _read_partition(spark, f"{state}/pending", batch_id - 1, _LINE_STATE)
     data = lines.where(F.col("line_no") > 1).unionByName(waiting)
     matched = salted_join(data, headers, [F.col("file_name")], [F.col("_hf")], "inner").drop("_hf")
     still_waiting = data.join(headers.select(F.col("_hf").alias("file_name")).distinct(), "file_name", "left_anti")
-    _write_batch(still_waiting, f"{state}/pending", batch_id)
+    write_batch(still_waiting, f"{state}/pending", batch_id)
     return matched
 
 
@@ -154,9 +154,9 @@ def land_ranking_stream(
         rows = ready.select(split_fields(F.col("text")).alias("_f")).select(
             *[field_value(F.col("_f"), i).alias(n) for i, n in enumerate(names)]
         )
-        _write_batch(rows, raw_path, batch_id)
+        write_batch(rows, raw_path, batch_id)
         bad = ready.where(F.col("n_fields") != F.col("expected_fields")).select("file_name", "line_no", "n_fields", "expected_fields")
-        _write_batch(bad, quarantine_path, batch_id)
+        write_batch(bad, quarantine_path, batch_id)
         ready.unpersist()
         batch.unpersist()
 
@@ -174,9 +174,9 @@ def land_reply_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _write_batch(tariff_replies.land_replies(batch), raw_path, batch_id)
+        write_batch(tariff_replies.land_replies(batch), raw_path, batch_id)
         invalid = tariff_replies.quarantine_replies(batch).where(F.col("reason") == "invalid_json")
-        _write_batch(invalid, quarantine_path, batch_id)
+        write_batch(invalid, quarantine_path, batch_id)
         batch.unpersist()
 
     return docs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -40,6 +40,11 @@ PAIRS = {
     "fee_vs_complaints": (ranking_jobs.fee_vs_complaints, ranking_jobs.FEE_VS_COMPLAINTS_SQL),
     "complaint_index_check": (ranking_jobs.complaint_index_check, ranking_jobs.COMPLAINT_INDEX_CHECK_SQL),
     "institution_name_history": (ranking_jobs.institution_name_history, ranking_jobs.INSTITUTION_NAME_HISTORY_SQL),
+    "recover_institution_keys": (ranking_jobs.recover_institution_keys, ranking_jobs.RECOVER_INSTITUTION_KEYS_SQL),
+    "restore_misread_names": (ranking_jobs.restore_misread_names, ranking_jobs.RESTORE_MISREAD_NAMES_SQL),
+    "tariff_price_history": (tariff_jobs.tariff_price_history, tariff_jobs.TARIFF_PRICE_HISTORY_SQL),
+    "warehouse_sql_report": (warehouse_jobs.warehouse_sql_report, warehouse_jobs.WAREHOUSE_SQL_REPORT_SQL),
+    "stream_fact_complaints": (stream_jobs.stream_fact_complaints, stream_jobs.STREAM_FACT_COMPLAINTS_SQL),
     "latest_envelope_per_key": (tariff_jobs.latest_envelope_per_key, tariff_jobs.LATEST_ENVELOPE_PER_KEY_SQL),
     "trusted_tariffs_latest": (tariff_jobs.trusted_tariffs_latest, tariff_jobs.TRUSTED_TARIFFS_LATEST_SQL),
     "max_fee_by_service": (tariff_jobs.max_fee_by_service, tariff_jobs.MAX_FEE_BY_SERVICE_SQL),
