@@ -23,7 +23,7 @@ from tarifstar.operators import cleaning, modeling
 from tarifstar.operators.joins import salted_join
 from tarifstar.plans.incremental import added_fact_rows
 from tarifstar.schema import COUNT_COLUMNS, ENVELOPE_SCHEMA, RAW_COMPLAINT_SCHEMA, TRUSTED_COMPLAINT_COLUMNS
-from tarifstar.streaming.landing import file_stream, read_batches, write_batch
+from tarifstar.streaming.landing import file_stream, read_batches, trigger, write_batch
 
 _TEXT = T.StringType()
 _COUNTS = [T.StructField(c, T.LongType()) for c in COUNT_COLUMNS]
@@ -76,12 +76,11 @@ def complaint_fact_stream(
         new_tariffs = cleaning.trusted_tariffs(batch.where("t is not null").select("t.*"))
         write_batch(new_complaints, f"{out}/complaints", batch_id)
         write_batch(modeling.currency_tariffs(new_tariffs), f"{out}/fees", batch_id)
-        old_c, all_c = (_earlier(session, f"{out}/complaints", _COMPLAINTS, n) for n in (batch_id, batch_id + 1))
-        old_t, all_t = (_earlier(session, f"{out}/fees", _FEES, n) for n in (batch_id, batch_id + 1))
+        old_c = _earlier(session, f"{out}/complaints", _COMPLAINTS, batch_id)
+        all_t = _earlier(session, f"{out}/fees", _FEES, batch_id + 1)
         new_c = read_batches(session, f"{out}/complaints/_batch={batch_id}", _COMPLAINTS)
         new_t = read_batches(session, f"{out}/fees/_batch={batch_id}", _FEES)
         write_batch(added_fact_rows(old_c, new_c, all_t, new_t, fact_with_members), f"{out}/fact", batch_id)
 
-    trigger = {"processingTime": "0 seconds"} if keep_running else {"availableNow": True}
     stream = ranking.unionByName(replies).writeStream.foreachBatch(write)
-    return stream.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return stream.option("checkpointLocation", checkpoint).trigger(**trigger(keep_running)).start()

@@ -10,6 +10,8 @@ repeats input:
 * the plain file sink commits batches through its metadata log;
 * the latest-tariff upsert is idempotent, so replaying a batch is harmless.
 
+A stream stops once it has caught up, or goes on with ``keep_running``.
+
 Ranking lines need a file's header before its rows may land (the header's
 field count decides which rows are quarantined).  The headers seen so far
 and the data lines still waiting for theirs are kept as tables beside the
@@ -73,6 +75,11 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(source_path(path))
 
 
+def trigger(keep_running: bool) -> dict:
+    """When to start micro-batches: for all input as it arrives, or only until the stream has caught up."""
+    return {"processingTime": "0 seconds"} if keep_running else {"availableNow": True}
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("_batch", F.lit(batch_id))
@@ -137,7 +144,7 @@ def route_ranking_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st
 
 
 def land_ranking_stream(
-    spark: SparkSession, source: str, raw_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, raw_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None, keep_running: bool = False
 ) -> StreamingQuery:
     """Start landing arriving ranking lines into the raw table (append) and quarantine malformed lines.
 
@@ -160,14 +167,14 @@ def land_ranking_stream(
         ready.unpersist()
         batch.unpersist()
 
-    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger(keep_running)).start()
 
 
 # --- tariff reply documents --------------------------------------------------------------
 
 
 def land_reply_stream(
-    spark: SparkSession, source: str, raw_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, raw_path: str, quarantine_path: str, checkpoint: str, max_files: int | None = None, keep_running: bool = False
 ) -> StreamingQuery:
     """Start landing arriving reply documents as raw envelopes and quarantining invalid ones."""
     docs = file_stream(spark, source, DOC_SCHEMA, max_files)
@@ -179,14 +186,14 @@ def land_reply_stream(
         write_batch(invalid, quarantine_path, batch_id)
         batch.unpersist()
 
-    return docs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return docs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger(keep_running)).start()
 
 
 # --- trusted and latest tariffs ---------------------------------------------------------------
 
 
 def trusted_tariff_stream(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files: int | None = None, keep_running: bool = False
 ) -> StreamingQuery:
     """Start flattening arriving envelopes into typed tariff rows (file sink, exactly once)."""
     rows = trusted_tariffs(file_stream(spark, source, ENVELOPE_SCHEMA, max_files))
@@ -194,13 +201,13 @@ def trusted_tariff_stream(
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**trigger(keep_running))
         .start(out_path)
     )
 
 
 def latest_tariff_stream(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files: int | None = None, keep_running: bool = False
 ) -> StreamingQuery:
     """Start upserting arriving envelopes into the latest-tariff table; late, older replies never win."""
     envelopes = file_stream(spark, source, ENVELOPE_SCHEMA, max_files)
@@ -208,4 +215,4 @@ def latest_tariff_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         merges.upsert_latest_items(batch.sparkSession, table_path, batch)
 
-    return envelopes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return envelopes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger(keep_running)).start()

@@ -97,3 +97,24 @@ def test_trusted_and_latest_streams_with_late_older_replies(spark, tmp_path):
     want = latest.typed_latest_items(latest.latest_items(env))
     assert _multiset(got) == _multiset(want)
     assert got.groupBy("CNPJ", "CODIGOSERVICO").count().where(F.col("count") > 1).count() == 0
+
+
+def test_fact_stream_keeps_running_and_pairs_late_tariffs(spark, tmp_path, small_dir):
+    """Tariffs that arrive after their complaints, while the stream runs, give the whole fact."""
+    from tarifstar.plans.stream_jobs import stream_fact_complaints
+    from tarifstar.streaming.fact import MEMBER_FACT_SCHEMA, complaint_fact_stream
+
+    complaints, replies, out = (str(tmp_path / n) for n in ["complaints", "replies", "out"])
+    spark.read.parquet(f"{small_dir}/tariff_envelopes.parquet").limit(0).write.parquet(replies)
+    spark.read.parquet(f"{small_dir}/complaint_ranking_raw.parquet").repartition(2).write.parquet(complaints)
+    q = complaint_fact_stream(spark, complaints, replies, out, f"{out}/checkpoint", keep_running=True, max_files=1)
+    try:
+        q.processAllAvailable()
+        assert landing.read_batches(spark, f"{out}/fact", MEMBER_FACT_SCHEMA).isEmpty()
+        spark.read.parquet(f"{small_dir}/tariff_envelopes.parquet").repartition(2).write.mode("append").parquet(replies)
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    got, want = landing.read_batches(spark, f"{out}/fact", MEMBER_FACT_SCHEMA), stream_fact_complaints(spark, small_dir)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
