@@ -20,6 +20,8 @@ from tarifstar.llm.near_duplicates import near_duplicates
 from tarifstar.llm.personal_data import learn_patterns, redact_personal_data
 from tarifstar.sources.storage import materialize, new_run_dir, read_table
 
+#: Columns that order the documents from the mix on.
+MIX_ORDER = ["mix_slot", "mix_place"]
 #: Certainty below which a text counts as being in no known language.
 MIN_LANGUAGE_SCORE = 0.2
 
@@ -42,13 +44,15 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of the mix: sorted within and across the files that are written."""
-    return mix(docs).orderBy("mix_slot", "mix_place").select(docs.columns)
+    """All documents with their place in the mix, sorted by it within and across the files that are written."""
+    return mix(docs).orderBy(MIX_ORDER).select(*docs.columns, *MIX_ORDER)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
-    return encode(docs, tokenizer_file(), decode=True)
+    """Token ids of each document and the text that they decode to, with and in the order of the mix."""
+    encoded = encode(docs, tokenizer_file(), decode=True, carried=MIX_ORDER)
+    # Stored first, as a sort reads its input twice.
+    return materialize(encoded, f"{new_run_dir(spark, 'encoded')}/texts").orderBy(MIX_ORDER)
 
 
 STAGES = [

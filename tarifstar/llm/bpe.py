@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import accumulate
 
@@ -171,18 +171,18 @@ def encode_by_words(texts: pa.Array, tokenizer: Tokenizer, offsets: bool = False
     return [pa.ListArray.from_arrays(bounds, c) for c in columns]
 
 
-def _encode_texts(path: str, decode: bool):
+def _encode_texts(path: str, decode: bool, keep: list[str]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices_of_bytes(batches, "text", _BYTES_AT_A_TIME):
             (ids,) = encode_by_words(batch.column("text"), _tokenizer_of_worker(path))
-            yield from _with_ids(batch.column("doc_id"), ids, path, decode)
+            yield from _with_ids(batch.select(keep), ids, path, decode)
 
     return run
 
 
-def _with_ids(doc_ids: pa.Array, ids: pa.ListArray, path: str, decode: bool) -> Iterator[pa.RecordBatch]:
+def _with_ids(kept: pa.RecordBatch, ids: pa.ListArray, path: str, decode: bool) -> Iterator[pa.RecordBatch]:
     """The result's rows in short batches, as ids and decoded texts are larger than the texts."""
-    for part in in_slices([pa.record_batch({"doc_id": doc_ids, "ids": ids})]):
+    for part in in_slices([kept.append_column("ids", ids)]):
         yield part.append_column("decoded", _decoded(path, part.column("ids"))) if decode else part
 
 
@@ -195,30 +195,35 @@ def _encode_pieces(path: str):
     return run
 
 
-def _join_text(path: str, decode: bool):
+def _join_text(path: str, decode: bool, keep: list[str]):
     def run(group: pa.Table) -> pa.Table:
         rows = group.sort_by("piece").to_pylist()
         tokens = [(r["ids"], r["starts"], r["ends"]) for r in rows]
         ids = join_pieces([r["text"] for r in rows], tokens, _tokenizer_of_worker(path))[0]
-        doc_id = group.column("doc_id").slice(0, 1).combine_chunks()
-        return pa.Table.from_batches(_with_ids(doc_id, pa.array([ids], pa.list_(pa.int32())), path, decode))
+        kept = group.select(keep).slice(0, 1).combine_chunks().to_batches()[0]
+        return pa.Table.from_batches(_with_ids(kept, pa.array([ids], pa.list_(pa.int32())), path, decode))
 
     return run
 
 
-def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False, piece_chars: int = PIECE_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, decode: bool = False, piece_chars: int = PIECE_CHARS, carried: Sequence[str] = ()
+) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and ids, and with ``decode`` the text that they decode to.
 
     The ids are those that the tokenizer gives for the whole text without
     adding special tokens.  A null text counts as empty and has no ids.  Rows
     are independent of each other, so null or repeated doc_ids are kept as they
-    are.  Other columns are ignored.  ``tokenizer_file`` must be readable on
-    every executor.
+    are.  The columns named in ``carried`` follow doc_id unchanged, and others are
+    ignored.  The result is in no particular order.  ``tokenizer_file`` must be
+    readable on every executor.
     """
-    schema = "doc_id bigint, ids array<int>" + ", decoded string" * decode
+    keep = ["doc_id", *carried]
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(keep).schema)
+    schema = f"{kept}, ids array<int>" + ", decoded string" * decode
     size = F.length("text")
-    texts = docs.select("doc_id", "text")
-    short = texts.where(size.isNull() | (size <= piece_chars)).mapInArrow(_encode_texts(tokenizer_file, decode), schema)
+    texts = docs.select(*keep, "text")
+    short = texts.where(size.isNull() | (size <= piece_chars)).mapInArrow(_encode_texts(tokenizer_file, decode, keep), schema)
     long_ = texts.where(size > piece_chars).withColumn("row", F.monotonically_increasing_id())
     long_ = materialize(long_, f"{new_run_dir(docs.sparkSession, 'long-texts')}/texts")
     # Halved until no piece is too long.
@@ -226,8 +231,8 @@ def encode(docs: DataFrame, tokenizer_file: str, decode: bool = False, piece_cha
     cut = long_.withColumn("step", F.ceil(F.length("text") / parts).cast("int")).withColumn(
         "piece", F.explode(F.sequence(F.lit(0), F.ceil(F.length("text") / F.col("step")).cast("int") - 1))
     )
-    pieces = cut.select("row", "piece", "doc_id", F.substring("text", F.col("piece") * F.col("step") + 1, F.col("step")).alias("text"))
+    pieces = cut.select("row", "piece", *keep, F.substring("text", F.col("piece") * F.col("step") + 1, F.col("step")).alias("text"))
     tokens = pieces.repartition("row", "piece").mapInArrow(
-        _encode_pieces(tokenizer_file), "row bigint, piece int, doc_id bigint, text string, ids array<int>, starts array<int>, ends array<int>"
+        _encode_pieces(tokenizer_file), f"row bigint, piece int, {kept}, text string, ids array<int>, starts array<int>, ends array<int>"
     )
-    return short.unionByName(tokens.groupBy("row").applyInArrow(_join_text(tokenizer_file, decode), schema))
+    return short.unionByName(tokens.groupBy("row").applyInArrow(_join_text(tokenizer_file, decode, keep), schema))

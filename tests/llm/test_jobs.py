@@ -61,8 +61,23 @@ def test_pipeline(spark, scale, request):
         before = docs.count()
         docs = stage(spark, docs, folder).cache()
         assert 0.5 * before < docs.count() <= before, name
+        columns = columns + ["mix_slot", "mix_place"] if name == "source_mix" else columns
         assert name == "token_ids" or docs.columns == columns
-    assert docs.columns == ["doc_id", "ids", "decoded"]
+    assert docs.columns == ["doc_id", "mix_slot", "mix_place", "ids", "decoded"]
     empty = read_table(spark, folder, "documents").limit(0)
     for name, stage in corpus_pipeline.STAGES:
-        assert stage(spark, empty, folder).count() == 0
+        empty = stage(spark, empty, folder)
+        assert empty.count() == 0
+
+
+def test_pipeline_result_is_in_the_order_of_the_mix(spark, scratch):
+    rows = [(i, f"text {i} " * (9000 if i % 50 == 7 else 1 + i % 9), "en", f"s{i % 3}", 1, "") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, blocks string")
+    mixed = corpus_pipeline.interleave_sources(spark, docs, "")
+    mixed.write.option("maxRecordsPerFile", 30).parquet(f"{scratch}/mixed")
+    stored = spark.read.parquet(f"{scratch}/mixed")
+    order = [r.doc_id for r in sorted(stored.collect(), key=lambda r: (r.mix_slot, r.mix_place))]
+    corpus_pipeline.encode_texts(spark, stored, "").write.parquet(f"{scratch}/encoded")
+    result = spark.read.parquet(f"{scratch}/encoded").select("*", "_metadata.file_name", "_metadata.row_index").collect()
+    assert [r.doc_id for r in sorted(result, key=lambda r: (r.file_name, r.row_index))] == order
+    assert [r.doc_id for r in sorted(result, key=lambda r: (r.mix_slot, r.mix_place))] == order
