@@ -20,6 +20,8 @@ from tarifstar.llm.near_duplicates import near_duplicates
 from tarifstar.llm.personal_data import learn_patterns, redact_personal_data
 from tarifstar.sources.storage import materialize, new_run_dir, read_table
 
+#: Jaccard similarity of five-word shingles from which documents are near copies.
+NEAR_COPY_PERCENT = 80
 #: Columns that order the documents from the mix on.
 MIX_ORDER = ["mix_slot", "mix_place"]
 #: Certainty below which a text counts as being in no known language.
@@ -33,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least doc_id of each group of near copies, once if its row is repeated."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    kept = near_duplicates(docs, threshold_percent=NEAR_COPY_PERCENT).where("kept and doc_id is not null").select("doc_id").distinct()
     chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return chosen.unionByName(docs.where("doc_id is null"))
 

@@ -81,3 +81,13 @@ def test_pipeline_result_is_in_the_order_of_the_mix(spark, scratch):
     result = spark.read.parquet(f"{scratch}/encoded").select("*", "_metadata.file_name", "_metadata.row_index").collect()
     assert [r.doc_id for r in sorted(result, key=lambda r: (r.file_name, r.row_index))] == order
     assert [r.doc_id for r in sorted(result, key=lambda r: (r.mix_slot, r.mix_place))] == order
+
+
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles of five words
+    # Ten new words at the end leave 90 of 110 shingles in common (0.82), twenty leave 80 of 120 (0.67).
+    texts = [words, words[:94] + [f"x{i}" for i in range(10)], words[:84] + [f"y{i}" for i in range(20)]]
+    rows = [(i, " ".join(t), "en", "s", 1, "") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, blocks string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
