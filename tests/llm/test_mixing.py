@@ -61,3 +61,15 @@ def test_mix_keeps_rows_and_follows_weights(spark):
     first = Counter(r.source for r in got if r.mix_slot < 60)
     assert abs(first["small"] - 150) <= 20 and abs(first["big"] - 450) <= 20
     assert mix(df.limit(0)).collect() == []
+
+
+def test_every_source_has_a_weight(spark):
+    sizes = spark.createDataFrame([("big", 1000), ("small", 100), ("", 1), ("x", 1)], "_source string, rows bigint")
+    assert {r["_source"]: r.weight for r in target_weights(sizes, evenness=1).collect()} == {"big": 1000, "small": 100, "": 1, "x": 1}
+    assert {r["_source"]: r.weight for r in target_weights(sizes, {"big": 3, "small": 1}).collect()} == {"big": 3, "small": 1, "": 0.5, "x": 0.5}
+
+
+def test_many_equal_sources_are_all_mixed(spark):
+    rows = [(i, f"text {i}", "en", f"site{i % 600}", 1, "") for i in range(3000)]
+    got = mix(spark.createDataFrame(rows, SCHEMA), block_rows=1).collect()
+    assert len({r.source for r in got if r.mix_slot < 600}) == 600
