@@ -8,8 +8,8 @@ turns: a pattern is as good as the identifiers after it, and an identifier that
 is no seed as good as the patterns before it.  What follows a pattern of high
 confidence then counts as personal data of the pattern's kind.
 
-A pattern must precede a fixed share of all seeds, which bounds the number of
-patterns that are sent to all tasks.
+Patterns stay in a table, which is joined with those of the texts, so their
+number may grow with the corpus.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from tarifstar.llm.batches import in_slices
 from tarifstar.sources.storage import materialize, new_run_dir
 
 KINDS = ["email", "ip", "card", "phone"]
-#: A pattern needs this many different seeds, and at least one in so many of all seed occurrences.
-MIN_SEEDS, MAX_PATTERNS = 5, 20_000
+#: A pattern needs this many different seeds.
+MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
 ROUNDS = 3
 
@@ -40,6 +40,7 @@ _NOT_DIGITS = re.compile(r"[^0-9]+")
 _CANDIDATE = re.compile(r"[0-9@][0-9A-Za-z@._%+/:-]*")
 #: Characters before an identifier in which its pattern lies.
 _CONTEXT_CHARS = 60
+_KEY = ["_high", "_low"]
 
 Span = tuple[int, int]
 
@@ -119,19 +120,15 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["pattern", "instance", "kind"])
 
 
-def learn_patterns(
-    docs: DataFrame, min_seeds: int = MIN_SEEDS, max_patterns: int = MAX_PATTERNS, min_confidence: float = MIN_CONFIDENCE, rounds: int = ROUNDS
-) -> dict[str, str]:
-    """Patterns of high confidence in ``docs`` (text), each with the kind of most of its seeds."""
+def learn_patterns(docs: DataFrame, min_seeds: int = MIN_SEEDS, min_confidence: float = MIN_CONFIDENCE, rounds: int = ROUNDS) -> DataFrame:
+    """Each ``pattern`` of high confidence in ``docs`` (text), with the ``kind`` of most of its seeds."""
     work = new_run_dir(docs.sparkSession, "identifier-patterns")
     seen = docs.select("text").mapInArrow(_occurrences, "pattern string, instance bigint, kind string")
     edges = materialize(seen.groupBy("pattern", "instance", "kind").agg(F.count(F.lit(1)).alias("n")), f"{work}/occurrences")
-    seeds = edges.where("kind is not null")
-    enough = (seeds.agg(F.sum("n")).first()[0] or 0) / max_patterns
-    usable = seeds.groupBy("pattern").agg(F.sum("n").alias("_n"), F.count(F.lit(1)).alias("_seeds")).where((F.col("_seeds") >= min_seeds) & (F.col("_n") >= enough))
+    usable = edges.where("kind is not null").groupBy("pattern").agg(F.count(F.lit(1)).alias("_seeds")).where(F.col("_seeds") >= min_seeds)
     graph = materialize(edges.join(usable.select("pattern"), "pattern").select("pattern", "instance", "kind", "n"), f"{work}/graph")
     if graph.isEmpty():
-        return {}
+        return graph.select("pattern", "kind")
     scores = graph.groupBy("instance").agg(F.max(F.col("kind").isNotNull()).cast("double").alias("score"))
     for i in range(rounds):
         # The one added to the count keeps patterns with few identifiers from full confidence.
@@ -142,61 +139,80 @@ def learn_patterns(
         scores = graph.join(patterns, "pattern").groupBy("instance").agg(F.when(seed, 1.0).otherwise(1 - missed).alias("score"))
     kinds = graph.where("kind is not null").groupBy("pattern", "kind").agg(F.sum("n").alias("n")).groupBy("pattern").agg(F.max(F.struct("n", "kind")).alias("top"))
     best = patterns.where(F.col("confidence") >= min_confidence).join(kinds, "pattern")
-    return {r["pattern"]: r["kind"] for r in best.select("pattern", "top.kind").collect()}
-
-
-def spans_of(text: str | None, patterns: dict[str, str]) -> list[tuple[str, int, int, bool]]:
-    """(kind, start, end, by format) of all personal data in a text, by kind and start."""
-    if not text:
-        return []
-    base = formatted(text)
-    found = [(kind, a, b, True) for kind in KINDS for a, b in base[kind]]
-    if patterns:
-        for a, b in other_identifiers(text, (s for spans in base.values() for s in spans)):
-            if kind := patterns.get(pattern_before(text, a) or ""):
-                found.append((kind, a, b, False))
-        found.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
-    return found
+    return materialize(best.select("pattern", "top.kind"), f"{work}/reliable")
 
 
-def find_personal_data(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
+def _searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, the spans found by format, with their kind's place in ``KINDS``, and other identifiers with their patterns."""
+    span = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("by_format", pa.bool_())]))
+    other = pa.list_(pa.struct([("pattern", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    for batch in in_slices(batches):
+        spans, others = [], []
+        for text in batch.column("text").to_pylist():
+            found = formatted(text or "")
+            known = [s for kind in KINDS for s in found[kind]]
+            spans.append([{"kind": i, "start": a, "end": b, "by_format": True} for i, kind in enumerate(KINDS) for a, b in found[kind]])
+            before = ((pattern_before(text, a), a, b) for a, b in other_identifiers(text or "", known))
+            others.append([{"pattern": p, "start": a, "end": b} for p, a, b in before if p])
+        columns = [*(batch.column(c) for c in ("doc_id", *_KEY)), pa.array(spans, span), pa.array(others, other)]
+        yield pa.record_batch(columns, names=["doc_id", *_KEY, "spans", "others"])
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of 128 bits that rows share only if their texts are equal."""
+    return docs.withColumns({"_high": F.xxhash64("doc_id", "text"), "_low": F.xxhash64("text", "doc_id", F.lit(1))})
+
+
+def _all_spans(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Per row of ``docs``: doc_id, its key and all spans."""
+    searched = _with_key(docs.select("doc_id", "text")).mapInArrow(
+        _searched,
+        "doc_id bigint, _high bigint, _low bigint, spans array<struct<kind:int,start:bigint,end:bigint,by_format:boolean>>,"
+        " others array<struct<pattern:string,start:bigint,end:bigint>>",
+    )
+    searched = materialize(searched, f"{new_run_dir(docs.sparkSession, 'personal-data')}/searched")
+    kinds = F.array(*map(F.lit, KINDS))
+    numbered = patterns.select("pattern", (F.array_position(kinds, F.col("kind")) - 1).cast("int").alias("kind"))
+    span = F.struct("kind", "start", "end", F.lit(False).alias("by_format"))
+    # A set, as rows that are repeated as a whole share a key.
+    by_context = searched.select(*_KEY, F.inline("others")).join(numbered, "pattern").groupBy(*_KEY).agg(F.collect_set(span).alias("more"))
+    joined = searched.drop("others").join(by_context, _KEY, "left")
+    ordered = F.array_sort(F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")))
+    named = F.transform(ordered, lambda s: F.struct(kinds[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["by_format"].alias("by_format")))
+    return joined.select("doc_id", *_KEY, named.alias("spans"))
+
+
+def find_personal_data(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and spans (kind, start, end, by_format).
 
-    Positions are in code points, ends exclusive; spans are ordered by kind (as
-    in ``KINDS``) and start.  A null or empty text has none.  Rows are
-    independent of each other; other columns are ignored.
+    ``patterns`` are those of ``learn_patterns``.  Positions are in code points,
+    ends exclusive; spans are ordered by kind (as in ``KINDS``) and start.  A
+    null or empty text has none.  Rows are independent of each other; other
+    columns are ignored.
     """
-    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_format", pa.bool_())]))
-    names = ["kind", "start", "end", "by_format"]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            found = [[dict(zip(names, s)) for s in spans_of(t, patterns)] for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found, span)], names=["doc_id", "spans"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint,by_format:boolean>>")
+    return _all_spans(docs, patterns).select("doc_id", "spans")
 
 
-def redacted(text: str | None, patterns: dict[str, str]) -> str | None:
-    """The text with each stretch of personal data replaced by its kind in brackets."""
-    spans = sorted((a, b, kind) for kind, a, b, _ in spans_of(text, patterns))
-    if not spans:
-        return text
+def redacted(text: str, spans: Iterable[tuple[int, int, str]]) -> str:
+    """The text with each stretch of personal data (start, end, kind) replaced by its kind in brackets."""
     parts, end = [], 0
-    for start, stop, kind in spans:
+    for start, stop, kind in sorted(spans):
         if start >= end:
             parts += [text[end:start], f"[{kind.upper()}]"]
         end = max(end, stop)
     return "".join(parts) + text[end:]
 
 
-def redact_personal_data(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
+def redact_personal_data(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, with personal data in ``text`` replaced; null texts stay null."""
+    names = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             at = batch.schema.get_field_index("text")
-            texts = pa.array([redacted(t, patterns) for t in batch.column(at).to_pylist()], batch.schema.field(at).type)
-            yield batch.set_column(at, batch.schema.field(at), texts)
+            rows = zip(batch.column(at).to_pylist(), batch.column("_spans").to_pylist())
+            texts = [redacted(t, ((s["start"], s["end"], s["kind"]) for s in spans)) if spans else t for t, spans in rows]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(names)
 
-    return docs.mapInArrow(run, docs.schema)
+    found = _all_spans(docs, patterns).where(F.size("spans") > 0).select(*_KEY, F.col("spans").alias("_spans")).dropDuplicates(_KEY)
+    return _with_key(docs).join(found, _KEY, "left").mapInArrow(run, docs.schema)

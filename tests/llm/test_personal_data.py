@@ -47,24 +47,40 @@ def test_long_runs_take_linear_time():
         formatted(text)
 
 
+def _kinds(patterns):
+    return {r.pattern: r.kind for r in patterns.collect()}
+
+
 def test_contexts_find_other_formats(spark):
     rnd = random.Random(5)
     rows = [(i, f"hello {i} please call me +49 30 {rnd.randrange(10**6, 10**7)} today", "", "", "") for i in range(40)]
-    rows += [(100, "so please call me 0049-30-7654321 today", "", "", ""), (101, "order number 12345678 is late", "", "", ""), (None, None, None, None, None), (3, "", "", "", "")]
+    rows += [(100, "so please call me 0049-30-7654321 today", "", "", ""), (101, "order number 12345678 is late", "", "", ""), (None, None, None, None, None), (103, "", "", "", "")]
     docs = spark.createDataFrame(rows, SCHEMA)
     patterns = learn_patterns(docs)
-    assert patterns == {"call me": "phone"}
+    assert _kinds(patterns) == {"call me": "phone"}
     found = {r.doc_id: [(s.kind, s.start, s.end, s.by_format) for s in r.spans] for r in find_personal_data(docs, patterns).collect()}
     assert found[100] == [("phone", 18, 33, False)]
-    assert found[101] == found[None] == found[3] == []
-    assert all(found[i][0][0] == "phone" and found[i][0][3] for i in range(4, 40))
+    assert found[101] == found[None] == found[103] == []
+    assert all(found[i][0][0] == "phone" and found[i][0][3] for i in range(40))
     clean = {r.doc_id: r for r in redact_personal_data(docs, patterns).collect()}
     assert clean[100].text == "so please call me [PHONE] today" and clean[100].kind == ""
     assert clean[101].text == rows[41][1] and clean[None].text is None
 
 
+def test_rare_contexts_count_among_many_seeds(spark):
+    rows = [(i, "a@b.example " * 150, "", "", "") for i in range(1000)]
+    rows += [(2000 + i, f"please call me +49 30 765432{i} today", "", "", "") for i in range(6)]
+    rows += [(3000, "please call me 0049-30-7654321 today", "", "", "")] * 2
+    docs = spark.createDataFrame(rows, SCHEMA)
+    patterns = learn_patterns(docs)
+    assert _kinds(patterns) == {"call me": "phone"}
+    clean = redact_personal_data(docs, patterns)
+    assert clean.count() == len(rows)
+    assert [r.text for r in clean.where("doc_id = 3000").collect()] == ["please call me [PHONE] today"] * 2
+
+
 def test_no_seeds_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "nothing here", "", "", "")], SCHEMA)
-    assert learn_patterns(docs) == {} == learn_patterns(docs.limit(0))
-    assert find_personal_data(docs.limit(0), {}).collect() == []
+    assert _kinds(learn_patterns(docs)) == {} == _kinds(learn_patterns(docs.limit(0)))
+    assert find_personal_data(docs.limit(0), learn_patterns(docs)).collect() == []
     assert KINDS == ["email", "ip", "card", "phone"]
