@@ -21,8 +21,9 @@ only starts that can have a match are sorted:
    previous and next smaller positions there give the LPF of each start.
 
 Segments that repeat within a batch of documents are settled there and then,
-and the others, sorted, stream through their tasks.  An anchor with many
-surroundings is split by a hash of each string, so equal strings still meet.
+and the others, sorted, stream through their tasks.  The strings of an anchor
+with many surroundings are not put in suffix order but settled the same way, by
+their hashes: only the first of equal ones is remembered.
 Texts travel compressed.
 """
 
@@ -33,6 +34,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -44,7 +46,7 @@ from tarifstar.sources.storage import materialize, new_run_dir
 MIN_BYTES = 100
 _GRAM = 24
 _ODD = 0x9E3779B97F4A7C15
-#: Open segments of one anchor that are compared in one group.
+#: Open segments of one anchor that are compared in one group; strings of more are settled by their hashes.
 SEGMENTS_PER_GROUP = 4096
 #: Strings put in suffix order at a time, give or take one group.
 _SORTED_AT_ONCE = 200_000
@@ -196,30 +198,53 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_strings(min_bytes: int):
-    """The bytes of each open segment, with the starts that its group compares."""
+    """What is compared: the bytes of open segments and, for anchors with many, the hash of each string.
+
+    A string that repeats an earlier one of its batch needs no comparison. Its row has a ``stop``.
+    """
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()))
+    names = ["anchor", "part", "doc", "text_key", "start", "stop", "bytes", "starts"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack, digest = zstandard.ZstdDecompressor().decompress, xxhash.xxh3_64_intdigest
+        unpack, digest = zstandard.ZstdDecompressor().decompress, xxhash.xxh3_128_digest
         for batch in in_slices(batches):
             out: list[tuple] = []
+            hashes, positions = [], []
             for doc, key, packed, wanted in zip(*(batch.column(c).to_pylist() for c in ("doc", "text_key", "packed", "wanted"))):
                 data = unpack(packed)
                 for w in wanted:
-                    start, n, split = w["start"], w["n"], w["split"]
-                    bytes_ = data[start : start + n + min_bytes - 1]
-                    groups: dict[int, list[int]] = {0: list(range(n))}
-                    if split > 1:
-                        groups = {}
-                        for i in range(n):
-                            groups.setdefault(digest(bytes_[i : i + min_bytes]) % split, []).append(i)
-                    out += [(w["anchor"], part, doc, key, start, bytes_, starts) for part, starts in groups.items()]
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()))
+                    start, n = w["start"], w["n"]
+                    if w["many"]:
+                        hashes += [digest(data[i : i + min_bytes]) for i in range(start, start + n)]
+                        positions += [(doc, key, i) for i in range(start, start + n)]
+                    else:
+                        out.append((w["anchor"], 0, doc, key, start, None, data[start : start + n + min_bytes - 1], list(range(n))))
             columns = list(zip(*out)) or [()] * len(types)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "part", "doc", "text_key", "start", "bytes", "starts"])
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+            if hashes:
+                high, low = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+                doc, key, start = np.array(positions, np.int64).T
+                repeat = _repeats_here(high, low, doc, key, start)
+                high = np.where(repeat, high * (2 * start + 1) ^ doc * _SPREAD, high)  # spread over all tasks
+                stop = pa.array(start + min_bytes, mask=~repeat)
+                nothing = [pa.nulls(len(start), t) for t in types[6:]]
+                yield pa.record_batch([*map(pa.array, (high, low, doc, key, start)), stop, *nothing], names=names)
 
     return run
 
 
+def _repeats_in_order(now: np.ndarray, first: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings (two hashes and a position of three numbers), in this order, repeat the first of their run, and the last run's first.
+
+    ``first`` is that of the strings before.
+    """
+    rows = now if first is None else np.column_stack([first, now])
+    new = np.ones(rows.shape[1], bool)
+    new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+    at = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return (rows[2:] != rows[2:, at]).any(axis=0)[-now.shape[1] :], rows[:, at[-1]]
+
+
 def _ranges(rows: list[dict], min_bytes: int) -> pa.RecordBatch:
     """Repeated stretches of the given segments, from the LPF of their strings in suffix order."""
     sizes = [len(r["bytes"]) for r in rows]
@@ -252,16 +277,24 @@ def _ranges(rows: list[dict], min_bytes: int) -> pa.RecordBatch:
 
 
 def _compared(min_bytes: int):
-    """Runs over open segments in order of their groups; a group is never cut."""
+    """Runs over open segments in order of their groups, which are never cut, and over hashed strings in order of hash and position."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, strings, group = [], 0, None
+        rows, strings, group, first = [], 0, None, None
         for batch in in_slices(batches):
-            for r in batch.to_pylist():
-                if strings >= _SORTED_AT_ONCE and (r["anchor"], r["part"]) != group:
+            hashed = batch.filter(pc.is_null(batch.column("bytes")))
+            yield hashed.filter(pc.is_valid(hashed.column("stop"))).select(["doc", "text_key", "start", "stop"])
+            hashed = hashed.filter(pc.is_null(hashed.column("stop")))
+            if hashed.num_rows:
+                now = np.stack([hashed.column(c).to_numpy() for c in ("anchor", "part", "doc", "text_key", "start")])
+                repeat, first = _repeats_in_order(now, first)
+                doc, key, start = now[2:, repeat]
+                yield pa.record_batch([*map(pa.array, (doc, key, start, start + min_bytes))], names=["doc", "text_key", "start", "stop"])
+            for r in batch.filter(pc.is_valid(batch.column("bytes"))).to_pylist():
+                if strings >= _SORTED_AT_ONCE and r["anchor"] != group:
                     yield _ranges(rows, min_bytes)
                     rows, strings = [], 0
-                group = (r["anchor"], r["part"])
+                group = r["anchor"]
                 rows.append(r)
                 strings += len(r["starts"])
         if rows:
@@ -310,13 +343,13 @@ def remove_repeated_text(docs: DataFrame, min_bytes: int = MIN_BYTES, segments_p
 
     open_ = sorted_out.where("not repeat")
     counts = open_.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    split = F.ceil(F.col("_n") / segments_per_group).cast("bigint").alias("split")
-    wanted = open_.join(counts, "anchor").groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "start", "n", split)).alias("wanted"))
+    many = (F.col("_n") > segments_per_group).alias("many")
+    wanted = open_.join(counts, "anchor").groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "start", "n", many)).alias("wanted"))
     packed = texts.mapInArrow(_packed, "doc_id bigint, doc bigint, text_key bigint, packed binary")
     strings = packed.join(wanted, ["doc", "text_key"]).select("doc", "text_key", "packed", "wanted").mapInArrow(
-        _open_strings(min_bytes), "anchor bigint, part bigint, doc bigint, text_key bigint, start bigint, bytes binary, starts array<int>"
+        _open_strings(min_bytes), "anchor bigint, part bigint, doc bigint, text_key bigint, start bigint, stop bigint, bytes binary, starts array<int>"
     )
-    grouped = strings.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    grouped = strings.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "text_key", "start")
     partial = materialize(grouped.mapInArrow(_compared(min_bytes), "doc bigint, text_key bigint, start bigint, stop bigint"), f"{work}/ranges")
 
     whole = sorted_out.where("repeat").select("doc", "text_key", "start", (F.col("start") + F.col("n") + (min_bytes - 1)).alias("stop"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+import zstandard
 
-from tarifstar.llm.repeated_text import longest_previous_factors, remove_repeated_text
+from tarifstar.llm.repeated_text import _compared, _open_strings, longest_previous_factors, remove_repeated_text
 
 SCHEMA = "doc_id bigint, text string, anchor string, start string"
 
@@ -56,6 +58,22 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert remove_repeated_text(df.limit(0)).collect() == []
 
 
+def test_a_passage_of_many_documents_is_not_held_at_once():
+    texts = [b"s" * 100 + b"%04d" % i for i in range(1000)]
+    wanted = [[{"anchor": 1, "start": 0, "n": 5, "many": True}]] * len(texts)
+    packed = [zstandard.ZstdCompressor().compress(t) for t in texts]
+    docs = pa.record_batch({"doc": pa.array(range(1000)), "text_key": pa.array([0] * 1000), "packed": packed, "wanted": wanted})
+    strings = pa.Table.from_batches(_open_strings(100)([docs]))
+    assert strings["bytes"].null_count == len(strings) == 5000
+    # 1112 different strings; each meets itself at most once for each of the four short batches.
+    assert strings["stop"].null_count < 1500
+    in_order = strings.sort_by([(c, "ascending") for c in ("anchor", "part", "doc", "text_key", "start")])
+    found = pa.Table.from_batches(_compared(100)(in_order.to_batches(max_chunksize=300))).to_pylist()
+    first: dict[bytes, tuple[int, int]] = {}
+    repeats = [(i, k, k + 100) for i, t in enumerate(texts) for k in range(5) if first.setdefault(t[k : k + 100], (i, k)) != (i, k)]
+    assert sorted((f["doc"], f["start"], f["stop"]) for f in found) == repeats
+
+
 def test_longest_previous_factors():
     text = "abaababaabaab"
     order = sorted(range(len(text)), key=lambda i: text[i:])
