@@ -20,16 +20,20 @@ from tarifstar.llm.personal_data import KINDS, find_personal_data, learn_pattern
 from tarifstar.llm.quality_rules import apply_rules
 from tarifstar.llm.repeated_text import remove_repeated_text
 from tarifstar.llm.sharding import shard_by_bytes
+from tarifstar.llm.token_counts import count_tokens
 from tarifstar.llm.warc import read_archives, write_archives
 from tarifstar.sources.storage import new_run_dir, read_table
 
 SHARDS = 8
-#: The tokenizer's file in the folder that TOKENIZER_DIR names.
+#: The tokenizers' files in the folder that TOKENIZER_DIR names: for token ids, and for token counts.
 TOKENIZER = "word_bpe_49k.json"
+COUNTED_TOKENIZER = "byte_bpe_50k.json"
+#: Tokens that a model takes at once.
+CONTEXT_TOKENS = 1024
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +80,12 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its bytes and tokens, whether it is too long for a model, and how many characters aren't."""
+    counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(COUNTED_TOKENIZER), CONTEXT_TOKENS)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "fitting_chars")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, with their Euclidean distances."""
     return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

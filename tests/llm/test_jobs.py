@@ -16,6 +16,7 @@ COLUMNS = {
     jobs.quality: ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"],
     jobs.document_shards: ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"],
     jobs.token_ids: ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+    jobs.token_counts: ["doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars"],
     jobs.source_mix: ["doc_id", "source", "mix_slot", "mix_place", "mix_block"],
     jobs.repeated_passages: ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
     jobs.languages: ["doc_id", "held_out", "lang_pred", "score"],
