@@ -17,6 +17,7 @@ from tarifstar.llm.mixing import mix
 from tarifstar.llm.near_duplicates import near_duplicates
 from tarifstar.llm.neighbours import nearest_neighbours
 from tarifstar.llm.personal_data import KINDS, find_personal_data, learn_patterns
+from tarifstar.llm.phrases import collocations
 from tarifstar.llm.quality_rules import apply_rules
 from tarifstar.llm.repeated_text import remove_repeated_text
 from tarifstar.llm.sharding import shard_by_bytes
@@ -102,6 +103,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the 2,000 phrases whose words most prefer each other's company."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
 def _is_held_out(doc_id: str) -> Column:
     """A third of the documents, chosen by their ids, that no model learns from; none without an id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
