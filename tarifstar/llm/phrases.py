@@ -32,7 +32,7 @@ BREAKS = r"[.,;:!?\x0A-\x0D]"
 _BREAK = "."
 LONGEST_PHRASE = 5
 #: UTF-8 bytes of text in a shard, and of those read at a time.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 6_000_000
 _BYTES_AT_A_TIME = 2_000_000
 
 _SHARD = "lang string, words array<string>, counts array<bigint>, codes array<int>"
@@ -78,12 +78,13 @@ def _cut_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _order(symbols: np.ndarray) -> np.ndarray:
     """Positions in order of the ``LONGEST_PHRASE`` symbols from there on."""
     bits = int(symbols.max(initial=1)).bit_length()
-    padded, n = np.concatenate([symbols.astype(np.int64), np.zeros(LONGEST_PHRASE, np.int64)]), len(symbols)
+    padded, n = np.concatenate([symbols, np.zeros(LONGEST_PHRASE, symbols.dtype)]), len(symbols)
     keys = []
     for first in range(0, LONGEST_PHRASE, 63 // bits):
         key = np.zeros(n, np.int64)
         for i in range(first, min(first + 63 // bits, LONGEST_PHRASE)):
-            key = key << bits | padded[i : i + n]
+            key <<= bits
+            key |= padded[i : i + n]
         keys.append(key)
     return np.lexsort(keys[::-1])
 
