@@ -35,11 +35,22 @@ LONGEST_PHRASE = 5
 SHARD_BYTES = 6_000_000
 _BYTES_AT_A_TIME = 2_000_000
 
-_SHARD = "lang string, words array<string>, counts array<bigint>, codes array<int>"
-_INDEX = "shard bigint, word_ids array<bigint>, before array<int>, after array<int>"
+_SHARD = "lang string, words array<string>, counts array<bigint>, codes binary"
+_INDEX = "shard bigint, word_ids array<bigint>, before binary, after binary"
 _GROWN = "shard bigint, base bigint, word bigint, n bigint, by_following bigint, by_preceding bigint"
 
 
+# Symbols are stored as plain bytes: 16-bit numbers where these suffice, else 32-bit ones after an odd byte.
+def _packed(symbols: np.ndarray) -> bytes:
+    small = symbols.max(initial=0) < 1 << 16
+    return symbols.astype(np.uint16).tobytes() if small else b"+" + symbols.astype(np.int32).tobytes()
+
+
+def _unpacked(stored: pa.BinaryScalar) -> np.ndarray:
+    data = stored.as_buffer()
+    return np.frombuffer(data, np.int32, offset=1) if data.size % 2 else np.frombuffer(data, np.uint16)
+
+
 # --- shards ---------------------------------------------------------------------------------------
 
 
@@ -55,8 +66,9 @@ def _shard(lang: str, runs: list[pa.DictionaryArray]) -> pa.RecordBatch:
     words = pa.chunked_array(runs).unify_dictionaries().combine_chunks()
     words = words.chunk(0) if isinstance(words, pa.ChunkedArray) else words
     counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-    lists = [pa.ListArray.from_arrays([0, len(v)], v) for v in (words.dictionary, pa.array(counts, pa.int64()), words.indices.cast(pa.int32()))]
-    return pa.record_batch([pa.array([lang]), *lists], names=["lang", "words", "counts", "codes"])
+    lists = [pa.ListArray.from_arrays([0, len(v)], v) for v in (words.dictionary, pa.array(counts, pa.int64()))]
+    codes = pa.array([_packed(words.indices.to_numpy())])
+    return pa.record_batch([pa.array([lang]), *lists, codes], names=["lang", "words", "counts", "codes"])
 
 
 def _cut_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,24 +139,23 @@ def _index_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for row in range(batch.num_rows):
             shard, codes, frequent = (batch.column(c)[row] for c in ("shard", "codes", "frequent"))
-            codes = codes.values.to_numpy()
+            codes = _unpacked(codes)
             symbol_of = np.zeros(codes.max(initial=0) + 1, np.int32)
             symbol_of[frequent.values.field("code").to_numpy()] = np.arange(1, len(frequent) + 1)
             symbols = np.concatenate([[0], symbol_of[codes], [0]]).astype(np.int32)
             # Several breaks or rare words in a row are as good as one.
             symbols = symbols[np.concatenate([[True], (symbols[1:] != 0) | (symbols[:-1] != 0)])]
-            lists = [frequent.values.field("id"), *(pa.array(x, pa.int32()) for x in build_index(symbols))]
-            yield pa.record_batch(
-                [pa.array([shard.as_py()], pa.int64()), *(pa.ListArray.from_arrays([0, len(v)], v) for v in lists)],
-                names=["shard", "word_ids", "before", "after"],
-            )
+            word_ids = pa.ListArray.from_arrays([0, len(frequent)], frequent.values.field("id"))
+            transforms = [pa.array([_packed(x)]) for x in build_index(symbols)]
+            yield pa.record_batch([pa.array([shard.as_py()], pa.int64()), word_ids, *transforms], names=["shard", "word_ids", "before", "after"])
 
 
 def _grow_shards(to_the_right: bool, first: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                before, after, word_ids = (batch.column(c)[row].values.to_numpy() for c in ("before", "after", "word_ids"))
+                before, after = (_unpacked(batch.column(c)[row]) for c in ("before", "after"))
+                word_ids = batch.column("word_ids")[row].values.to_numpy()
                 if first:  # each word is an interval of both orders
                     sizes = np.bincount(before, minlength=len(word_ids) + 1)
                     following = preceding = (np.cumsum(sizes) - sizes)[1:]
