@@ -189,27 +189,33 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     words = words.select("shard", "lang", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("n")).where(F.col("word") != _BREAK)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n_words"))
 
-    def numbered(phrases: DataFrame, length: int) -> DataFrame:
-        return materialize(phrases.withColumn("id", F.monotonically_increasing_id()), f"{work}/phrases_{length}")
-
-    counted = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    single = numbered(counted.select("lang", F.array("word").alias("words"), "n"), 1)
+    def frequent(counts: DataFrame, *key: str) -> DataFrame:
+        """Counts of single shards whose sum over all shards suffices, with this sum; most counts end here."""
+        summed = counts.withColumn("total", F.sum("n").over(Window.partitionBy(*key)))
+        return materialize(summed.where(F.col("total") >= min_count), f"{work}/frequent_{len(levels) + 1}")
+
+    def numbered(phrases: DataFrame) -> DataFrame:
+        return materialize(phrases.withColumn("id", F.monotonically_increasing_id()), f"{work}/phrases_{len(levels) + 1}")
+
+    levels: list[DataFrame] = []
+    kept = frequent(words, "lang", "word")
+    single = numbered(kept.groupBy("lang", "word").agg(F.max("total").alias("n")).select("lang", F.array("word").alias("words"), "n"))
+    levels.append(single)
     ids = single.select("lang", F.col("words")[0].alias("word"), "id")
-    frequent = words.join(ids, ["lang", "word"]).groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "id"))).alias("frequent"))
-    index = materialize(shards.select("shard", "codes").join(frequent, "shard").mapInArrow(_index_shards, _INDEX), f"{work}/index")
-    levels, shard_phrases = [single], index
+    codes = kept.join(ids, ["lang", "word"]).groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "id"))).alias("frequent"))
+    index = materialize(shards.select("shard", "codes").join(codes, "shard").mapInArrow(_index_shards, _INDEX), f"{work}/index")
+    shard_phrases = index
     for length in range(2, LONGEST_PHRASE + 1):
         to_the_right = length % 2 == 0
-        grown = materialize(shard_phrases.mapInArrow(_grow_shards(to_the_right, length == 2), _GROWN), f"{work}/grown_{length}")
-        known = grown.groupBy("base", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        kept = frequent(shard_phrases.mapInArrow(_grow_shards(to_the_right, length == 2), _GROWN), "base", "word")
         bases = levels[-1].select("lang", F.col("id").alias("base"), F.col("words").alias("known"))
         added = single.select(F.col("id").alias("word"), F.col("words").alias("added"))
-        joined = known.join(bases, "base").join(added, "word")
+        grown = kept.groupBy("base", "word").agg(F.max("total").alias("n")).join(bases, "base").join(added, "word")
         phrase = F.concat("known", "added") if to_the_right else F.concat("added", "known")
-        levels.append(numbered(joined.select("lang", phrase.alias("words"), "n", "base", "word"), length))
-        kept = grown.join(levels[-1].select("base", "word", "id"), ["base", "word"])
+        levels.append(numbered(grown.select("lang", phrase.alias("words"), "n", "base", "word")))
         intervals = F.collect_list(F.struct("id", "n", "by_following", "by_preceding")).alias("phrases")
-        shard_phrases = index.join(kept.groupBy("shard").agg(intervals), "shard")
+        by_shard = kept.join(levels[-1].select("base", "word", "id"), ["base", "word"]).groupBy("shard").agg(intervals)
+        shard_phrases = index.join(by_shard, "shard")
     phrases = levels[0].select("lang", "words", "n")
     for level in levels[1:]:
         phrases = phrases.unionByName(level.select("lang", "words", "n"))
