@@ -7,10 +7,10 @@ words before them, and only the neighbouring word of each position is stored
 then one interval of either order.  Adding a word at either end narrows one interval
 by a rank query, and the other by the number of lesser words beside the phrase.
 
-All shards grow their phrases by one word at a time, in turn at the right and at the
-left.  The counts of all shards are summed, and only phrases that are frequent in the
-whole language grow on.  A longer phrase needs both its shorter ones to be frequent, so
-nothing is missed.
+Words and pairs of words are counted first, and the counts of all shards summed.  Then
+all shards grow the pairs that are frequent in the whole language by one word at a time,
+in turn at the left and at the right, as long as all pairs within are frequent.  A phrase
+can't be more frequent than the pairs in it, so nothing is missed.
 """
 
 from __future__ import annotations
@@ -37,18 +37,17 @@ _BYTES_AT_A_TIME = 2_000_000
 
 _SHARD = "lang string, words array<string>, counts array<bigint>, codes binary"
 _INDEX = "shard bigint, word_ids array<bigint>, before binary, after binary"
-_GROWN = "shard bigint, base bigint, word bigint, n bigint, by_following bigint, by_preceding bigint"
+_PAIRS = "shard bigint, first bigint, second bigint, n bigint"
+_LONGER = "ids array<bigint>, n bigint"
 
 
-# Symbols are stored as plain bytes: 16-bit numbers where these suffice, else 32-bit ones after an odd byte.
 def _packed(symbols: np.ndarray) -> bytes:
-    small = symbols.max(initial=0) < 1 << 16
-    return symbols.astype(np.uint16).tobytes() if small else b"+" + symbols.astype(np.int32).tobytes()
+    """32-bit numbers by bytes of equal weight; as most numbers are small, the higher ones compress well."""
+    return symbols.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def _unpacked(stored: pa.BinaryScalar) -> np.ndarray:
-    data = stored.as_buffer()
-    return np.frombuffer(data, np.int32, offset=1) if data.size % 2 else np.frombuffer(data, np.uint16)
+    return np.frombuffer(stored.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int32)
 
 
 # --- shards ---------------------------------------------------------------------------------------
@@ -150,29 +149,53 @@ def _index_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array([shard.as_py()], pa.int64()), word_ids, *transforms], names=["shard", "word_ids", "before", "after"])
 
 
-def _grow_shards(to_the_right: bool, first: bool):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                before, after = (_unpacked(batch.column(c)[row]) for c in ("before", "after"))
-                word_ids = batch.column("word_ids")[row].values.to_numpy()
-                if first:  # each word is an interval of both orders
-                    sizes = np.bincount(before, minlength=len(word_ids) + 1)
-                    following = preceding = (np.cumsum(sizes) - sizes)[1:]
-                    ids, sizes = word_ids, sizes[1:]
-                else:
-                    phrases = batch.column("phrases")[row].values
-                    ids, sizes, following, preceding = (phrases.field(c).to_numpy() for c in ("id", "n", "by_following", "by_preceding"))
-                if to_the_right:
-                    phrase, word, n, preceding, following = grow(after, preceding, following, sizes)
-                else:
-                    phrase, word, n, following, preceding = grow(before, following, preceding, sizes)
-                shard = np.full(len(n), batch.column("shard")[row].as_py())
-                columns = [shard, ids[phrase], word_ids[word - 1], n, following, preceding]
-                out = pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=[c.split()[0] for c in _GROWN.split(", ")])
-                yield from (out.slice(i, 100_000) for i in range(0, len(n), 100_000))
-
-    return run
+def _pairs_of(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All pairs of words: first and second symbol, count, and where they start by what follows and by what precedes."""
+    sizes = np.bincount(before)
+    starts = (np.cumsum(sizes) - sizes)[1:]  # each word is an interval of both orders
+    first, second, n, preceding, following = grow(after, starts, starts, sizes[1:])
+    return first + 1, second, n, following, preceding
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {c: batch.column(c)[i] for c in batch.schema.names}
+            yield row, _unpacked(row["before"]), _unpacked(row["after"]), row["word_ids"].values.to_numpy()
+
+
+def _in_batches(columns: list[pa.Array | np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    whole = pa.record_batch(columns, names=names)
+    yield from (whole.slice(i, 100_000) for i in range(0, whole.num_rows, 100_000))
+
+
+def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, before, after, word_ids in _rows_of(batches):
+        first, second, n, *_ = _pairs_of(before, after)
+        shard = np.full(len(n), row["shard"].as_py())
+        yield from _in_batches([pa.array(c, pa.int64()) for c in (shard, word_ids[first - 1], word_ids[second - 1], n)], ["shard", "first", "second", "n"])
+
+
+def _grow_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, before, after, word_ids in _rows_of(batches):
+        first, second, n, following, preceding = _pairs_of(before, after)
+        # Frequent pairs are given by the words' ids, and found by their symbols.
+        by_id, wanted = np.argsort(word_ids), row["pairs"].values
+        symbols = [by_id[np.searchsorted(word_ids, wanted.field(c).to_numpy(), sorter=by_id)] + 1 for c in ("first", "second")]
+        base = np.int64(len(word_ids) + 1)
+        frequent = np.isin(first * base + second, symbols[0] * base + symbols[1])
+        phrases = np.stack([first, second], axis=1)[frequent]
+        n, following, preceding = n[frequent], following[frequent], preceding[frequent]
+        for length in range(3, LONGEST_PHRASE + 1):
+            if length % 2:
+                phrase, word, n, following, preceding = grow(before, following, preceding, n)
+                phrases = np.column_stack([word, phrases[phrase]])
+            else:
+                phrase, word, n, preceding, following = grow(after, preceding, following, n)
+                phrases = np.column_stack([phrases[phrase], word])
+            ids = pa.array(word_ids[phrases.ravel() - 1], pa.int64())
+            lists = pa.ListArray.from_arrays(np.arange(0, len(ids) + 1, length, dtype=np.int32), ids)
+            yield from _in_batches([lists, pa.array(n, pa.int64())], ["ids", "n"])
 
 
 # --- all shards together --------------------------------------------------------------------------
@@ -189,37 +212,25 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     words = words.select("shard", "lang", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("n")).where(F.col("word") != _BREAK)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n_words"))
 
-    def frequent(counts: DataFrame, *key: str) -> DataFrame:
-        """Counts of single shards whose sum over all shards suffices, with this sum; most counts end here."""
-        summed = counts.withColumn("total", F.sum("n").over(Window.partitionBy(*key)))
-        return materialize(summed.where(F.col("total") >= min_count), f"{work}/frequent_{len(levels) + 1}")
-
-    def numbered(phrases: DataFrame) -> DataFrame:
-        return materialize(phrases.withColumn("id", F.monotonically_increasing_id()), f"{work}/phrases_{len(levels) + 1}")
+    def frequent(counts: DataFrame, first: str, second: str) -> DataFrame:
+        """Counts of single shards whose sum over all shards suffices, with the sum; the first of them has ``at`` = ``id``."""
+        same = Window.partitionBy(first, second)
+        kept = counts.withColumn("total", F.sum("n").over(same)).where(F.col("total") >= min_count)
+        numbered = kept.withColumn("at", F.monotonically_increasing_id()).withColumn("id", F.min("at").over(same))
+        return materialize(numbered, f"{work}/frequent_{second}")
 
-    levels: list[DataFrame] = []
-    kept = frequent(words, "lang", "word")
-    single = numbered(kept.groupBy("lang", "word").agg(F.max("total").alias("n")).select("lang", F.array("word").alias("words"), "n"))
-    levels.append(single)
-    ids = single.select("lang", F.col("words")[0].alias("word"), "id")
-    codes = kept.join(ids, ["lang", "word"]).groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "id"))).alias("frequent"))
+    word_counts = frequent(words, "lang", "word")
+    codes = word_counts.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "id"))).alias("frequent"))
     index = materialize(shards.select("shard", "codes").join(codes, "shard").mapInArrow(_index_shards, _INDEX), f"{work}/index")
-    shard_phrases = index
-    for length in range(2, LONGEST_PHRASE + 1):
-        to_the_right = length % 2 == 0
-        kept = frequent(shard_phrases.mapInArrow(_grow_shards(to_the_right, length == 2), _GROWN), "base", "word")
-        bases = levels[-1].select("lang", F.col("id").alias("base"), F.col("words").alias("known"))
-        added = single.select(F.col("id").alias("word"), F.col("words").alias("added"))
-        grown = kept.groupBy("base", "word").agg(F.max("total").alias("n")).join(bases, "base").join(added, "word")
-        phrase = F.concat("known", "added") if to_the_right else F.concat("added", "known")
-        levels.append(numbered(grown.select("lang", phrase.alias("words"), "n", "base", "word")))
-        intervals = F.collect_list(F.struct("id", "n", "by_following", "by_preceding")).alias("phrases")
-        by_shard = kept.join(levels[-1].select("base", "word", "id"), ["base", "word"]).groupBy("shard").agg(intervals)
-        shard_phrases = index.join(by_shard, "shard")
-    phrases = levels[0].select("lang", "words", "n")
-    for level in levels[1:]:
-        phrases = phrases.unionByName(level.select("lang", "words", "n"))
-    return phrases, totals
+    pair_counts = frequent(index.mapInArrow(_count_pairs, _PAIRS), "first", "second")
+    pairs = pair_counts.groupBy("shard").agg(F.collect_list(F.struct("first", "second")).alias("pairs"))
+    longer = index.join(pairs, "shard").mapInArrow(_grow_pairs, _LONGER).groupBy("ids").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    several = pair_counts.where("at = id").select(F.array("first", "second").alias("ids"), F.col("total").alias("n")).unionByName(longer)
+    single = word_counts.where("at = id").select("lang", "id", "word", F.col("total").alias("n"))
+    spelt = several.select("ids", "n", F.posexplode("ids").alias("place", "id")).join(single.drop("n"), "id")
+    spelt = spelt.groupBy("ids", "n").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
+    phrases = single.select("lang", F.array("word").alias("words"), "n").unionByName(spelt.select("lang", F.col("words.word").alias("words"), "n"))
+    return materialize(phrases, f"{work}/phrases"), totals
 
 
 def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000) -> DataFrame:
