@@ -1,12 +1,15 @@
-"""Recovering institution keys and names that were written or read wrongly."""
+"""Recovering institution keys and names that were written or read wrongly, and the ranking put right with them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarifstar.functions.text import fold_case
+from tarifstar.operators.cleaning import trusted_complaint_columns
 from tarifstar.operators.joins import salted_join
+from tarifstar.operators.ranking import INDEX_SCALE, quarter_number
+from tarifstar.schema import CUSTOMERS, TOTAL, UPHELD
 
 ASCII_WHITE = "\t\n\x0b\x0c\r "
 #: Stands for a character that was lost when a file was read with the wrong encoding.
@@ -69,3 +72,45 @@ def restore_names(raw: DataFrame) -> DataFrame:
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_candidates"),
         "n_rows",
     )
+
+
+def with_roots(raw: DataFrame) -> DataFrame:
+    """Raw rows with a registry root, by the rule of :func:`recover_keys`, as column ``root``."""
+    found = recover_keys(raw).where("root is not null").select(F.struct("CNPJ_IF", "INSTITUIO_FINANCEIRA").alias("_pair"), "root")
+    paired = raw.withColumn("_pair", F.struct("CNPJ_IF", "INSTITUIO_FINANCEIRA"))
+    return paired.join(found, paired["_pair"].eqNullSafe(found["_pair"])).drop("_pair")
+
+
+def consolidate(landed: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The ranking with one row per registry root, year and quarter.
+
+    Arriving rows replace the landed rows of their root and quarter, and equal rows
+    count once.  Positions compare the complaint index exactly: its fraction is
+    written out far enough to tell any two apart.  Sums are formed per name first, so
+    an institution with very many rows is reduced before it is put together.
+    """
+    key = ["root", "ANO", "quarter"]
+    raw = landed.withColumn("_new", F.lit(0)).unionByName(arriving.withColumn("_new", F.lit(1)))
+    once = with_roots(raw.groupBy(*landed.columns).agg(F.max("_new").alias("_new")))
+    name = F.btrim(fold_case("INSTITUIO_FINANCEIRA"), F.lit(ASCII_WHITE))
+    typed = once.select("root", "_new", name.alias("name"), *trusted_complaint_columns()).withColumn("quarter", quarter_number())
+    sums = typed.dropna(subset=["ANO", "quarter"]).groupBy(*key, "name", "_new").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(UPHELD).alias("upheld"), F.sum(TOTAL).alias("total"), F.max(CUSTOMERS).alias("customers")
+    )
+    remaining = sums.withColumn("_newest", F.max("_new").over(Window.partitionBy(*key))).where("_new = _newest")
+    intact = remaining.where((F.col("name") != "") & ~F.col("name").contains(LOST))
+    names = intact.groupBy("root", "name").agg((-F.sum("n")).alias("n")).groupBy("root").agg(F.min(F.struct("n", "name"))["name"].alias("name"))
+    rows = remaining.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("upheld", "total")], F.max("customers").alias("customers"))
+    rows = rows.withColumn("index_value", F.when(F.col("customers") > 0, F.col("upheld") * F.lit(INDEX_SCALE) / F.col("customers")))
+    # The quotient and its next digits, 17 at a time.
+    digits, rest = [F.expr("upheld div customers")], F.expr("upheld % customers")
+    for _ in range(3):
+        scaled = rest.cast("decimal(20,0)") * F.lit(10**17).cast("decimal(18,0)")
+        rows = rows.withColumn(f"_scaled{len(digits)}", F.when(F.col("customers") > 0, scaled))
+        digits.append(F.expr(f"_scaled{len(digits)} div customers"))
+        rest = F.expr(f"_scaled{len(digits) - 1} % customers")
+    ranked = F.col("index_value").isNotNull()
+    order = Window.partitionBy("ANO", "quarter", ranked).orderBy(*[F.when(ranked, d).desc() for d in digits], "root")
+    return rows.withColumn("position", F.when(ranked, F.row_number().over(order))).join(names, "root", "left").select(
+        *key, "name", "upheld", "total", "customers", "index_value", "position"
+    )

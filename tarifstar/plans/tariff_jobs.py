@@ -18,7 +18,7 @@ from tarifstar.operators import history, latest, tariffs
 from tarifstar.plans import merges
 from tarifstar.plans import sqlparts as S
 from tarifstar.schema import TRUSTED_TARIFF_COLUMNS
-from tarifstar.sources import staging, tariff_replies, tariff_service
+from tarifstar.sources import reply_members, staging, tariff_replies, tariff_service
 from tarifstar.sources.storage import materialize, new_run_dir, read_table
 
 # Default list address of the tariff service used when no base is given.
@@ -376,3 +376,8 @@ def fetch_and_land(
         replies = replies.where("body is not null")
     staged = materialize(tariff_service.as_staged_documents(replies), stage_path)
     return tariff_replies.land_replies(staged)
+
+
+def reply_member_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every member that the staged replies contain, with its types, and whether landing reads it."""
+    return reply_members.member_inventory(read_table(spark, root, "tariff_json_docs"))
