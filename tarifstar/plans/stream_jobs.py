@@ -18,7 +18,7 @@ from tarifstar.plans.tariff_jobs import STREAM_LATEST_TARIFFS_SQL as _LATEST_SQL
 from tarifstar.plans.warehouse_jobs import TRUSTED_TARIFFS_SQL as _TRUSTED_SQL
 from tarifstar.schema import COUNT_COLUMNS, RAW_COMPLAINT_COLUMNS, RAW_COMPLAINT_SCHEMA
 from tarifstar.sources.storage import new_run_dir, table_path
-from tarifstar.streaming import fact, landing
+from tarifstar.streaming import fact, landing, silence
 
 
 def stream_land_ranking_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -66,6 +66,25 @@ def stream_latest_tariffs(spark: SparkSession, root: str) -> DataFrame:
 STREAM_LATEST_TARIFFS_SQL = _LATEST_SQL
 
 
+def silent_tariff_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Silences of over 30 days of each institution key, found by a stream over all envelopes."""
+    run = new_run_dir(spark, "stream-silence")
+    silence.silence_stream(spark, table_path(root, "tariff_envelopes"), run, f"{run}/checkpoint").awaitTermination()
+    return silence.read_silences(spark, run)
+
+
+SILENT_TARIFF_KEYS_SQL = """
+WITH answered AS (SELECT DISTINCT cnpj, fetched_at FROM tariff_envelopes WHERE value IS NOT NULL),
+begun AS (SELECT cnpj, min(fetched_at) AS fetched_at FROM tariff_envelopes GROUP BY 1),
+starts AS (SELECT * FROM answered UNION SELECT * FROM begun),
+gaps AS (
+  SELECT s.cnpj, s.fetched_at AS silent_since, min(a.fetched_at) AS cleared_at
+  FROM starts s LEFT JOIN answered a ON a.cnpj = s.cnpj AND a.fetched_at > s.fetched_at GROUP BY 1, 2
+)
+SELECT * FROM gaps
+WHERE coalesce(cleared_at, (SELECT max(fetched_at) FROM tariff_envelopes)) - silent_since > INTERVAL 30 DAY"""
+
+
 def stream_fact_complaints(spark: SparkSession, root: str) -> DataFrame:
     """The complaint fact with member texts, kept current by a stream over raw complaints and replies."""
     run = new_run_dir(spark, "stream-fact")

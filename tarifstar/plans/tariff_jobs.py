@@ -7,19 +7,21 @@ dialect over the raw tables, for the tests.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifstar.functions.numbers import lenient_integer_sql
 from tarifstar.functions.requests import request_url, stage_label
+from tarifstar.functions.times import as_utc_literal
 from tarifstar.operators import history, latest, tariffs
 from tarifstar.plans import merges
 from tarifstar.plans import sqlparts as S
-from tarifstar.schema import TRUSTED_TARIFF_COLUMNS
+from tarifstar.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, TRUSTED_TARIFF_COLUMNS
 from tarifstar.sources import reply_members, staging, tariff_replies, tariff_service
 from tarifstar.sources.storage import materialize, new_run_dir, read_table
+from tarifstar.sources.versions import commit, read_versions
 
 # Default list address of the tariff service used when no base is given.
 DEFAULT_SERVICE_BASE = "https://tarifas.example.invalid/odata/v1/ListaTarifasPorInstituicao"
@@ -381,3 +383,53 @@ def fetch_and_land(
 def reply_member_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every member that the staged replies contain, with its types, and whether landing reads it."""
     return reply_members.member_inventory(read_table(spark, root, "tariff_json_docs"))
+
+
+def due_keys(raw_complaints: DataFrame, envelopes: DataFrame, at: datetime, max_age: timedelta) -> DataFrame:
+    """Fetchable keys (CNPJ_IF) without a successful reply that is at most ``max_age`` old at ``at``, with the last one's time."""
+    answered = envelopes.where(F.col("value").isNotNull()).groupBy(F.col("cnpj").alias("CNPJ_IF")).agg(F.max("fetched_at").alias("last_fetched_at"))
+    keys = latest.fetch_keys(raw_complaints).select("CNPJ_IF").join(answered, "CNPJ_IF", "left")
+    last = F.unix_micros("last_fetched_at")
+    return keys.where(last.isNull() | (last < F.unix_micros(as_utc_literal(at)) - F.lit(max_age // timedelta(microseconds=1))))
+
+
+def refetch_due(
+    raw_complaints: DataFrame,
+    envelopes: DataFrame,
+    path: str,
+    at: datetime,
+    max_age: timedelta = timedelta(days=365),
+    base: str = DEFAULT_SERVICE_BASE,
+    transport: tariff_service.Transport | None = None,
+    rounds: int = 8,
+    retries: int = 8,
+    backoff: float = 0.5,
+) -> DataFrame:
+    """Fetch the tariffs of due keys only, and add the replies to the raw tariffs at ``path``.
+
+    Keys are asked for in ``rounds``, each stored before the next.  So a run that is
+    repeated after a stop asks only for keys that are still due; ``envelopes`` are those
+    from before, and what is stored at ``path`` counts as well.  Returns each key that was
+    due with its tariffs, null where the service gave no good reply; the table
+    ``<path>/failed`` lists these keys with status and address.
+    """
+    spark = raw_complaints.sparkSession
+    known = envelopes.select(*ENVELOPE_COLUMNS).unionByName(read_refetched(spark, path))
+    run = new_run_dir(spark, "refetch")
+    due = materialize(due_keys(raw_complaints, known, at, max_age), f"{run}/due")
+    for i in range(rounds):
+        part = due.where(F.pmod(F.xxhash64("CNPJ_IF"), F.lit(rounds)) == i)
+        replies = tariff_service.fetch_replies(part, "CNPJ_IF", base, transport, retries=retries, backoff=backoff, report_failures=True)
+        # Stored first, so that nothing is asked for twice.
+        replies = materialize(replies, f"{run}/replies/round={i}")
+        landed = tariff_replies.land_replies(tariff_service.as_staged_documents(replies.where("body is not null")))
+        commit(landed.where("value is not null").select(*ENVELOPE_COLUMNS), path)
+    asked = spark.read.parquet(f"{run}/replies")
+    materialize(asked.where("body is null").select("cnpj", "url", "status", "fetched_at"), f"{path}/failed")
+    answered = latest.latest_envelopes(read_refetched(spark, path)).select(F.col("cnpj").alias("CNPJ_IF"), "value")
+    return due.join(answered, "CNPJ_IF", "left")
+
+
+def read_refetched(spark: SparkSession, path: str) -> DataFrame:
+    """Raw tariff envelopes that :func:`refetch_due` has stored."""
+    return read_versions(spark, path, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ENVELOPE_SCHEMA))
