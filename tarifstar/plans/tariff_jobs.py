@@ -401,7 +401,7 @@ def refetch_due(
     max_age: timedelta = timedelta(days=365),
     base: str = DEFAULT_SERVICE_BASE,
     transport: tariff_service.Transport | None = None,
-    rounds: int = 8,
+    rounds: int = 4,
     retries: int = 8,
     backoff: float = 0.5,
 ) -> DataFrame:
