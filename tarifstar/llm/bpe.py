@@ -175,7 +175,8 @@ def _encode_texts(path: str, decode: bool, keep: list[str]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices_of_bytes(batches, "text", _BYTES_AT_A_TIME):
             (ids,) = encode_by_words(batch.column("text"), _tokenizer_of_worker(path))
-            yield from _with_ids(batch.select(keep), ids, path, decode)
+            # Long texts come with their ids.
+            yield from _with_ids(batch.select(keep), pc.coalesce(batch.column("ids"), ids.cast(batch.schema.field("ids").type)), path, decode)
 
     return run
 
@@ -195,19 +196,23 @@ def _encode_pieces(path: str):
     return run
 
 
-def _join_text(path: str, decode: bool, keep: list[str]):
+def _join_text(path: str, keep: list[str]):
     def run(group: pa.Table) -> pa.Table:
         rows = group.sort_by("piece").to_pylist()
         tokens = [(r["ids"], r["starts"], r["ends"]) for r in rows]
         ids = join_pieces([r["text"] for r in rows], tokens, _tokenizer_of_worker(path))[0]
-        kept = group.select(keep).slice(0, 1).combine_chunks().to_batches()[0]
-        return pa.Table.from_batches(_with_ids(kept, pa.array([ids], pa.list_(pa.int32())), path, decode))
+        return group.select(keep).slice(0, 1).append_column("ids", pa.array([ids], pa.list_(pa.int32())))
 
     return run
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str, decode: bool = False, piece_chars: int = PIECE_CHARS, carried: Sequence[str] = ()
+    docs: DataFrame,
+    tokenizer_file: str,
+    decode: bool = False,
+    piece_chars: int = PIECE_CHARS,
+    carried: Sequence[str] = (),
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id and ids, and with ``decode`` the text that they decode to.
 
@@ -215,15 +220,16 @@ def encode(
     adding special tokens.  A null text counts as empty and has no ids.  Rows
     are independent of each other, so null or repeated doc_ids are kept as they
     are.  The columns named in ``carried`` follow doc_id unchanged, and others are
-    ignored.  The result is in no particular order.  ``tokenizer_file`` must be
-    readable on every executor.
+    ignored.  The result is in order of those in ``order_by``, or in none; texts are
+    sorted before they are encoded, as their ids take more room.  ``tokenizer_file``
+    must be readable on every executor.
     """
     keep = ["doc_id", *carried]
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(keep).schema)
     schema = f"{kept}, ids array<int>" + ", decoded string" * decode
     size = F.length("text")
     texts = docs.select(*keep, "text")
-    short = texts.where(size.isNull() | (size <= piece_chars)).mapInArrow(_encode_texts(tokenizer_file, decode, keep), schema)
+    short = texts.where(size.isNull() | (size <= piece_chars)).withColumn("ids", F.lit(None).cast("array<int>"))
     long_ = texts.where(size > piece_chars).withColumn("row", F.monotonically_increasing_id())
     long_ = materialize(long_, f"{new_run_dir(docs.sparkSession, 'long-texts')}/texts")
     # Halved until no piece is too long.
@@ -235,4 +241,9 @@ def encode(
     tokens = pieces.repartition("row", "piece").mapInArrow(
         _encode_pieces(tokenizer_file), f"row bigint, piece int, {kept}, text string, ids array<int>, starts array<int>, ends array<int>"
     )
-    return short.unionByName(tokens.groupBy("row").applyInArrow(_join_text(tokenizer_file, decode, keep), schema))
+    joined = tokens.groupBy("row").applyInArrow(_join_text(tokenizer_file, keep), f"{kept}, ids array<int>")
+    if order_by:  # a sort reads its input twice
+        joined = materialize(joined, f"{new_run_dir(docs.sparkSession, 'long-texts')}/ids")
+    both = short.unionByName(joined.withColumn("text", F.lit(None).cast("string")))
+    both = both.orderBy(*order_by) if order_by else both
+    return both.mapInArrow(_encode_texts(tokenizer_file, decode, keep), schema)

@@ -92,3 +92,11 @@ def test_pipeline_drops_near_copies_from_four_fifths_on(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, blocks string")
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_pipeline_keeps_different_texts_of_one_id(spark):
+    texts = {i: " ".join(f"{c}{n}" for n in range(60)) for i, c in enumerate("abc")}
+    rows = [(7, texts[0], "en", "s", 1, ""), (7, texts[1], "en", "s", 1, ""), (7, texts[1], "en", "s", 1, ""), (8, texts[2], "en", "s", 1, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, blocks string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(7, texts[0]), (7, texts[1]), (8, texts[2])]
