@@ -34,9 +34,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least doc_id of each group of near copies, once if its row is repeated."""
+    """The document with the least doc_id of each group of near copies; of rows that are equal in all columns, one.
+
+    Rows that share a doc_id but not their text all stay, and so do rows without one.
+    """
     kept = near_duplicates(docs, threshold_percent=NEAR_COPY_PERCENT).where("kept and doc_id is not null").select("doc_id").distinct()
-    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    chosen = docs.join(kept, "doc_id", "left_semi").dropDuplicates()
     return chosen.unionByName(docs.where("doc_id is null"))
 
 
@@ -52,9 +55,7 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document and the text that they decode to, with and in the order of the mix."""
-    encoded = encode(docs, tokenizer_file(), decode=True, carried=MIX_ORDER)
-    # Stored first, as a sort reads its input twice.
-    return materialize(encoded, f"{new_run_dir(spark, 'encoded')}/texts").orderBy(MIX_ORDER)
+    return encode(docs, tokenizer_file(), decode=True, carried=MIX_ORDER, order_by=MIX_ORDER)
 
 
 STAGES = [
