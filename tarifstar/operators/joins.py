@@ -3,7 +3,8 @@
 * :func:`lookup` joins a dimension: broadcast when its (known) row count is
   under a limit, otherwise a shuffle join that splits hot keys.
 * :func:`salted_join` is a shuffle equi-join that spreads hot keys over a
-  grid of tasks.  The grid of a key grows with its pairs, so that no cell has
+  grid of tasks; all other keys are joined plainly, with one shuffle of each side.
+  The grid of a key grows with its pairs, so that no cell has
   many more than ``pairs_per_task``.  A left row is placed in grid row
   ``a = hash(row) mod A`` and copied to every column ``b``; a right row is
   placed in column ``b = hash(row) mod B`` and copied to every grid row ``a``.
@@ -17,17 +18,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarifstar.sources.storage import materialize, new_run_dir
+
 # Rows of one key on one side that a single task should handle before the key is split.
 DEFAULT_ROWS_PER_TASK = 2_000_000
 # Result rows of one key that a single task should make before the key is split.
 DEFAULT_PAIRS_PER_TASK = 20_000_000
 # Equal rows that are joined as one; their number on both sides multiplies.
 MAX_COPIES = 1_000
-# Places over which rows with a null key are spread in a left join.
-NULL_KEY_SALTS = 1 << 20
 # Largest dimension, in estimated bytes, that is broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Copies of one row generated together in replicate_rows.
@@ -74,12 +77,12 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join ``left`` and ``right`` on the paired keys, splitting hot keys on both sides.
 
-    Null keys never match, as in SQL equality; a left join spreads their rows
-    over all tasks.  A left join splits only the left side (right rows of one
-    key must meet a left row once), so it suits many-to-one lookups.  The
-    output has the columns of both sides, which must be of types that can be
-    grouped; as in any grouping, -0.0 becomes 0.0.  ``left_count_source`` is a cheaper frame with the same rows per
-    key as ``left`` (for instance ``left`` before unique-key lookups) to count on.
+    Rows are counted per key first, which runs a job.  Null keys never match, as in SQL
+    equality.  A left join splits only the left side (right rows of one key must meet a
+    left row once), so it suits many-to-one lookups.  The output has the columns of both
+    sides, which must be of types that can be grouped; as in any grouping, -0.0 may become
+    0.0.  ``left_count_source`` is a cheaper frame with the same rows per key as ``left``
+    (for instance ``left`` before unique-key lookups) to count on.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
@@ -88,27 +91,41 @@ def salted_join(
     grid = key_grid(left_rows, _rows_per_key(right, right_keys, names, "_rrows"), names, rows_per_task, pairs_per_task)
     if how == "left":
         grid = grid.withColumn("_b", F.lit(1))
-    grid = F.broadcast(grid)
-
-    def place(df: DataFrame, keys: list[Column], own: str, other: str, prefix: str) -> DataFrame:
-        rows = _collapse(df.select("*", *[k.alias(prefix + n) for k, n in zip(keys, names)]), prefix + "_n", prefix + "_part")
-        keyed = rows.join(grid, [F.col(prefix + n) == grid[n] for n in names], "left").drop(*names)
-        no_key = F.greatest(*[F.col(prefix + n).isNull() for n in names], F.lit(False))
-        salts = F.when(no_key, NULL_KEY_SALTS).otherwise(F.coalesce(F.col(own), F.lit(1)))
-        row_hash = F.xxhash64(*df.columns, prefix + "_part")
-        return keyed.select(
+    grid = materialize(grid, f"{new_run_dir(left.sparkSession, 'hot-keys')}/grid")
+    keyed = left.select("*", *[k.alias("_l" + n) for k, n in zip(left_keys, names)])
+    other = right.select("*", *[k.alias("_r" + n) for k, n in zip(right_keys, names)])
+    columns = [*left.columns, *right.columns]
+    parts = []
+    if how == "left":  # rows without a key would all go to one task
+        no_key = F.greatest(*[F.col("_l" + n).isNull() for n in names], F.lit(False))
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema]
+        parts.append(keyed.where(no_key).select(*left.columns, *nothing))
+        keyed = keyed.where(~no_key)
+    hot = None if grid.isEmpty() else F.broadcast(grid)
+    cold = keyed if hot is None else keyed.join(hot, [F.col("_l" + n) == hot[n] for n in names], "left_anti")
+    parts.append(cold.join(other, [F.col("_l" + n) == F.col("_r" + n) for n in names], how).select(columns))
+    if hot is not None:
+        parts.append(_grid_join(keyed, other, hot, names, how).select(columns))
+    return reduce(DataFrame.union, parts)
+
+
+def _grid_join(left: DataFrame, right: DataFrame, grid: DataFrame, names: list[str], how: str) -> DataFrame:
+    """Join the rows whose keys are in ``grid``, each key over its grid of tasks."""
+
+    def place(df: DataFrame, own: str, other: str, prefix: str) -> DataFrame:
+        hot = df.join(grid.select(*names), [F.col(prefix + n) == grid[n] for n in names], "left_semi")
+        rows = _collapse(hot, prefix + "_n", prefix + "_part").join(grid, [F.col(prefix + n) == grid[n] for n in names])
+        return rows.select(
             *df.columns,
-            *[prefix + n for n in names],
             prefix + "_n",
-            F.pmod(row_hash, salts.cast("long")).cast("int").alias(prefix + own),
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)).alias(prefix + other),
+            F.pmod(F.xxhash64(*df.columns, prefix + "_part"), F.col(own).cast("long")).cast("int").alias(prefix + own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(prefix + other),
         )
 
-    lk = place(left, left_keys, "_a", "_b", "_l")
-    rk = place(right, right_keys, "_b", "_a", "_r")
+    lk, rk = place(left, "_a", "_b", "_l"), place(right, "_b", "_a", "_r")
     cond = [F.col("_l" + n) == F.col("_r" + n) for n in [*names, "_a", "_b"]]
     copies = F.col("_l_n") * F.coalesce(F.col("_r_n"), F.lit(1))
-    return lk.join(rk, cond, how).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))).select(*left.columns, *right.columns)
+    return lk.join(rk, cond, how).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
 
 
 def lookup(
