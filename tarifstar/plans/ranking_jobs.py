@@ -13,8 +13,9 @@ from tarifstar.functions.numbers import LENIENT_NUMBER_PATTERN, lenient_integer_
 from tarifstar.operators import cleaning, latest, profiling, ranking, recovery, tariffs
 from tarifstar.operators.components import identity_clusters
 from tarifstar.plans import sqlparts as S
+from tarifstar.plans.warehouse import quarantine_rejects
 from tarifstar.schema import COUNT_COLUMNS
-from tarifstar.sources.storage import read_table
+from tarifstar.sources.storage import new_run_dir, read_table
 
 
 def _trusted(spark: SparkSession, root: str) -> DataFrame:
@@ -146,9 +147,11 @@ def approx_distinct_institutions_per_quarter(spark: SparkSession, root: str) ->
     return ranking.approx_distinct_keys(_trusted(spark, root))
 
 
-def complaint_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows dropped for a non-numeric key, counted per key text."""
-    return profiling.rejected_key_counts(_raw(spark, root))
+def complaint_rejects(spark: SparkSession, root: str, layer_root: str | None = None) -> DataFrame:
+    """Raw rows dropped for a non-numeric key, counted per key text; keeps them as the table ``quarantine/complaint_rejects``."""
+    layer_root = layer_root or new_run_dir(spark, "layers")
+    quarantine_rejects(_raw(spark, root), layer_root)
+    return profiling.rejected_key_counts(read_table(spark, f"{layer_root}/quarantine", "complaint_rejects"))
 
 
 COMPLAINT_REJECTS_SQL = (

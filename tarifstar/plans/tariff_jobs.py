@@ -20,7 +20,7 @@ from tarifstar.plans import merges
 from tarifstar.plans import sqlparts as S
 from tarifstar.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, TRUSTED_TARIFF_COLUMNS
 from tarifstar.sources import reply_members, staging, tariff_replies, tariff_service
-from tarifstar.sources.storage import materialize, new_run_dir, read_table
+from tarifstar.sources.storage import materialize, new_run_dir, read_table, table_path
 from tarifstar.sources.versions import commit, read_versions
 
 # Default list address of the tariff service used when no base is given.
@@ -359,6 +359,7 @@ def fetch_and_land(
     partitions: int = 8,
     failed_path: str | None = None,
     backoff: float = 0.5,
+    layer_root: str | None = None,
 ) -> DataFrame:
     """Fetch the tariff list of every key passing the 32-bit probe, stage the replies, land them.
 
@@ -366,7 +367,8 @@ def fetch_and_land(
     reply, many per file); the returned envelopes are read from the staged
     copy, so retried or repeated actions never repeat requests.  A request that
     fails for good stops the job.  With ``failed_path``, such keys are stored
-    there with their status and address instead, and the others are landed.
+    there with their status and address instead, and the others are landed.  With
+    ``layer_root``, the envelopes are written there as the raw tariffs table.
     """
     keys = latest.fetch_keys(raw_complaints)
     replies = tariff_service.fetch_replies(
@@ -376,8 +378,8 @@ def fetch_and_land(
         replies = materialize(replies, f"{failed_path}_replies")
         materialize(replies.where("body is null").select("cnpj", "url", "status", "fetched_at"), failed_path)
         replies = replies.where("body is not null")
-    staged = materialize(tariff_service.as_staged_documents(replies), stage_path)
-    return tariff_replies.land_replies(staged)
+    landed = tariff_replies.land_replies(materialize(tariff_service.as_staged_documents(replies), stage_path))
+    return materialize(landed, table_path(layer_root, "tariff_envelopes")) if layer_root else landed
 
 
 def reply_member_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each function takes a SparkSession and the folder holding the raw tables
 (``complaint_ranking_raw``, ``tariff_envelopes``, ...) and returns a
-DataFrame.  Where the result can be stated in SQL, a ``<NAME>_SQL``
+DataFrame.  Those that build a table write it to ``layer_root`` (a fresh folder by default)
+and, given a connection, to that database.  Where the result can be stated in SQL, a ``<NAME>_SQL``
 constant beside the function states it in DuckDB's dialect over the raw
 tables; the tests compare the two.
 """
@@ -52,17 +53,25 @@ def raw_envelopes(spark: SparkSession, root: str) -> DataFrame:
 # --- trusted layer -----------------------------------------------------------
 
 
-def trusted_complaints(spark: SparkSession, root: str) -> DataFrame:
+def _written(df: DataFrame, name: str, layer_root: str | None, conn: relational.Connection | None) -> DataFrame:
+    return publishing.write_everywhere(df, name, layer_root or new_run_dir(df.sparkSession, "layers"), conn)
+
+
+def trusted_complaints(
+    spark: SparkSession, root: str, layer_root: str | None = None, conn: relational.Connection | None = None
+) -> DataFrame:
     """Typed complaint ranking: lenient casts, zero-filled counts, numeric keys only."""
-    return cleaning.trusted_complaints(raw_complaints(spark, root))
+    return _written(cleaning.trusted_complaints(raw_complaints(spark, root)), "trusted_complaints", layer_root, conn)
 
 
 TRUSTED_COMPLAINTS_SQL = S.with_ctes(S.TRUSTED_COMPLAINTS_CTE, body="SELECT * FROM trusted_complaints")
 
 
-def trusted_tariffs(spark: SparkSession, root: str) -> DataFrame:
+def trusted_tariffs(
+    spark: SparkSession, root: str, layer_root: str | None = None, conn: relational.Connection | None = None
+) -> DataFrame:
     """One typed row per tariff item of every landed reply, without de-duplication."""
-    return cleaning.trusted_tariffs(raw_envelopes(spark, root))
+    return _written(cleaning.trusted_tariffs(raw_envelopes(spark, root)), "trusted_tariffs", layer_root, conn)
 
 
 TRUSTED_TARIFFS_SQL = S.with_ctes(S.ITEMS_CTE, S.TRUSTED_TARIFFS_CTE, body="SELECT * FROM trusted_tariffs")
@@ -71,30 +80,30 @@ TRUSTED_TARIFFS_SQL = S.with_ctes(S.ITEMS_CTE, S.TRUSTED_TARIFFS_CTE, body="SELE
 # --- dimensions ----------------------------------------------------------------
 
 
-def _dimension(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _dimension(spark: SparkSession, root: str, table: str, layer_root: str | None, conn: relational.Connection | None) -> DataFrame:
     spec = modeling.DIMENSION_BY_TABLE[table]
     complaints = cleaning.trusted_complaints(raw_complaints(spark, root))
-    return modeling.build_dimension(spec, complaints, new_run_dir(spark, "dimension")).df
+    return _written(modeling.build_dimension(spec, complaints, new_run_dir(spark, "dimension")).df, table, layer_root, conn)
 
 
-def dim_category(spark: SparkSession, root: str) -> DataFrame:
+def dim_category(spark: SparkSession, root: str, layer_root: str | None = None, conn: relational.Connection | None = None) -> DataFrame:
     """Category dimension: distinct upper-cased categories with dense ids."""
-    return _dimension(spark, root, "DM_CATEGORIA")
+    return _dimension(spark, root, "DM_CATEGORIA", layer_root, conn)
 
 
-def dim_type(spark: SparkSession, root: str) -> DataFrame:
+def dim_type(spark: SparkSession, root: str, layer_root: str | None = None, conn: relational.Connection | None = None) -> DataFrame:
     """Institution-type dimension: distinct upper-cased types with dense ids."""
-    return _dimension(spark, root, "DM_TIPO")
+    return _dimension(spark, root, "DM_TIPO", layer_root, conn)
 
 
-def dim_index(spark: SparkSession, root: str) -> DataFrame:
+def dim_index(spark: SparkSession, root: str, layer_root: str | None = None, conn: relational.Connection | None = None) -> DataFrame:
     """Complaint-index dimension: distinct non-null upper-cased index texts."""
-    return _dimension(spark, root, "DM_INDICE")
+    return _dimension(spark, root, "DM_INDICE", layer_root, conn)
 
 
-def dim_institution(spark: SparkSession, root: str) -> DataFrame:
+def dim_institution(spark: SparkSession, root: str, layer_root: str | None = None, conn: relational.Connection | None = None) -> DataFrame:
     """Institution dimension: distinct (upper-cased name, exact key) pairs."""
-    return _dimension(spark, root, "DM_INSTITUICAO")
+    return _dimension(spark, root, "DM_INSTITUICAO", layer_root, conn)
 
 
 DIM_CATEGORY_SQL = S.with_ctes(S.TRUSTED_COMPLAINTS_CTE, S.DIMENSIONS_CTE, body="SELECT * FROM dm_categoria")
@@ -137,9 +146,11 @@ UNION ALL SELECT 'DM_INSTITUICAO', ID_INST, INSTITUIO_FINANCEIRA, CNPJ_IF FROM d
 # --- fact ----------------------------------------------------------------------
 
 
-def fact_complaint_index(spark: SparkSession, root: str) -> DataFrame:
+def fact_complaint_index(
+    spark: SparkSession, root: str, layer_root: str | None = None, conn: relational.Connection | None = None
+) -> DataFrame:
     """The complaint fact over all landed replies (repeated fetches multiply rows)."""
-    return warehouse_from_root(spark, root).fact
+    return _written(warehouse_from_root(spark, root).fact, FACT_TABLE, layer_root, conn)
 
 
 FACT_COMPLAINT_INDEX_SQL = S.with_ctes(
@@ -435,7 +446,7 @@ GROUP BY f.ANO, c.CATEGORIA, t.TIPO"""
 
 def warehouse_sql_report(spark: SparkSession, root: str, statement: str = FEES_OVERVIEW) -> DataFrame:
     """Result of an SQL statement that may name all seven warehouse tables."""
-    complaints, tariffs = trusted_complaints(spark, root), trusted_tariffs(spark, root)
+    complaints, tariffs = cleaning.trusted_complaints(raw_complaints(spark, root)), cleaning.trusted_tariffs(raw_envelopes(spark, root))
     return sql_over_views(spark, statement, **write_warehouse(complaints, tariffs, new_run_dir(spark, "report")))
 
 
@@ -448,6 +459,7 @@ WAREHOUSE_SQL_REPORT_SQL = S.with_ctes(
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The fact after arriving files were added to an existing warehouse, whose ids stay as they are."""
     path = new_run_dir(spark, "incremental")
-    incremental.start_warehouse(trusted_complaints(spark, root), trusted_tariffs(spark, root), path)
+    complaints, tariffs = cleaning.trusted_complaints(raw_complaints(spark, root)), cleaning.trusted_tariffs(raw_envelopes(spark, root))
+    incremental.start_warehouse(complaints, tariffs, path)
     incremental.apply_arrivals(spark, path, read_table(spark, root, "ranking_csv_lines"), read_table(spark, root, "tariff_json_docs"))
     return incremental.read_warehouse_table(spark, path, FACT_TABLE).select(*FACT_COLUMNS)
