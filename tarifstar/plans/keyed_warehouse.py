@@ -23,7 +23,7 @@ from tarifstar.sources import ranking_files, tariff_replies
 from tarifstar.sources.storage import materialize
 from tarifstar.sources.versions import WHOLE, add_record, versions_in_force
 
-BUCKETS = 256
+BUCKETS = 64
 KEYS = {"trusted_complaints": "CNPJ_IF", "trusted_tariffs": "CNPJ"}
 
 

@@ -93,9 +93,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows written by a foreachBatch sink, in ``schema`` order (empty when nothing was written)."""
     try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+        rows = spark.read.parquet(path)
+    except AnalysisException as err:
+        # Nothing was written yet, or only batches without rows.
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
+    return rows.select(*schema.fieldNames())
 
 
 # --- ranking files ------------------------------------------------------------------------
