@@ -55,7 +55,8 @@ SCRIPTS = {
 }
 _RANGES = sorted((a, b, i) for i, name in enumerate(SCRIPTS) for a, b in SCRIPTS[name])
 _FIRSTS, _LASTS, _CLASSES = (np.array(x) for x in zip(*_RANGES))
-_LETTERS = regex.compile(r"[\p{L}\p{M}]*\p{L}[\p{L}\p{M}]*")
+# Begun only where no letter or mark precedes, so a long run of marks is looked at once.
+_LETTERS = regex.compile(r"(?<![\p{L}\p{M}])\p{M}*+\p{L}[\p{L}\p{M}]*")
 
 
 @dataclass(frozen=True)

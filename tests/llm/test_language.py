@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from tarifstar.llm.language import best_path, identify, learn, reject_undetermined
+from tarifstar.llm.language import words_of, best_path, identify, learn, reject_undetermined
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, spans string"
 VOCABULARY = {
@@ -62,3 +62,9 @@ def test_best_path_beats_every_other():
             return sum(scores[i, p] for i, p in enumerate(path)) - 4 * sum(a != b for a, b in zip(path, path[1:]))
 
         assert abs(value(best_path(scores, 4.0)) - max(map(value, itertools.product(range(3), repeat=6)))) < 1e-4
+
+
+def test_words_beside_long_runs_of_marks():
+    marks = "\u0301" * 1_000_000
+    assert words_of(f"{marks} {marks}É a{marks[:2]} 1") == [marks + "é", "a" + marks[:2]]
+    assert words_of(marks) == []
