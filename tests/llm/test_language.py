@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from tarifstar.llm.language import words_of, best_path, identify, learn, reject_undetermined
+from tarifstar.llm.language import best_path, identify, learn, reject_undetermined, words_of
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, spans string"
 VOCABULARY = {
