@@ -17,6 +17,7 @@ from tarifstar.operators import cleaning, latest, modeling
 from tarifstar.operators.joins import replicate_rows
 from tarifstar.plans import incremental, publishing
 from tarifstar.plans import sqlparts as S
+from tarifstar.plans.bucketed_fact import BucketedFact
 from tarifstar.plans.warehouse import (
     fact_null_foreign_keys,
     quarantine_rejects,
@@ -456,6 +457,19 @@ WAREHOUSE_SQL_REPORT_SQL = S.with_ctes(
 )
 
 
+def fact_over_bucketed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The complaint fact over tables laid out by institution, which later joins and additions read without moving rows."""
+    run = new_run_dir(spark, "bucketed")
+    complaints = materialize(cleaning.trusted_complaints(raw_complaints(spark, root)), table_path(run, "trusted_complaints"))
+    tariffs = materialize(cleaning.trusted_tariffs(raw_envelopes(spark, root)), table_path(run, "trusted_tariffs"))
+    stored = BucketedFact(spark, "by_institution_" + run.rsplit("-", 1)[1], f"{run}/by_institution")
+    stored.start(modeling.with_dimension_ids(complaints, modeling.build_dimensions(complaints, run)), modeling.currency_tariffs(tariffs))
+    return stored.fact()
+
+
+FACT_OVER_BUCKETED_TABLES_SQL = FACT_COMPLAINT_INDEX_SQL
+
+
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The fact after arriving files were added to an existing warehouse, whose ids stay as they are."""
     path = new_run_dir(spark, "incremental")

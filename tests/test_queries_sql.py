@@ -17,6 +17,7 @@ PAIRS = {
     "dim_index": (warehouse_jobs.dim_index, warehouse_jobs.DIM_INDEX_SQL),
     "dim_institution": (warehouse_jobs.dim_institution, warehouse_jobs.DIM_INSTITUTION_SQL),
     "fact_complaint_index": (warehouse_jobs.fact_complaint_index, warehouse_jobs.FACT_COMPLAINT_INDEX_SQL),
+    "fact_over_bucketed_tables": (warehouse_jobs.fact_over_bucketed_tables, warehouse_jobs.FACT_OVER_BUCKETED_TABLES_SQL),
     "fact_in_force": (warehouse_jobs.fact_tariffs_in_force, warehouse_jobs.FACT_TARIFFS_IN_FORCE_SQL),
     "fact_latest": (warehouse_jobs.fact_complaint_index_latest_tariffs, warehouse_jobs.FACT_COMPLAINT_INDEX_LATEST_TARIFFS_SQL),
     "fact_null_foreign_keys": (warehouse_jobs.fact_null_foreign_key_counts, warehouse_jobs.FACT_NULL_FOREIGN_KEYS_SQL),
