@@ -21,7 +21,9 @@ members still lie in different components, the members outside the band's
 largest component meet the members of other components, so no link that would
 join two components is missed.  A parity mask of each set bounds the
 difference of two sets from below, so that only pairs that can still reach the
-threshold leave the join and are compared in full.
+threshold leave the join and are compared in full.  Members of very large such
+bands, for instance pages of one template, meet on their rarest shingles
+instead: similar sets must have one of those in common.
 
 Hot keys: classes and band minima are aggregated before the shuffle, and joins
 are equi-joins whose hot partitions adaptive execution splits.  Lineage is cut
@@ -51,6 +53,8 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Shingles signed at a time, which keeps the working arrays in the processor's cache.
 _BLOCK = 2048
+#: A band with more members doesn't compare them directly, but by their rarest shingles.
+DIRECT_MEMBERS = 1_000
 #: Bits of a set's parity mask.
 _MASK_BITS = 512
 
@@ -160,12 +164,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(100 * F.col("_s") >= percent * (F.col("_n") + F.col("_m") - F.col("_s"))).select("src", "dst")
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Of each set (id, shingles), those shingles of which any two sets that reach the threshold share at least one.
+
+    Similar sets share at least ``percent`` of each one's n shingles.  So in one order for
+    all sets, rarest first, they meet within the first n - percent * n + 1 of both.
+    Shingles that only one set has come first and can't meet, so they are left out.
+    """
+    # The hash tells apart several texts of one document.
+    each = sets.select("id", F.xxhash64("shingles").alias("_set"), F.size("shingles").alias("_n"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
+    ordered = each.join(common, "shingle").groupBy("id", "_set", "_n").agg(F.sort_array(F.collect_list(F.struct("_sets", "shingle"))).alias("_s"))
+    needed = F.size("_s") + 1 - F.ceil(F.col("_n") * percent / 100).cast("int")
+    return ordered.where(needed > 0).select("id", F.explode(F.slice("_s", F.lit(1), needed)).alias("_s")).select("id", "_s.shingle").distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     threshold_percent: int = THRESHOLD_PERCENT,
     words_per_shingle: int = WORDS_PER_SHINGLE,
     bands: int = BANDS,
     rows_per_band: int = ROWS_PER_BAND,
+    direct_members: int = DIRECT_MEMBERS,
 ) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -200,7 +220,7 @@ def near_duplicates(
     wanted = stars.select(F.col("src").alias("id")).unionByName(stars.select(F.col("dst").alias("id"))).distinct()
     wanted = classes.select("id", "text_key").join(wanted, "id").select(F.col("id").alias("doc_id"), "text_key").distinct()
     # A document that is repeated as a whole is shingled once.
-    sets = texts.join(wanted, ["doc_id", "text_key"], "left_semi").select(F.col("doc_id").alias("id"), "text")
+    sets = texts.join(wanted, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"]).select(F.col("doc_id").alias("id"), "text")
     sets = materialize(sets.mapInArrow(_full_sets(words_per_shingle), "id bigint, shingles array<bigint>"), f"{work}/sets")
     links = materialize(_confirmed(stars, sets, threshold_percent).distinct(), f"{work}/links")
     labels = component_labels(links, f"{work}/star_components")
@@ -208,18 +228,32 @@ def near_duplicates(
     # Bands whose members still lie in several components.
     placed = shared.select("band", "id").join(labels.withColumnRenamed("v", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     counted = placed.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = counted.groupBy("band").agg(F.max(F.struct("n", "label")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    mixed = materialize(placed.join(largest.select("band", F.col("top.label").alias("top")), "band"), f"{work}/mixed_bands")
+    largest = counted.groupBy("band").agg(
+        F.max(F.struct("n", "label")).alias("top"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members")
+    )
+    largest = largest.where("parts > 1").select("band", F.col("top.label").alias("top"), "members")
+    mixed = materialize(placed.join(largest, "band"), f"{work}/mixed_bands")
     described = mixed.join(classes.select("id", "n_shingles", "mask"), "id")
-    outside = described.where("label != top").select("band", F.col("id").alias("src"), F.struct("label", "n_shingles", "mask").alias("a"))
-    others = described.select("band", F.col("id").alias("dst"), "top", F.struct("label", "n_shingles", "mask").alias("b"))
+    direct = described.where(F.col("members") <= direct_members)
+    outside = direct.where("label != top").select("band", F.col("id").alias("src"), F.struct("label", "n_shingles", "mask").alias("a"))
+    others = direct.select("band", F.col("id").alias("dst"), "top", F.struct("label", "n_shingles", "mask").alias("b"))
     total = F.col("a.n_shingles") + F.col("b.n_shingles")
     apart = sum(F.bit_count(F.col("a.mask")[i].bitwiseXOR(F.col("b.mask")[i])) for i in range(_MASK_BITS // 64))
     # Between two members outside the largest component, one direction is enough.
     once = F.expr("a.label != b.label and (b.label = top or src < dst)")
     # With intersection s and difference d, total = 2s + d; the threshold on s bounds d.
     reachable = (100 + threshold_percent) * apart <= (100 - threshold_percent) * total
-    open_pairs = outside.join(others, (outside.band == others.band) & once & reachable).select("src", "dst").distinct()
+    open_pairs = outside.join(others, (outside.band == others.band) & once & reachable).select("src", "dst")
+
+    crowded = described.where(F.col("members") > direct_members).select("id", F.struct("label", "n_shingles", "mask").alias("a")).distinct()
+    crowded = materialize(crowded, f"{work}/crowded")
+    if not crowded.isEmpty():
+        rare = _rarest_shingles(sets.join(crowded.select("id").distinct(), "id", "left_semi"), threshold_percent).join(crowded, "id")
+        rare = materialize(rare, f"{work}/rarest_shingles")
+        one, two = rare.withColumnRenamed("id", "src"), rare.select("shingle", F.col("id").alias("dst"), F.col("a").alias("b"))
+        met = one.join(two, (one.shingle == two.shingle) & F.expr("src < dst and a.label != b.label") & reachable)
+        open_pairs = open_pairs.unionByName(met.select("src", "dst"))
+    open_pairs = open_pairs.distinct()
     open_pairs = materialize(open_pairs.join(stars, ["src", "dst"], "left_anti"), f"{work}/open_pairs")
     more = materialize(_confirmed(open_pairs, sets, threshold_percent).distinct(), f"{work}/more_links")
     if not more.isEmpty():

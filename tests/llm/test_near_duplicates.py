@@ -6,6 +6,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from tarifstar.llm.near_duplicates import near_duplicates, parity_mask, shingle_set, signature
 
 SCHEMA = "doc_id bigint, text string, id string, band string, label string"
@@ -36,7 +38,8 @@ def _edited(rnd, words, edits):
     return " ".join(words)
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("direct_members", [1000, 2])
+def test_matches_all_pairs(spark, direct_members):
     rnd = random.Random(11)
     base = [[f"w{rnd.randrange(500)}" for _ in range(n)] for n in (300, 120, 120, 30)]
     docs = [_edited(rnd, rnd.choice(base), rnd.randrange(9)) for _ in range(150)]
@@ -44,11 +47,12 @@ def test_matches_all_pairs(spark):
     docs = list(enumerate(docs, 1))
     rnd.shuffle(docs)
     df = spark.createDataFrame([(i, t, "x", "x", "x") for i, t in docs], SCHEMA).repartition(5)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(df).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(df, direct_members=direct_members).collect()}
     assert got == _expected(docs)
 
 
-def test_links_that_the_least_document_misses(spark):
+@pytest.mark.parametrize("direct_members", [1000, 2])
+def test_links_that_the_least_document_misses(spark, direct_members):
     # A chain of copies, each a little further from the first: only neighbours are linked.
     rnd = random.Random(2)
     words = [f"w{i}" for i in range(200)]
@@ -61,7 +65,7 @@ def test_links_that_the_least_document_misses(spark):
     rnd.shuffle(order)
     docs = [(order[i], t) for i, t in docs]
     df = spark.createDataFrame([(i, t, "", "", "") for i, t in docs], SCHEMA)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(df).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(df, direct_members=direct_members).collect()}
     assert got == _expected(docs)
     assert len({c for _, c, _ in got.values()}) == 1
 
@@ -74,6 +78,17 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert near_duplicates(df.limit(0)).collect() == []
 
 
+def test_many_repeats_and_many_pages_of_one_template(spark):
+    # Compared pair by pair, either group would take millions of comparisons of full sets.
+    template = [f"t{i}" for i in range(70)]
+    docs = [(i, " ".join(template + [f"p{i}x{j}" for j in range(30)])) for i in range(3000)]
+    near = [f"w{i}" for i in range(100)]
+    docs += [(5000, " ".join(near))] * 3000 + [(5001, " ".join([*near[:-1], "other"]))] * 3000
+    df = spark.createDataFrame([(i, t, "", "", "") for i, t in docs], SCHEMA).repartition(8)
+    got = {(r.doc_id, r.component_id) for r in near_duplicates(df).collect()}
+    assert got == {(i, i) for i in range(3000)} | {(5000, 5000), (5001, 5000)}
+
+
 def test_signature_estimates_similarity_and_mask_bounds_difference():
     rnd = random.Random(4)
     words = [f"w{i}" for i in range(400)]
