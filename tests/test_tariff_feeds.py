@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarifstar.plans import stream_jobs, tariff_jobs
 from tarifstar.plans.tariff_imports import import_tariffs
 from tarifstar.schema import ENVELOPE_SCHEMA, TRUSTED_TARIFF_COLUMNS
-from tarifstar.sources import relational
+from tarifstar.sources import relational, tariff_service
 from tarifstar.sources.key_slices import conditions, even_slices
 from tarifstar.sources.storage import read_table
 from tarifstar.streaming import silence
@@ -121,3 +121,24 @@ def test_only_due_keys_are_fetched_also_after_a_stop(spark, tmp_path, monkeypatc
     assert set(Counter(log.read_text().split())) == set(found) == due - stored
     assert {k for k, v in found.items() if v is None} == {"25", "31"} - stored
     assert {r.cnpj for r in spark.read.parquet(str(tmp_path / "raw" / "failed")).collect()} == {"25", "31"}
+
+
+class Neighbours:
+    """Answers with the address that was asked for before, in the same task."""
+
+    last = None
+
+    def __call__(self, url, timeout):
+        last, self.last = self.last, url
+        return 200, json.dumps({"value": [], "last": last})
+
+
+def test_a_task_asks_for_neighbouring_addresses_in_order(spark):
+    keys = spark.range(2_000).selectExpr("cast(id * 7919 % 2000 as string) as k")
+    replies = tariff_service.fetch_replies(keys, "k", "http://service/x", Neighbours(), partitions=3).select("url", "body").collect()
+    urls = sorted(r.url for r in replies)
+    before = dict(zip(urls[1:], urls))
+    last = {r.url: json.loads(r.body)["last"] for r in replies}
+    starts = [u for u in urls if last[u] is None]
+    assert len(urls) == 2_000 and len(starts) <= 3 + 2_000 // 500
+    assert all(last[u] == before[u] for u in urls if u not in starts)
