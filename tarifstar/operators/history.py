@@ -53,12 +53,16 @@ def price_history(envelopes: DataFrame) -> DataFrame:
     copies of a reply count once.  Replies without a key are left out.
     """
     answered = envelopes.where(F.col("value").isNotNull())
-    items = tariff_items(answered, "cnpj", "fetched_at").select(*typed_tariff_columns(), "fetched_at").distinct()
-    fetches = numbered_fetches(answered).withColumnRenamed("cnpj", "CNPJ")
     # Both columns are in the join key, so a key fetched very often is spread over tasks.
-    seen = items.join(fetches, ["CNPJ", "fetched_at"])
+    placed = answered.select("cnpj", "fetched_at", "value").join(numbered_fetches(answered), ["cnpj", "fetched_at"])
+    place = ["fetched_at", "_day", "_seq", "_next"]
+    seen = tariff_items(placed, "cnpj", *place).select(*typed_tariff_columns(), *place)
+    # As text, equal fees stay together from one step to the next, without being moved for each.
+    fee = F.when(F.col("VALORMAXIMO") == 0, F.lit("0.0")).otherwise(F.col("VALORMAXIMO").cast("string"))
+    seen = seen.withColumn("VALORMAXIMO", fee)
     tariff = TRUSTED_TARIFF_COLUMNS
-    run = F.col("_seq") - F.row_number().over(Window.partitionBy(*tariff, "_day").orderBy("_seq"))
+    # Copies have the same place and rank.
+    run = F.col("_seq") - F.dense_rank().over(Window.partitionBy(*tariff, "_day").orderBy("_seq"))
     in_day = seen.withColumn("_run", run).groupBy(*tariff, "_day", "_run").agg(
         F.min("_seq").alias("_from"),
         F.max("_seq").alias("_to"),
@@ -68,8 +72,9 @@ def price_history(envelopes: DataFrame) -> DataFrame:
     order = Window.partitionBy(*tariff).orderBy("_from")
     starts = F.coalesce(F.lag("_to").over(order) + 1 != F.col("_from"), F.lit(True)).cast("int")
     periods = in_day.withColumn("_start", starts).withColumn("_period", F.sum("_start").over(order))
-    return periods.groupBy(*tariff, "_period").agg(
+    history = periods.groupBy(*tariff, "_period").agg(
         F.min("valid_from").alias("valid_from"),
         F.max_by("valid_to", "_to").alias("valid_to"),
         F.sum(F.col("_to") - F.col("_from") + 1).cast("bigint").alias("n_fetches"),
-    ).drop("_period")
+    )
+    return history.withColumn("VALORMAXIMO", F.col("VALORMAXIMO").cast("float")).drop("_period")

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tarifstar.operators import cleaning, latest, modeling, ranking, tariffs
+from tarifstar.operators import cleaning, history, latest, modeling, ranking, tariffs
 from tarifstar.plans import merges, publishing, warehouse_jobs
 from tarifstar.plans.tariff_jobs import fetch_and_land
 from tarifstar.schema import ENVELOPE_SCHEMA, RAW_COMPLAINT_COLUMNS
@@ -356,3 +356,10 @@ def test_fee_change_summary_matches_brute_force(spark):
         hi = deltas[min(len(deltas) - 1, max(0, math.ceil(0.51 * len(deltas)) - 1))]
         assert any(abs(row.median_change - d) < 1e-9 for d in deltas)
         assert lo - 1e-9 <= row.median_change <= hi + 1e-9
+
+
+def test_price_history_moves_tariffs_once_for_days_and_once_for_periods(spark):
+    envelopes = spark.createDataFrame([], ENVELOPE_SCHEMA)
+    plan = history.price_history(envelopes)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "PERIODICIDADE" in line]
+    assert len(moved) == 2, plan
