@@ -10,6 +10,7 @@ from tarifstar.functions.text import fold_case
 from tarifstar.operators.ranking import quarter_number
 from tarifstar.operators.recovery import ASCII_WHITE
 from tarifstar.schema import TOTAL
+from tarifstar.sources.storage import materialize, new_run_dir
 
 # --- names with validity periods --------------------------------------------------------------
 
@@ -66,44 +67,85 @@ def with_valid_names(complaints: DataFrame, versions: DataFrame) -> DataFrame:
 
 # --- names that are nearly equal ----------------------------------------------------------------
 
-GRAM = 3
+def _without(text: Column, at: Column, n: int | Column = 1) -> Column:
+    """The text without the ``n`` characters after its first ``at``."""
+    return F.concat(F.substring(text, F.lit(1), at), F.substring(text, at + 1 + n, F.length(text)))
 
 
 def _deletions(name: Column, most: int) -> Column:
     """The text with up to ``most`` characters left out, in every way."""
     texts = F.array(name)
     for _ in range(most):
-        shorter = F.transform(
-            texts, lambda t: F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))), lambda i: F.concat(F.substring(t, 1, i - 1), F.substring(t, i + 1, F.length(t))))
-        )
+        shorter = F.transform(texts, lambda t: F.transform(F.sequence(F.lit(0), F.greatest(F.length(t), F.lit(1)) - 1), lambda i: _without(t, i)))
         texts = F.array_distinct(F.concat(texts, F.flatten(shorter)))
     return texts
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Short rows dealt to all tasks by ``key``, as far more is made of each than its size tells."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _branchings(texts: DataFrame) -> DataFrame:
+    """Where each text (id, text) parts from others: the lengths of beginnings (``ahead``) and endings (``back``)
+    that it shares with a text that goes on differently there."""
+    ways = F.explode(F.array(F.struct(F.lit(False).alias("back"), "text"), F.struct(F.lit(True).alias("back"), F.reverse("text").alias("text"))))
+    read = texts.select("id", ways.alias("w")).select("id", "w.*", F.length("w.text").alias("size"))
+    steps = read.select("*", F.explode(F.sequence(F.lit(0), "size")).alias("at"))
+    steps = steps.select(
+        "id", "back", "at", (F.col("at") == F.col("size")).alias("ends"),
+        F.xxhash64("back", F.substring("text", F.lit(1), F.col("at"))).alias("shared"), F.substring("text", F.col("at") + 1, F.lit(1)).alias("next"),
+    )
+    same = Window.partitionBy("shared")
+    parted = steps.withColumn("parts", ~F.col("ends") & (F.min("next").over(same) != F.max("next").over(same))).where("parts or ends")
+    return _spread(parted, "id").groupBy("id").agg(
+        F.collect_list(F.when(F.col("parts") & ~F.col("back"), F.col("at"))).alias("ahead"),
+        F.collect_list(F.when(F.col("parts") & F.col("back"), F.col("at"))).alias("back"),
+    )
+
+
+def _remainders(texts: DataFrame, most: int) -> DataFrame:
+    """Hashes (id, rest) of what is left of each text after leaving out up to ``most`` characters.
+
+    Two texts with at most that many edits between them have such a rest in common.  Their
+    first edit is where they part read forwards, and their last where they part read
+    backwards, so only characters at such places are left out, and any in between beyond two.
+    """
+    size = F.length("text")
+    firsts = F.flatten(F.transform("ahead", lambda at: F.transform(F.sequence(F.lit(1), F.least(F.lit(most), size - at)), lambda n: F.struct(at.alias("at"), n.alias("n")))))
+    none = F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("n")))
+    rest = texts.join(_branchings(texts), "id").select("id", "text", "back", F.explode(F.concat(none, firsts)).alias("first"))
+    rest = rest.select("id", _without(F.col("text"), F.col("first.at"), F.col("first.n")).alias("text"), "first", "back")
+    if most > 1:
+        later = F.filter("back", lambda at: (F.col("first.n") < 2) & (at < size - F.col("first.at")))
+        rest = rest.select("id", "text", F.explode(F.concat(F.array(F.lit(-1)), later)).alias("last"))
+        rest = rest.select("id", F.when(F.col("last") < 0, F.col("text")).otherwise(_without(F.col("text"), size - 1 - F.col("last"))).alias("text"))
+    if most > 2:
+        rest = rest.select("id", F.explode(_deletions(F.col("text"), most - 2)).alias("text"))
+    return rest.select("id", F.xxhash64("text").alias("rest"))
+
+
+def _to_compare(texts: DataFrame, most: int) -> DataFrame:
+    """Pairs of ids (x < y) of the texts that have a rest in common."""
+    rests = _spread(_remainders(texts, most), "rest")
+    x, y = (rests.select(F.col("id").alias(name), "rest") for name in "xy")
+    return x.join(y, "rest").where("x < y").select("x", "y").distinct()
+
+
 def similar_texts(texts: DataFrame, most: int = 2) -> DataFrame:
     """All pairs (a, b, distance) of the distinct non-null ``text`` values with 1 to ``most`` edits between them, a < b.
 
-    An edit inserts, deletes or replaces a character and touches at most three of a
-    text's sequences of three characters.  So two texts of which one is long enough share
-    one of their ``3 * most + 1`` rarest sequences, at nearly the same place.  Shorter ones
-    share what is left after some deletions.  Only such pairs are compared, and none is missed.
+    An edit inserts, deletes or replaces a character.  Only texts that become equal when
+    up to ``most`` characters of each are left out are compared, and no pair is missed.
+    So the work grows with the texts and the similar pairs, whatever words many texts share.
     """
-    size = F.length("text")
-    untouched = GRAM * (most + 1)  # characters from which on some sequence stays whole
-    starts = F.when(size >= GRAM, F.sequence(F.lit(1), size - GRAM + 1))
-    grams = texts.select("text", F.explode(F.transform(starts, lambda i: F.struct(F.substring("text", i, F.lit(GRAM)).alias("gram"), i.alias("at")))).alias("g")).select("text", "g.*")
-    rarity = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    in_order = F.sort_array(F.collect_list(F.struct("n", "gram", "at")))
-    rarest = grams.join(rarity, "gram").groupBy("text").agg(F.slice(in_order, 1, GRAM * most + 1).alias("keys"))
-    keyed = rarest.select("text", F.explode("keys").alias("k")).select("text", "k.gram", "k.at")
-    left, right = (keyed.select(F.col("text").alias(x), "gram", F.col("at").alias(f"at_{x}")) for x in "ab")
-    near = (F.abs(F.col("at_a") - F.col("at_b")) <= most) & (F.abs(F.length("a") - F.length("b")) <= most)
-    long_pairs = left.join(right, "gram").where((F.col("a") < F.col("b")) & near).select("a", "b")
-    short = texts.where(size < untouched).select("text", F.explode(_deletions(F.col("text"), most)).alias("rest"))
-    left, right = (short.select(F.col("text").alias(x), "rest") for x in "ab")
-    short_pairs = left.join(right, "rest").where(F.col("a") < F.col("b")).select("a", "b")
-    pairs = long_pairs.unionByName(short_pairs).distinct().withColumn("distance", F.levenshtein("a", "b", most))
-    return pairs.where(F.col("distance") > 0)
+    numbered = _spread(texts, "text").select(F.monotonically_increasing_id().alias("id"), "text")
+    numbered = materialize(numbered, f"{new_run_dir(texts.sparkSession, 'similar')}/texts")
+    pairs = _to_compare(numbered, most)
+    for name in "xy":
+        pairs = pairs.join(numbered.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}")), name)
+    pairs = pairs.select(F.least("text_x", "text_y").alias("a"), F.greatest("text_x", "text_y").alias("b"))
+    return pairs.withColumn("distance", F.levenshtein("a", "b", most)).where(F.col("distance") > 0)
 
 
 def misspelt_names(complaints: DataFrame) -> DataFrame:
@@ -111,6 +153,7 @@ def misspelt_names(complaints: DataFrame) -> DataFrame:
     name = F.btrim(fold_case("INSTITUIO_FINANCEIRA"), F.lit(ASCII_WHITE))
     rows = complaints.select(name.alias("name"), lenient_integer("CNPJ_IF").alias("key")).where("name != ''")
     keys = rows.groupBy("name", "key").agg(F.count(F.lit(1)).alias("n"))
+    keys = materialize(keys, f"{new_run_dir(complaints.sparkSession, 'names')}/keys")
     counts = keys.groupBy("name").agg(F.sum("n").alias("n"))
     pairs = similar_texts(counts.select(F.col("name").alias("text")))
     for x in "ab":

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from tarifstar.operators import names as name_operators
 from tarifstar.operators.names import name_versions, similar_texts, with_valid_names
 from tarifstar.schema import TOTAL
 
@@ -31,12 +32,23 @@ def test_similar_texts_equal_all_pairs(spark):
             text = text[:i] + rng.choice(["", "C", "A"]) + text[i + rng.choice([0, 1]) :]
             texts.add(text)
     rows = sorted(texts)
-    for most in (1, 2):
+    for most in (1, 2, 3):
         want = {(a, b, edits(a, b)) for i, a in enumerate(rows) for b in rows[i + 1 :] if edits(a, b) <= most}
         found = similar_texts(spark.createDataFrame([(t,) for t in rows], "text string"), most).collect()
         assert len(found) == len(want) and {tuple(r) for r in found} == {(*sorted((a, b), key=str.encode), d) for a, b, d in want}
 
 
+def test_names_with_the_same_common_words_are_not_all_compared(spark):
+    rng = random.Random(5)
+    # Made-up institutions that differ in one word only.
+    rows = sorted({f"COOPERATIVA DE CRÉDITO {''.join(rng.choices('ABCDEFGHIJKLMNOPQRSTUVWXYZ', k=9))} LTDA" for _ in range(2_000)})
+    rows.append(rows[0].replace("CRÉDITO", "CREDITO"))
+    texts = spark.createDataFrame([(t,) for t in rows], "text string")
+    assert [tuple(r) for r in similar_texts(texts).collect()] == [(*sorted([rows[0], rows[-1]], key=str.encode), 1)]
+    numbered = texts.select(F.monotonically_increasing_id().alias("id"), "text")
+    assert name_operators._to_compare(numbered, 2).count() < 10
+
+
 def test_names_valid_in_each_quarter(spark):
     rng = random.Random(8)
     rows = []
