@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +35,21 @@ def test_lenient_integer_32_bit_range(spark):
     assert [r[0] for r in df.select(lenient_integer("s", 32)).collect()] == [2147483647, None, None, -2147483648]
 
 
+def test_blank_texts_cost_no_more_than_numbers(spark):
+    n = F.col("id").cast("string")
+
+    def seconds(text) -> float:
+        rows = spark.range(0, 1_000_000, 1, 1).select(lenient_integer(text).alias("n"))
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            rows.agg(F.sum("n")).collect()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(F.translate(n, "0123456789", " " * 10)) < 4 * seconds(F.translate(n, "0123456789", "1234567891"))
+
+
 def test_truncating_flags_only_valid_dotted_numbers(spark):
     df = spark.createDataFrame([("1.9",), ("12",), ("1.2.3",), ("12.0",)], "s string")
     assert [r[0] for r in df.select(is_truncating("s")).collect()] == [True, False, False, True]
