@@ -5,8 +5,8 @@ their progress in a checkpoint folder, so a restart neither loses nor
 repeats input:
 
 * sinks written from ``foreachBatch`` replace the batch's own partition
-  (``_batch=<id>``, dynamic partition overwrite), so a replayed batch
-  overwrites what its first attempt wrote;
+  (``_batch=<id>``), so a replayed batch overwrites what its first attempt
+  wrote;
 * the plain file sink commits batches through its metadata log;
 * the latest-tariff upsert is idempotent, so replaying a batch is harmless.
 
@@ -81,13 +81,8 @@ def trigger(keep_running: bool) -> dict:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("_batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_batch")
-        .parquet(path)
-    )
+    """Write one batch as its own partition; its folder is named here, as dealing rows to partitions would sort them all."""
+    df.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -118,3 +118,12 @@ def test_fact_stream_keeps_running_and_pairs_late_tariffs(spark, tmp_path, small
         q.stop()
     got, want = landing.read_batches(spark, f"{out}/fact", MEMBER_FACT_SCHEMA), stream_fact_complaints(spark, small_dir)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_a_replayed_batch_replaces_its_first_attempt_even_without_rows(spark, tmp_path):
+    rows, out = spark.createDataFrame([(1,), (2,)], "n int"), str(tmp_path / "out")
+    landing.write_batch(rows, out, 0)
+    landing.write_batch(rows, out, 1)
+    landing.write_batch(rows.where("n > 2"), out, 1)
+    kept = spark.read.parquet(out)
+    assert [tuple(r) for r in kept.orderBy("n").collect()] == [(1, 0), (2, 0)]
