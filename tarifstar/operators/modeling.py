@@ -23,6 +23,7 @@ from tarifstar.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_ROWS_PER_
 from tarifstar.operators.keys import dense_ids
 from tarifstar.operators.ranking import quarter_number
 from tarifstar.schema import COUNT_COLUMNS, FACT_COLUMNS
+from tarifstar.sources.storage import materialize, new_run_dir
 
 
 @dataclass(frozen=True)
@@ -135,6 +136,25 @@ def with_dimension_ids(
     return df
 
 
+def keyed_complaints(
+    complaints: DataFrame,
+    dims: dict[str, Dimension],
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """What the fact needs of complaints: their key, foreign keys and counts, and the ``carry`` columns.
+
+    Rows are stored if a dimension was too large to broadcast: joins that split
+    hot keys read them several times, and would move them to the dimension each time.
+    """
+    ids = with_dimension_ids(complaints, dims, broadcast_bytes, rows_per_task)
+    keyed = ids.select("ANO", "TRIMESTRE", "CNPJ_IF", *carry, "ID_CAT", "ID_IP", "ID_INST", "ID_IND", *COUNT_COLUMNS)
+    if all(dims[spec.table].bytes <= broadcast_bytes for spec in DIMENSIONS):
+        return keyed
+    return materialize(keyed, f"{new_run_dir(keyed.sparkSession, 'keyed')}/complaints")
+
+
 def currency_tariffs(tariffs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Tariffs priced in currency: fee type 'REAL' after upper-casing and trimming."""
     return tariffs.where(is_currency_fee("TIPOVALOR")).select("CNPJ", "VALORMAXIMO", "DATAVIGENCIA", *carry)
@@ -154,9 +174,7 @@ def fact_complaint_index(
     than after the fan-out); the fan-out join splits hot institution keys.
     ``carry`` names extra tariff columns kept after the fact columns.
     """
-    keyed = with_dimension_ids(complaints, dims, broadcast_bytes, rows_per_task).select(
-        "ANO", "TRIMESTRE", "CNPJ_IF", "ID_CAT", "ID_IP", "ID_INST", "ID_IND", *COUNT_COLUMNS
-    )
+    keyed = keyed_complaints(complaints, dims, broadcast_bytes, rows_per_task)
     fees = currency_tariffs(tariffs, carry)
     # Lookups keep one row per complaint, so per-key counts come from the plain complaint rows.
     joined = salted_join(
@@ -205,14 +223,16 @@ def fact_tariffs_in_force(
     Rows without a year or quarter number are left out; the service code is
     kept, so a row is identified by the complaint row and the service.
     """
-    keyed = with_dimension_ids(complaints, dims, broadcast_bytes, rows_per_task)
-    keyed = keyed.withColumn("_end", quarter_end(F.col("ANO"), quarter_number())).where(F.col("_end").isNotNull())
-    periods = keyed.select("CNPJ_IF", "_end").distinct()
-    in_force = tariffs_in_force(periods, versions).withColumnRenamed("_end", "_tend")
-    left = keyed.select("ANO", "TRIMESTRE", "CNPJ_IF", "_end", "ID_CAT", "ID_IP", "ID_INST", "ID_IND", *COUNT_COLUMNS)
+    dated = complaints.withColumn("_end", quarter_end(F.col("ANO"), quarter_number())).where(F.col("_end").isNotNull())
+    # Stored once, as the join reads them for its counts and for its rows.
+    in_force = materialize(
+        tariffs_in_force(dated.select("CNPJ_IF", "_end").distinct(), versions).withColumnRenamed("_end", "_tend"),
+        f"{new_run_dir(complaints.sparkSession, 'in-force')}/tariffs",
+    )
+    left = keyed_complaints(dated, dims, broadcast_bytes, rows_per_task, carry=("_end",))
     joined = salted_join(
         left, in_force, [F.col("CNPJ_IF"), F.col("_end")], [F.col("CNPJ"), F.col("_tend")], "inner", rows_per_task,
-        left_count_source=complaints.withColumn("_end", quarter_end(F.col("ANO"), quarter_number())).where(F.col("_end").isNotNull()),
+        left_count_source=dated,
     )
     cols = FACT_COLUMNS[:13] + ["CODIGOSERVICO", "VALORMAXIMO", "DATAVIGENCIA"]
     return joined.select(*cols)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
+from tarifstar.operators import modeling
 from tarifstar.operators.components import component_labels, identity_clusters
 from tarifstar.operators.joins import lookup, replicate_rows, salted_join
 from tarifstar.operators.keys import dense_ids
+from tarifstar.schema import COUNT_COLUMNS
 
 
 def _rows(df):
@@ -165,3 +168,19 @@ def test_fact_is_the_same_with_forced_shuffles_and_salts(spark, tmp_path):
     forced = modeling.fact_complaint_index(complaints, tariffs, dims, broadcast_bytes=0, rows_per_task=20)
     assert "BroadcastExchange" in forced._jdf.queryExecution().executedPlan().toString()
     assert _rows(forced) == _rows(default)
+
+
+def test_large_dimensions_are_joined_once_before_the_fan_out(spark, tmp_path):
+    counts = {c: 1 for c in COUNT_COLUMNS}
+    texts = {"TRIMESTRE": "1", "CATEGORIA": "a", "TIPO": "b", "INSTITUIO_FINANCEIRA": "c", "NDICE": "d"}
+    fields = ", ".join(["ANO int", "CNPJ_IF string", *[f"{c} string" for c in texts], *[f"{c} bigint" for c in counts]])
+    complaints = spark.createDataFrame([(2020, str(k % 3), *texts.values(), *counts.values()) for k in range(30)], fields)
+    versions = spark.createDataFrame(
+        [(str(k), "s", dt.date(2019, 1, 1), 1.0, dt.datetime(2020, 1, 1), "Real") for k in range(3)],
+        "CNPJ string, CODIGOSERVICO string, DATAVIGENCIA date, VALORMAXIMO float, fetched_at timestamp, TIPOVALOR string",
+    )
+    dims = modeling.build_dimensions(complaints, str(tmp_path / "dims"))
+    for build in (modeling.fact_complaint_index, modeling.fact_tariffs_in_force):
+        fact = build(complaints, versions, dims, broadcast_bytes=0)
+        assert fact._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+        assert fact.count() == 30
