@@ -463,7 +463,7 @@ def fact_over_bucketed_tables(spark: SparkSession, root: str) -> DataFrame:
     complaints = materialize(cleaning.trusted_complaints(raw_complaints(spark, root)), table_path(run, "trusted_complaints"))
     tariffs = materialize(cleaning.trusted_tariffs(raw_envelopes(spark, root)), table_path(run, "trusted_tariffs"))
     stored = BucketedFact(spark, "by_institution_" + run.rsplit("-", 1)[1], f"{run}/by_institution")
-    stored.start(modeling.with_dimension_ids(complaints, modeling.build_dimensions(complaints, run)), modeling.currency_tariffs(tariffs))
+    stored.start(modeling.keyed_complaints(complaints, modeling.build_dimensions(complaints, run)), modeling.currency_tariffs(tariffs))
     return stored.fact()
 
 
