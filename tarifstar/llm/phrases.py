@@ -11,6 +11,9 @@ Words and pairs of words are counted first, and the counts of all shards summed.
 all shards grow the pairs that are frequent in the whole language by one word at a time,
 in turn at the left and at the right, as long as all pairs within are frequent.  A phrase
 can't be more frequent than the pairs in it, so nothing is missed.
+
+A shard has up to one count for each of its words and each length of phrase.  They are
+dealt to parts by the words of the phrase, packed, and summed part by part.
 """
 
 from __future__ import annotations
@@ -34,20 +37,24 @@ LONGEST_PHRASE = 5
 #: UTF-8 bytes of text in a shard, and of those read at a time.
 SHARD_BYTES = 6_000_000
 _BYTES_AT_A_TIME = 2_000_000
+#: Words of text for each part in which the shards' counts are summed.
+PART_WORDS = 3_000_000
 
 _SHARD = "lang string, words array<string>, counts array<bigint>, codes binary"
 _INDEX = "shard bigint, word_ids array<bigint>, before binary, after binary"
-_PAIRS = "shard bigint, first bigint, second bigint, n bigint"
-_LONGER = "ids array<bigint>, n bigint"
+_COUNTS = "part bigint, length bigint, shard bigint, ids binary, counts binary"
+_PAIRS = "shard bigint, first array<bigint>, second array<bigint>, sums array<struct<first bigint, second bigint, n bigint>>"
+_PHRASES = "ids array<bigint>, n bigint"
 
 
-def _packed(symbols: np.ndarray) -> bytes:
-    """32-bit numbers by bytes of equal weight; as most numbers are small, the higher ones compress well."""
-    return symbols.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, by bytes of equal weight; as most numbers are small, little is left of the higher ones."""
+    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(stored: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(stored.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int32)
+    with pa.CompressedInputStream(pa.BufferReader(stored.as_buffer()), "zstd") as stream:
+        return np.frombuffer(stream.read(), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 # --- shards ---------------------------------------------------------------------------------------
@@ -161,27 +168,38 @@ def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarr
     for batch in batches:
         for i in range(batch.num_rows):
             row = {c: batch.column(c)[i] for c in batch.schema.names}
-            yield row, _unpacked(row["before"]), _unpacked(row["after"]), row["word_ids"].values.to_numpy()
-
-
-def _in_batches(columns: list[pa.Array | np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
-    whole = pa.record_batch(columns, names=names)
-    yield from (whole.slice(i, 100_000) for i in range(0, whole.num_rows, 100_000))
-
-
-def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            before, after = (_unpacked(row[c]).astype(np.int32) for c in ("before", "after"))
+            yield row, before, after, row["word_ids"].values.to_numpy()
+
+
+def _in_parts(shard: int, ids: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The counts of phrases, given by a row of word ids each, with one packed row for each part that has any."""
+    mixed = np.zeros(len(ids), np.uint64)
+    for word in ids.T:
+        mixed = (mixed ^ word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    part = (mixed % np.uint64(parts)).astype(np.int64)
+    sizes = np.bincount(part, minlength=parts)
+    members = np.split(np.argsort(part, kind="stable"), np.cumsum(sizes)[:-1])
+    used = np.flatnonzero(sizes)
+    numbers = [pa.array(x, pa.int64()) for x in (used, np.full(len(used), ids.shape[1]), np.full(len(used), shard))]
+    packed_ids = pa.array([_packed(ids[members[p]].T.ravel()) for p in used], pa.binary())
+    packed_counts = pa.array([_packed(counts[members[p]]) for p in used], pa.binary())
+    return pa.record_batch([*numbers, packed_ids, packed_counts], names=["part", "length", "shard", "ids", "counts"])
+
+
+def _count_pairs(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     for row, before, after, word_ids in _rows_of(batches):
         first, second, n, *_ = _pairs_of(before, after)
-        shard = np.full(len(n), row["shard"].as_py())
-        yield from _in_batches([pa.array(c, pa.int64()) for c in (shard, word_ids[first - 1], word_ids[second - 1], n)], ["shard", "first", "second", "n"])
+        yield _in_parts(row["shard"].as_py(), word_ids[np.stack([first, second], axis=1) - 1], n, parts)
 
 
-def _grow_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grow_pairs(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     for row, before, after, word_ids in _rows_of(batches):
         first, second, n, following, preceding = _pairs_of(before, after)
         # Frequent pairs are given by the words' ids, and found by their symbols.
-        by_id, wanted = np.argsort(word_ids), row["pairs"].values
-        symbols = [by_id[np.searchsorted(word_ids, wanted.field(c).to_numpy(), sorter=by_id)] + 1 for c in ("first", "second")]
+        by_id = np.argsort(word_ids)
+        symbols = [by_id[np.searchsorted(word_ids, row[c].values.to_numpy(), sorter=by_id)] + 1 for c in ("first", "second")]
         base = np.int64(len(word_ids) + 1)
         frequent = np.isin(first * base + second, symbols[0] * base + symbols[1])
         phrases = np.stack([first, second], axis=1)[frequent]
@@ -193,14 +211,50 @@ def _grow_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 phrase, word, n, preceding, following = grow(after, preceding, following, n)
                 phrases = np.column_stack([phrases[phrase], word])
-            ids = pa.array(word_ids[phrases.ravel() - 1], pa.int64())
-            lists = pa.ListArray.from_arrays(np.arange(0, len(ids) + 1, length, dtype=np.int32), ids)
-            yield from _in_batches([lists, pa.array(n, pa.int64())], ["ids", "n"])
+            yield _in_parts(row["shard"].as_py(), word_ids[phrases - 1], n, parts)
 
 
 # --- all shards together --------------------------------------------------------------------------
 
 
+def _sums(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of all counts of a part: the phrases' words, the order that brings equal phrases together, where each begins there, and its sum."""
+    counts = [_unpacked(x) for x in packed.column("counts")]
+    ids = np.concatenate([_unpacked(x).reshape(-1, len(n)) for x, n in zip(packed.column("ids"), counts)], axis=1)
+    order = np.lexsort(ids)
+    differs = np.zeros(len(order), bool)
+    differs[0] = True
+    for word in ids:
+        differs[1:] |= np.diff(word[order]) != 0
+    begins = np.flatnonzero(differs)
+    return ids, order, begins, np.add.reduceat(np.concatenate(counts)[order], begins)
+
+
+def _frequent_phrases(packed: pa.Table, min_count: int) -> pa.Table:
+    ids, order, begins, sums = _sums(packed)
+    found = ids[:, order[begins[sums >= min_count]]]
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(found.T.ravel()), len(ids)).cast(pa.list_(pa.int64()))
+    return pa.table({"ids": lists, "n": sums[sums >= min_count]})
+
+
+def _frequent_pairs(packed: pa.Table, min_count: int) -> pa.Table:
+    """For each shard those of its pairs that are frequent in all shards together, and the sums of those that no shard before it has."""
+    ids, order, begins, sums = _sums(packed)
+    total, new = np.zeros(len(order), np.int64), np.zeros(len(order), bool)
+    total[order] = np.repeat(sums, np.diff(begins, append=len(order)))
+    new[order[begins]] = True
+    ends = np.cumsum([len(_unpacked(x)) for x in packed.column("counts")])
+
+    def by_shard(kept: np.ndarray, values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)[ends - 1]]), pa.int32()), values)
+
+    frequent = total >= min_count
+    first, second = (by_shard(frequent, pa.array(word[frequent])) for word in ids)
+    new &= frequent
+    new_sums = pa.StructArray.from_arrays([pa.array(x[new]) for x in (*ids, total)], names=["first", "second", "n"])
+    return pa.table({"shard": packed.column("shard"), "first": first, "second": second, "sums": by_shard(new, new_sums)})
+
+
 def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of one to five words with at least ``min_count`` occurrences (lang, words, n), and all words per lang."""
     spark = docs.sparkSession
@@ -212,20 +266,22 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     words = words.select("shard", "lang", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("n")).where(F.col("word") != _BREAK)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n_words"))
 
-    def frequent(counts: DataFrame, first: str, second: str) -> DataFrame:
-        """Counts of single shards whose sum over all shards suffices, with the sum; the first of them has ``at`` = ``id``."""
-        same = Window.partitionBy(first, second)
-        kept = counts.withColumn("total", F.sum("n").over(same)).where(F.col("total") >= min_count)
-        numbered = kept.withColumn("at", F.monotonically_increasing_id()).withColumn("id", F.min("at").over(same))
-        return materialize(numbered, f"{work}/frequent_{second}")
-
-    word_counts = frequent(words, "lang", "word")
+    same = Window.partitionBy("lang", "word")
+    word_counts = words.withColumn("total", F.sum("n").over(same)).where(F.col("total") >= min_count)
+    # A word's number is that of the first of its rows.
+    word_counts = word_counts.withColumn("at", F.monotonically_increasing_id()).withColumn("id", F.min("at").over(same))
+    word_counts = materialize(word_counts, f"{work}/frequent_words")
     codes = word_counts.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("code", "id"))).alias("frequent"))
     index = materialize(shards.select("shard", "codes").join(codes, "shard").mapInArrow(_index_shards, _INDEX), f"{work}/index")
-    pair_counts = frequent(index.mapInArrow(_count_pairs, _PAIRS), "first", "second")
-    pairs = pair_counts.groupBy("shard").agg(F.collect_list(F.struct("first", "second")).alias("pairs"))
-    longer = index.join(pairs, "shard").mapInArrow(_grow_pairs, _LONGER).groupBy("ids").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    several = pair_counts.where("at = id").select(F.array("first", "second").alias("ids"), F.col("total").alias("n")).unionByName(longer)
+
+    n_words = shards.agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n))).first()[0] or 0
+    parts = 1 + n_words // PART_WORDS
+    pairs = index.mapInArrow(lambda shard: _count_pairs(shard, parts), _COUNTS).groupBy("part")
+    pairs = materialize(pairs.applyInArrow(lambda part: _frequent_pairs(part, min_count), _PAIRS), f"{work}/frequent_pairs")
+    of_shard = pairs.groupBy("shard").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("first", "second")))
+    longer = index.join(of_shard, "shard").mapInArrow(lambda shard: _grow_pairs(shard, parts), _COUNTS).groupBy("part", "length")
+    longer = longer.applyInArrow(lambda part: _frequent_phrases(part, min_count), _PHRASES)
+    several = pairs.select(F.inline("sums")).select(F.array("first", "second").alias("ids"), "n").unionByName(longer)
     single = word_counts.where("at = id").select("lang", "id", "word", F.col("total").alias("n"))
     spelt = several.select("ids", "n", F.posexplode("ids").alias("place", "id")).join(single.drop("n"), "id")
     spelt = spelt.groupBy("ids", "n").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))

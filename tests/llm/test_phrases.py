@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarifstar.llm import phrases
@@ -82,6 +83,26 @@ def test_intervals_of_both_orders():
         assert {tuple(map(int, p)): n for p, n in zip(phrases_, sizes)} == want
 
 
+def test_counts_of_shards_stay_small_and_add_up():
+    rng = np.random.default_rng(3)
+    batches, want = [], Counter()
+    for shard in range(3):
+        words = np.minimum(rng.zipf(1.3, (40_000, 2)), 20_000) + (5 << 33)  # numbers as Spark gives them out
+        pairs, counts = np.unique(words, axis=0, return_counts=True)
+        batches.append(phrases._in_parts(shard, pairs, counts, 4))
+        assert batches[-1].num_rows == 4
+        assert sum(len(x) for c in ("ids", "counts") for x in batches[-1].column(c).to_pylist()) < 5 * len(pairs)
+        want.update({tuple(p): n for p, n in zip(pairs.tolist(), counts.tolist())})
+    found = {}
+    for part in range(4):
+        packed = pa.Table.from_batches(batches).filter(pa.compute.field("part") == part)
+        sums = phrases._frequent_phrases(packed, 5).to_pylist()
+        found |= {tuple(row["ids"]): row["n"] for row in sums}
+        of_shards = phrases._frequent_pairs(packed, 5).to_pylist()
+        assert sorted((s["first"], s["second"], s["n"]) for row in of_shards for s in row["sums"]) == sorted((*row["ids"], row["n"]) for row in sums)
+    assert found == {p: n for p, n in want.items() if n >= 5}
+
+
 def test_empty_table_and_large_products(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(1, "a b", "en", "", "")], SCHEMA)
