consolidated_ranking: store the distinct rows once and join only rows without a readable key

Symptom: consolidated_ranking moved about ten times as much data between tasks as it read.
Evidence: on 0.08 GB of input it wrote 827 MB and read 1125 MB of shuffles in 2416 CPU seconds a GB; the distinct full rows were fetched twice, and each time joined whole with the recovered keys.
Fix: Distinct rows are cut down to the columns in use and stored, as are the distinct key and name pairs and the remaining sums. Only rows whose key can't be read are joined with the recovered keys.
Effect: at 1 GB of input CPU 2399 -> 946 s, shuffle 8.23 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.82 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 12071 -> 4282 s, shuffle 48.05 -> 31.00 GB, spill 11.34 -> 12.16 GB, read 12.06 -> 16.88 GB, longest task 68 -> 43 s, peak JVM execution memory of a task 1007 -> 885 MB; with hot keys, at 1 GB of input CPU 2313 -> 911 s, shuffle 8.36 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.79 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -10,6 +10,7 @@ from tarifstar.operators.cleaning import trusted_complaint_columns
 from tarifstar.operators.joins import salted_join
 from tarifstar.operators.ranking import INDEX_SCALE, quarter_number
 from tarifstar.schema import CUSTOMERS, TOTAL, UPHELD
+from tarifstar.sources.storage import materialize, new_run_dir
 
 ASCII_WHITE = "\t\n\x0b\x0c\r "
 #: Stands for a character that was lost when a file was read with the wrong encoding.
@@ -33,10 +34,11 @@ def recover_keys(raw: DataFrame) -> DataFrame:
 
     A key that can't be read takes the root of its name (upper-cased, without
     outer white space), if the rows with readable keys give that name exactly
-    one root.  Raw rows are reduced to distinct pairs first; the look-up by name
-    splits names that have very many keys.
+    one root.  Raw rows are reduced to distinct pairs first, which are stored because
+    they are read several times; the look-up by name splits names that have very many keys.
     """
     pairs = raw.groupBy("CNPJ_IF", "INSTITUIO_FINANCEIRA").agg(F.count(F.lit(1)).alias("n_rows"))
+    pairs = materialize(pairs, f"{new_run_dir(raw.sparkSession, 'recovery')}/pairs")
     name = F.btrim(fold_case("INSTITUIO_FINANCEIRA"), F.lit(ASCII_WHITE))
     pairs = pairs.withColumn("_root", registry_root(F.col("CNPJ_IF"))).withColumn("_name", F.when(name != "", name))
     roots = pairs.where(F.col("_root").isNotNull() & F.col("_name").isNotNull()).groupBy(F.col("_name").alias("_known"))
@@ -75,10 +77,15 @@ def restore_names(raw: DataFrame) -> DataFrame:
 
 
 def with_roots(raw: DataFrame) -> DataFrame:
-    """Raw rows with a registry root, by the rule of :func:`recover_keys`, as column ``root``."""
-    found = recover_keys(raw).where("root is not null").select(F.struct("CNPJ_IF", "INSTITUIO_FINANCEIRA").alias("_pair"), "root")
-    paired = raw.withColumn("_pair", F.struct("CNPJ_IF", "INSTITUIO_FINANCEIRA"))
-    return paired.join(found, paired["_pair"].eqNullSafe(found["_pair"])).drop("_pair")
+    """Raw rows with a registry root, by the rule of :func:`recover_keys`, as column ``root``.
+
+    Rows with a readable key stay where they are; only the others are joined with what was recovered.
+    """
+    recovered = recover_keys(raw).where("method = 'name'").select(F.struct("CNPJ_IF", "INSTITUIO_FINANCEIRA").alias("_pair"), "root")
+    own = registry_root(F.col("CNPJ_IF"))
+    unread = raw.where(own.isNull()).withColumn("_pair", F.struct("CNPJ_IF", "INSTITUIO_FINANCEIRA"))
+    found = unread.join(recovered, unread["_pair"].eqNullSafe(recovered["_pair"])).drop("_pair")
+    return raw.where(own.isNotNull()).withColumn("root", own).unionByName(found)
 
 
 def consolidate(landed: DataFrame, arriving: DataFrame) -> DataFrame:
@@ -87,17 +94,22 @@ def consolidate(landed: DataFrame, arriving: DataFrame) -> DataFrame:
     Arriving rows replace the landed rows of their root and quarter, and equal rows
     count once.  Positions compare the complaint index exactly: its fraction is
     written out far enough to tell any two apart.  Sums are formed per name first, so
-    an institution with very many rows is reduced before it is put together.
+    an institution with very many rows is reduced before it is put together.  What several
+    steps read is stored: the distinct rows, cut down to the columns used, and the remaining sums.
     """
+    run = new_run_dir(landed.sparkSession, "ranking")
     key = ["root", "ANO", "quarter"]
     raw = landed.withColumn("_new", F.lit(0)).unionByName(arriving.withColumn("_new", F.lit(1)))
-    once = with_roots(raw.groupBy(*landed.columns).agg(F.max("_new").alias("_new")))
+    once = raw.groupBy(*landed.columns).agg(F.max("_new").alias("_new"))
+    typed = once.select("_new", *trusted_complaint_columns()).withColumn("quarter", quarter_number())
+    used = typed.select("CNPJ_IF", "INSTITUIO_FINANCEIRA", "ANO", "quarter", "_new", UPHELD, TOTAL, CUSTOMERS)
+    rooted = with_roots(materialize(used, f"{run}/rows")).dropna(subset=["ANO", "quarter"])
     name = F.btrim(fold_case("INSTITUIO_FINANCEIRA"), F.lit(ASCII_WHITE))
-    typed = once.select("root", "_new", name.alias("name"), *trusted_complaint_columns()).withColumn("quarter", quarter_number())
-    sums = typed.dropna(subset=["ANO", "quarter"]).groupBy(*key, "name", "_new").agg(
+    sums = rooted.groupBy(*key, name.alias("name"), "_new").agg(
         F.count(F.lit(1)).alias("n"), F.sum(UPHELD).alias("upheld"), F.sum(TOTAL).alias("total"), F.max(CUSTOMERS).alias("customers")
     )
     remaining = sums.withColumn("_newest", F.max("_new").over(Window.partitionBy(*key))).where("_new = _newest")
+    remaining = materialize(remaining.drop("_new", "_newest"), f"{run}/remaining")
     intact = remaining.where((F.col("name") != "") & ~F.col("name").contains(LOST))
     names = intact.groupBy("root", "name").agg((-F.sum("n")).alias("n")).groupBy("root").agg(F.min(F.struct("n", "name"))["name"].alias("name"))
     rows = remaining.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("upheld", "total")], F.max("customers").alias("customers"))

@@ -87,6 +87,21 @@ def test_consolidated_ranking(spark, scale):
     assert {tuple(r[:3]): list(r[3:]) for r in found} == {k: pytest.approx(v) for k, v in want.items()}
 
 
+def test_consolidated_ranking_moves_each_raw_row_once(spark, small_dir):
+    """The steps that follow the removal of repeated rows read what it stored, not the raw tables again."""
+    ranking = institution_jobs.consolidated_ranking(spark, small_dir)
+    assert not [f for f in ranking.inputFiles() if small_dir in f]
+
+
+def test_roots_of_rows_with_odd_keys_and_names(spark):
+    rows = [("1", "A"), ("1", "A"), (None, " a "), ("x", "A"), (None, None), ("x", ""), ("", "B"), ("2", None), ("3", "C"), ("4", "C"), (None, "C")]
+    raw = spark.createDataFrame(rows, "CNPJ_IF string, INSTITUIO_FINANCEIRA string")
+    one, two = "00000001", "00000002"
+    want = [("1", "A", one), ("1", "A", one), (None, " a ", one), ("x", "A", one), ("2", None, two), ("3", "C", "00000003"), ("4", "C", "00000004")]
+    assert Counter(map(tuple, recovery.with_roots(raw).collect())) == Counter(want)
+    assert recovery.with_roots(raw.limit(0)).isEmpty()
+
+
 def test_members_of_replies(spark):
     bodies = [
         '{"value": [{"ValorMaximo": 50.0, "x\\u00e9": null}, {"ValorMaximo": 50}, [1e2]], "cnpj": "1", "cnpj": 2}',
