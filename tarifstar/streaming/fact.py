@@ -77,10 +77,10 @@ def complaint_fact_stream(
         write_batch(new_complaints, f"{out}/complaints", batch_id)
         write_batch(modeling.currency_tariffs(new_tariffs), f"{out}/fees", batch_id)
         old_c = _earlier(session, f"{out}/complaints", _COMPLAINTS, batch_id)
-        all_t = _earlier(session, f"{out}/fees", _FEES, batch_id + 1)
+        old_t = _earlier(session, f"{out}/fees", _FEES, batch_id)
         new_c = read_batches(session, f"{out}/complaints/_batch={batch_id}", _COMPLAINTS)
         new_t = read_batches(session, f"{out}/fees/_batch={batch_id}", _FEES)
-        write_batch(added_fact_rows(old_c, new_c, all_t, new_t, fact_with_members), f"{out}/fact", batch_id)
+        write_batch(added_fact_rows(old_c, new_c, old_t, new_t, fact_with_members), f"{out}/fact", batch_id)
 
     stream = ranking.unionByName(replies).writeStream.foreachBatch(write)
     return stream.option("checkpointLocation", checkpoint).trigger(**trigger(keep_running)).start()
